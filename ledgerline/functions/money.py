@@ -12,7 +12,11 @@ from pyspark.sql import Column, functions as F
 
 from ledgerline.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero() -> Column:
+    """Zero as money."""
+    return F.lit(0).cast(MONEY)
 
 # A decimal number as text: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.functions.joins import broadcast_if_small
-from ledgerline.functions.money import ZERO, leg_is_one_sided, signed_balance
+from ledgerline.functions.money import leg_is_one_sided, signed_balance, zero
 from ledgerline.schemas import MONEY
 
 BALANCE_KEY = ["account_id", "currency", "coa_code"]
@@ -115,9 +115,9 @@ def post_legs(postings: DataFrame, journal_id: str = "journal_id") -> DataFrame:
             if c not in ("account_id", "counterparty_id", "coa_code_debit", "coa_code_credit", "amount")]
     debit = F.struct(F.lit("debit").alias("side"), F.col("account_id").alias("leg_account"),
                      F.col("coa_code_debit").alias("leg_code"), F.col("amount").cast(MONEY).alias("debit"),
-                     ZERO.alias("credit"))
+                     zero().alias("credit"))
     credit = F.struct(F.lit("credit").alias("side"), F.col("counterparty_id").alias("leg_account"),
-                      F.col("coa_code_credit").alias("leg_code"), ZERO.alias("debit"),
+                      F.col("coa_code_credit").alias("leg_code"), zero().alias("debit"),
                       F.col("amount").cast(MONEY).alias("credit"))
     legs = postings.select(*keep, F.inline(F.array(debit, credit)))
     return legs.select(*[c for c in keep if c != journal_id], journal_id, "side",

@@ -84,6 +84,16 @@ def check_transition_pairs(requests: DataFrame, current: DataFrame,
                     edge_test(F.col("current_status"), F.col("status"), edges).alias("valid")))
 
 
+def _lineage_cut(df: DataFrame):
+    """Reliable checkpoints into the session's checkpoint folder when one is set,
+    so each round of an iterative plan starts from stored data (surviving the
+    loss of executors) instead of re-planning every earlier round."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return lambda frame: frame.checkpoint(eager=True)
+    return lambda frame: frame
+
+
 def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[str, str]],
                       first: str, terminal: list[str]) -> DataFrame:
     """Replay status attempts in order against a state machine.
@@ -110,7 +120,10 @@ def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[st
     Returns ``attempt_id, entity_id, target, state_before, accepted, reject_reason``.
     """
     n_rounds = rules.longest_path(edges, first)
-    candidates = attempts.filter(F.col("pre_reason").isNull()).select("entity_id", "seq", "target")
+    cut = _lineage_cut(attempts)
+    # Partitioned by entity once; every round joins the small frontier against it without reshuffling.
+    candidates = cut(attempts.filter(F.col("pre_reason").isNull()).select("entity_id", "seq", "target")
+                     .repartition("entity_id"))
 
     def legal(state: Column, target: Column) -> Column:
         return F.when(state.isNull(), target == first).otherwise(edge_test(state, target, edges))
@@ -126,8 +139,8 @@ def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[st
                         & legal(F.col("state"), F.col("target")))
                 .groupBy("entity_id")
                 .agg(F.min(F.struct("seq", "target")).alias("_m")))
-        frontier = step.select("entity_id", F.col("_m.target").alias("state"),
-                               F.col("_m.seq").alias("last_seq"))
+        frontier = cut(step.select("entity_id", F.col("_m.target").alias("state"),
+                                   F.col("_m.seq").alias("last_seq")))
         accepted_rounds.append(frontier)
     accepted = reduce(DataFrame.unionByName, accepted_rounds)
 
