@@ -64,8 +64,10 @@ def duck_rows(con, sql, columns):
 
 
 def assert_same(df, con, sql):
-    columns = df.columns
-    got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
+    """Compare on the columns the SQL returns (columns it leaves open, such as
+    generated ids, are not compared)."""
+    columns = con.sql(sql).columns
+    got, want = spark_rows(df.select(*columns), columns), duck_rows(con, sql, columns)
     if got != want:
         g, w = set(got), set(want)
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
