@@ -89,9 +89,87 @@ def _lineage_cut(df: DataFrame):
     so each round of an iterative plan starts from stored data (surviving the
     loss of executors) instead of re-planning every earlier round."""
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return lambda frame: frame.checkpoint(eager=True)
-    return lambda frame: frame
+    if not sc.getCheckpointDir():
+        return lambda frame: frame
+
+    def cut(frame: DataFrame) -> DataFrame:
+        frame.persist()
+        stored = frame.checkpoint(eager=True)
+        frame.unpersist()
+        return stored
+
+    return cut
+
+
+# Entities with at most this many eligible attempts are folded in one pass.
+FOLD_IN_ONE_PASS = 128
+
+
+def _legal(state: Column, target: Column, edges, first: str) -> Column:
+    return F.when(state.isNull(), target == first).otherwise(edge_test(state, target, edges))
+
+
+def _fold_small(candidates: DataFrame, seed: DataFrame, edges, first: str) -> DataFrame:
+    """One-pass fold for entities with a bounded number of attempts: the attempts
+    of each entity are sorted into an array (at most ``FOLD_IN_ONE_PASS``
+    elements) and replayed with ``aggregate``.  Returns ``attempt_id, accepted,
+    state_before``."""
+    result_type = "array<struct<attempt_id:string,accepted:boolean,state_before:string>>"
+    grouped = (candidates.groupBy("entity_id")
+               .agg(F.array_sort(F.collect_list(F.struct("seq", "attempt_id", "target"))).alias("_att"))
+               .join(seed.select("entity_id", F.col("state").alias("_seed")), "entity_id", "left"))
+
+    def step(acc, x):
+        ok = _legal(acc["state"], x["target"], edges, first)
+        return F.struct(F.when(ok, x["target"]).otherwise(acc["state"]).alias("state"),
+                        F.concat(acc["results"], F.array(F.struct(
+                            x["attempt_id"].alias("attempt_id"), ok.alias("accepted"),
+                            acc["state"].alias("state_before")))).alias("results"))
+
+    start = F.struct(F.col("_seed").alias("state"), F.array().cast(result_type).alias("results"))
+    folded = grouped.select(F.aggregate("_att", start, step).alias("_f"))
+    return folded.select(F.inline("_f.results"))
+
+
+def _fold_in_rounds(candidates: DataFrame, seed: DataFrame, edges, first: str) -> DataFrame:
+    """Fold for entities with many attempts, without gathering any entity's
+    attempts in one place.  Round k finds, for every entity that advanced in
+    round k-1, the first attempt after its last acceptance that is a legal edge
+    from its current state (a join with the frontier and a ``min`` aggregate
+    with map-side partial aggregation).  An entity that did not advance never
+    advances again, and none can accept more transitions than the longest path
+    of the machine, so the number of rounds is fixed by the machine.  Each
+    attempt's state before it is then the last of at most that many accepted
+    transitions of its entity.  Returns ``attempt_id, accepted, state_before``."""
+    n_rounds = rules.longest_path(edges, first)
+    cut = _lineage_cut(candidates)
+    # Partitioned by entity once; every round joins the frontier against it without reshuffling it.
+    cands = cut(candidates.repartition("entity_id"))
+    seq_type = candidates.schema["seq"].dataType
+    frontier = (cands.select("entity_id").distinct()
+                .join(seed.select("entity_id", "state"), "entity_id", "left")
+                .select("entity_id", "state", F.lit(None).cast(seq_type).alias("last_seq")))
+    accepted_rounds = []
+    for _ in range(n_rounds):
+        step = (cands.join(frontier, "entity_id")
+                .filter((F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+                        & _legal(F.col("state"), F.col("target"), edges, first))
+                .groupBy("entity_id")
+                .agg(F.min(F.struct("seq", "target")).alias("_m")))
+        frontier = cut(step.select("entity_id", F.col("_m.target").alias("state"),
+                                   F.col("_m.seq").alias("last_seq")))
+        accepted_rounds.append(frontier)
+    accepted = reduce(DataFrame.unionByName, accepted_rounds)
+    history = (accepted.groupBy("entity_id")
+               .agg(F.array_sort(F.collect_list(F.struct(F.col("last_seq").alias("seq"),
+                                                         F.col("state").alias("state")))).alias("_acc")))
+    joined = (cands.join(history, "entity_id", "left")
+              .join(seed.select("entity_id", F.col("state").alias("_seed")), "entity_id", "left"))
+    acc = F.coalesce("_acc", F.array())
+    before = F.filter(acc, lambda x: x["seq"] < F.col("seq"))
+    state_before = F.when(F.size(before) > 0, F.element_at(before, -1)["state"]).otherwise(F.col("_seed"))
+    was_accepted = F.coalesce(F.exists(acc, lambda x: x["seq"] == F.col("seq")), F.lit(False))
+    return joined.select("attempt_id", was_accepted.alias("accepted"), state_before.alias("state_before"))
 
 
 def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[str, str]],
@@ -108,57 +186,25 @@ def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[st
     ``pre_reason``; ``BAD_INITIAL`` (no state, target is not ``first``);
     ``TERMINAL_STATE``; ``INVALID_TRANSITION``.
 
-    How it runs: no entity's attempts are ever gathered in one place.  Round k
-    finds, for every entity that advanced in round k-1, the first eligible
-    attempt after its last acceptance that is a legal edge from its current
-    state (a join with the frontier and a ``min`` aggregate with map-side
-    partial aggregation).  An entity that did not advance can never advance
-    again, and no entity can accept more transitions than the longest path of
-    the machine, so the number of rounds is fixed by the machine, not by the
-    data.  Each attempt's state before it is then the last of at most that
-    many accepted transitions of its entity.
+    How it runs: eligible attempts are counted per entity (a partial
+    aggregate).  Entities with at most ``FOLD_IN_ONE_PASS`` of them, the normal
+    case, are replayed in one pass over a bounded sorted array; an entity with
+    more (a hot key) is replayed by :func:`_fold_in_rounds`, which never
+    gathers its attempts.  That path runs only when such entities exist.
     Returns ``attempt_id, entity_id, target, state_before, accepted, reject_reason``.
     """
-    n_rounds = rules.longest_path(edges, first)
-    cut = _lineage_cut(attempts)
-    # Partitioned by entity once; every round joins the small frontier against it without reshuffling.
-    candidates = cut(attempts.filter(F.col("pre_reason").isNull()).select("entity_id", "seq", "target")
-                     .repartition("entity_id"))
-
-    def legal(state: Column, target: Column) -> Column:
-        return F.when(state.isNull(), target == first).otherwise(edge_test(state, target, edges))
-
-    seq_type = attempts.schema["seq"].dataType
-    frontier = (candidates.select("entity_id").distinct()
-                .join(seed.select("entity_id", "state"), "entity_id", "left")
-                .select("entity_id", "state", F.lit(None).cast(seq_type).alias("last_seq")))
-    accepted_rounds = []
-    for _ in range(n_rounds):
-        step = (candidates.join(frontier, "entity_id")
-                .filter((F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-                        & legal(F.col("state"), F.col("target")))
-                .groupBy("entity_id")
-                .agg(F.min(F.struct("seq", "target")).alias("_m")))
-        frontier = cut(step.select("entity_id", F.col("_m.target").alias("state"),
-                                   F.col("_m.seq").alias("last_seq")))
-        accepted_rounds.append(frontier)
-    accepted = reduce(DataFrame.unionByName, accepted_rounds)
-
-    # At most n_rounds accepted transitions per entity: a bounded array.
-    history = (accepted.groupBy("entity_id")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("last_seq").alias("seq"),
-                                                         F.col("state").alias("state"))))
-                    .alias("_acc")))
-    joined = (attempts.join(history, "entity_id", "left")
-              .join(seed.select("entity_id", F.col("state").alias("_seed")), "entity_id", "left"))
-    before = F.filter(F.coalesce("_acc", F.array()), lambda x: x["seq"] < F.col("seq"))
-    state_before = F.when(F.size(before) > 0, F.element_at(before, -1)["state"]).otherwise(F.col("_seed"))
-    was_accepted = F.coalesce(F.exists(F.coalesce("_acc", F.array()),
-                                       lambda x: x["seq"] == F.col("seq")), F.lit(False))
-    out = joined.select("attempt_id", "entity_id", "target",
-                        state_before.alias("state_before"),
-                        (F.col("pre_reason").isNull() & was_accepted).alias("accepted"),
-                        "pre_reason")
+    candidates = attempts.filter(F.col("pre_reason").isNull()).select("attempt_id", "entity_id", "seq", "target")
+    sizes = candidates.groupBy("entity_id").agg(F.count("*").alias("_n"))
+    # Kept (memory, then disk) so the check for hot entities and the fold share one computation.
+    sized = candidates.join(sizes, "entity_id").persist()
+    small = sized.filter(F.col("_n") <= FOLD_IN_ONE_PASS).drop("_n")
+    results = _fold_small(small, seed, edges, first)
+    hot = sized.filter(F.col("_n") > FOLD_IN_ONE_PASS).drop("_n")
+    if hot.limit(1).count() > 0:
+        results = results.unionByName(_fold_in_rounds(hot, seed, edges, first))
+    out = attempts.join(results, "attempt_id", "left").select(
+        "attempt_id", "entity_id", "target", "state_before",
+        (F.col("pre_reason").isNull() & F.coalesce("accepted", F.lit(False))).alias("accepted"), "pre_reason")
     reason = (F.when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
               .when(F.col("accepted"), F.lit(None))
               .when(F.col("state_before").isNull(), F.lit("BAD_INITIAL"))

@@ -320,3 +320,26 @@ def test_running_runs_may_change(spark):
                                   "run_id string, status string, mismatches int")
     got = {r["run_id"]: r["violation"] for r in QA.run_change_violations(before, after).collect()}
     assert got == {"r2": "CHANGED", "r3": "DELETED"}
+
+
+def test_hot_entities_take_the_round_based_path(spark, sf001, monkeypatch):
+    """Both fold paths give the same verdicts: everything through rounds (bound 0)
+    against everything in one pass, on the full request log."""
+    from ledgerline.plans.lifecycle import admit_settlement_events_verdicts
+    from tests.compare import spark_rows
+
+    one_pass = admit_settlement_events_verdicts(spark, sf001)
+    cols = one_pass.columns
+    expected = spark_rows(one_pass, cols)
+    monkeypatch.setattr(LC, "FOLD_IN_ONE_PASS", 0)
+    assert spark_rows(admit_settlement_events_verdicts(spark, sf001), cols) == expected
+
+
+def test_golden_sequence_through_rounds(spark, monkeypatch):
+    monkeypatch.setattr(LC, "FOLD_IN_ONE_PASS", 2)
+    targets = ["APPROVED", "PENDING", "SIGNED", "BROADCASTED", "APPROVED", "FAILED", "PENDING"]
+    seed = spark.createDataFrame([], "entity_id string, state string")
+    got = by(LC.admit_transitions(_attempts(spark, targets), seed, rules.SETTLEMENT_EDGES, "PENDING",
+                                  rules.SETTLEMENT_TERMINAL).collect(), "attempt_id")
+    expected = ["BAD_INITIAL", None, "INVALID_TRANSITION", "INVALID_TRANSITION", None, None, "TERMINAL_STATE"]
+    assert [got[f"a{i}"]["reject_reason"] for i in range(7)] == expected
