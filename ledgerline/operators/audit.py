@@ -36,7 +36,7 @@ def custody_entries(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     parts = [df.select(F.lit(name).alias("source_table"), F.col("id").alias("row_id"), "trace_id", "actor",
                        "actor_role", F.col(time_col).alias("at"))
              for name, (df, time_col) in sources.items()]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["source_table", "row_id"])
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def audit_timeline(entries: DataFrame) -> DataFrame:

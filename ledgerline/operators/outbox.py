@@ -43,11 +43,14 @@ def settlement_payload(status: Column, settlement_id: Column, transaction_id: Co
 
 def stored_settlement_events(events: DataFrame, settlements: DataFrame) -> DataFrame:
     """Distinct events with one of the six statuses (exact case) on known settlements,
-    with the settlement's terms attached."""
+    with the settlement's terms attached.  Events repeating an id are exact
+    copies, so a ``distinct`` over the event's columns keeps one of each."""
     terms = settlements.select(F.col("id").alias("settlement_id"), "transaction_id",
                                F.col("amount").alias("settlement_amount"),
                                F.col("currency").alias("settlement_currency"))
-    return (events.filter(F.col("status").isin(rules.SETTLEMENT_STATUSES)).dropDuplicates(["id"])
+    cols = ["id", "settlement_id", "status", "reason", "tx_hash", "block_number", "created_at",
+            "request_id", "trace_id", "actor", "actor_role"]
+    return (events.filter(F.col("status").isin(rules.SETTLEMENT_STATUSES)).select(*cols).distinct()
             .join(terms, "settlement_id"))
 
 

@@ -21,13 +21,14 @@ def duplicate_keys(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
 
 def orphan_rows(table: str, df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """Rows of ``table`` whose ``column`` names no ``target_column`` value of ``target``.
-    A null reference passes.  ``table_name, row_id, column_name, value``, one per row id."""
+    A null reference passes.  ``table_name, row_id, column_name, value``, one per row id
+    (rows sharing an id are exact copies, so a ``distinct`` removes the repeats)."""
     keys = target.select(F.col(target_column).alias("_ref")).distinct()
     return (df.filter(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_ref"), "left_anti")
             .select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
                     F.lit(column).alias("column_name"), F.col(column).alias("value"))
-            .dropDuplicates(["row_id"]))
+            .distinct())
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -117,12 +118,13 @@ def domain_violations(table: str, df: DataFrame) -> DataFrame:
 def snapshot_changes(before: DataFrame, after: DataFrame, key: str, protected: list[str],
                      allow_change: Column | None = None) -> DataFrame:
     """Rows of ``before`` deleted (``DELETED``) or changed in a protected column
-    (``CHANGED``, null-safe) in ``after``.  Inserts are allowed.
+    (``CHANGED``, null-safe) in ``after``.  Inserts are allowed.  Rows of
+    ``before`` that repeat a key are exact copies and count once.
 
     ``allow_change`` may reference ``old.<col>`` / ``new.<col>`` columns and
     permits a change when true.  Both snapshots are joined once on the key.
     """
-    b = before.select(F.col(key).alias("_k"), F.struct(*protected).alias("old")).dropDuplicates(["_k"])
+    b = before.select(F.col(key).alias("_k"), F.struct(*protected).alias("old")).distinct()
     a = after.select(F.col(key).alias("_k"), F.struct(*protected).alias("new"), F.lit(True).alias("_present"))
     joined = b.join(a, "_k", "left")
     changed = reduce(lambda x, y: x | y,

@@ -28,13 +28,14 @@ SETTLEMENT_TOPICS = ["settlement.created", "settlement.approved", "settlement.si
 
 def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> None:
     spark = batch.sparkSession
-    decoded = EV.decode_events(batch)
+    # Decoded once per micro-batch; the quarantine, audit and marker writes all read it.
+    decoded = EV.decode_events(batch).persist()
     tag = f"{group}-{epoch_id}"
     append_batch(decoded.filter("malformed").select(*EV.POSITION, "received_at"), store,
                  "quarantined_messages", tag)
     markers = read_store(spark, store, "processed_events", schemas.PROCESSED_EVENTS, tag)
     done = markers.filter(F.col("consumer_group") == group).select("event_id")
-    new = EV.first_delivery(decoded.filter(~F.col("malformed"))).join(done, "event_id", "left_anti")
+    new = EV.first_delivery(decoded.filter(~F.col("malformed"))).join(done, "event_id", "left_anti").persist()
     audit = EV.consumed_audit_rows(new.withColumnRenamed("received_at", "created_at"), keep=["created_at"]).select(
         stable_uuid("audit", F.lit(group), F.col("resource_id")).alias("id"), "request_id", "trace_id", "actor",
         "actor_role", "action", "resource_type", "resource_id", "details", "created_at")
@@ -42,6 +43,8 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
     append_batch(new.select(stable_uuid("processed", F.col("event_id"), F.lit(group)).alias("id"), "event_id",
                             F.lit(group).alias("consumer_group"), F.col("received_at").alias("processed_at")),
                  store, "processed_events", tag)
+    new.unpersist()
+    decoded.unpersist()
 
 
 def start_consumer(spark: SparkSession, location: str, store: str, checkpoint: str, group: str = "audit",

@@ -13,6 +13,8 @@ may be sent again (at least once), never lost.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline import schemas
@@ -35,17 +37,19 @@ def send_errors(envelopes: DataFrame) -> DataFrame:
 def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict | None) -> None:
     pending = batch.filter(F.col("published_at").isNull())
     envelopes = send_errors(OB.event_envelopes(pending).join(
-        pending.select(F.col("id").alias("event_id"), "payload"), "event_id"))
+        pending.select(F.col("id").alias("event_id"), "payload"), "event_id")).persist()
     tag = str(epoch_id)
     good = envelopes.filter(F.col("error").isNull()).select("event_id", "topic", "key", "value")
     if kafka_options:
         (good.select("topic", "key", "value").write.format("kafka").options(**kafka_options)
          .option("kafka.acks", "all").save())
     append_batch(good, store, "messages", tag)
-    sent_at = F.current_timestamp()
+    # One send time per micro-batch, fixed on the driver, so receipts and dead letters agree.
+    sent_at = F.lit(dt.datetime.now(dt.timezone.utc))
     receipts = envelopes.select(F.col("event_id").alias("outbox_id"), sent_at.alias("sent_at"), "error")
     append_batch(receipts, store, "receipts", tag)
     append_batch(OB.route_dead_letters(pending, receipts), store, "dead_letter_queue", tag)
+    envelopes.unpersist()
 
 
 def start_relay(spark: SparkSession, location: str, store: str, checkpoint: str,

@@ -38,8 +38,15 @@ def _split_copy(spark, source, name, parts, order):
 
 
 def _release(staged, files, target):
+    """Copy files into the watched folder with increasing modification times, so the
+    file source takes them in this order."""
     for f in files:
-        shutil.copy(os.path.join(staged, f), os.path.join(target, f))
+        dest = os.path.join(target, f)
+        if os.path.exists(dest):
+            continue
+        shutil.copy(os.path.join(staged, f), dest)
+        stamp = 1_700_000_000 + sorted(os.listdir(staged)).index(f)
+        os.utime(dest, (stamp, stamp))
 
 
 def test_stream_balances_survive_restart(spark, sf001):
