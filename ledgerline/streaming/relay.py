@@ -39,11 +39,11 @@ def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict
     envelopes = send_errors(OB.event_envelopes(pending).join(
         pending.select(F.col("id").alias("event_id"), "payload"), "event_id")).persist()
     tag = str(epoch_id)
-    good = envelopes.filter(F.col("error").isNull()).select("event_id", "topic", "key", "value")
     if kafka_options:
-        (good.select("topic", "key", "value").write.format("kafka").options(**kafka_options)
-         .option("kafka.acks", "all").save())
-    append_batch(good, store, "messages", tag)
+        (envelopes.filter(F.col("error").isNull()).select("topic", "key", "value")
+         .write.format("kafka").options(**kafka_options).option("kafka.acks", "all").save())
+    # The message log holds every attempted send; a failed one carries its error.
+    append_batch(envelopes.select("event_id", "topic", "key", "value", "error"), store, "messages", tag)
     # One send time per micro-batch, fixed on the driver, so receipts and dead letters agree.
     sent_at = F.lit(dt.datetime.now(dt.timezone.utc))
     receipts = envelopes.select(F.col("event_id").alias("outbox_id"), sent_at.alias("sent_at"), "error")
@@ -62,8 +62,8 @@ def start_relay(spark: SparkSession, location: str, store: str, checkpoint: str,
 
 
 def relay_outbox(spark: SparkSession, location: str) -> DataFrame:
-    """Drain the outbox once through the relay; returns the messages sent
-    (``event_id, topic, key, value``)."""
+    """Drain the outbox once through the relay; returns every message sent
+    (``event_id, topic, key, value``), failed sends included."""
     from ledgerline.session import run_dir
 
     work = run_dir(spark, "relay")

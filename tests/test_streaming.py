@@ -99,6 +99,7 @@ def test_relay_sends_every_unpublished_row(spark, sf001):
     pending = read_table(spark, sf001, "outbox_events").filter(F.col("published_at").isNull())
     assert receipts.select("outbox_id").distinct().count() == pending.count()
     failed = receipts.filter(F.col("error").isNotNull()).count()
-    assert sent.select("event_id").distinct().count() == pending.count() - failed
+    assert sent.select("event_id").distinct().count() == pending.count()
+    assert sent.filter(F.col("error").isNull()).select("event_id").distinct().count() == pending.count() - failed
     if failed:
         assert spark.read.parquet(os.path.join(store, "dead_letter_queue")).count() == failed
