@@ -1,0 +1,35 @@
+"""The small dimensions most joins need, loaded once.
+
+Fixed-size dimensions (the chart of accounts, role grants) are broadcast
+behind a row-count check; dimensions that grow with the business (accounts,
+role assignments, watchlists) are returned as plain frames so the planner
+decides at run time from their measured size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.functions.joins import broadcast_if_small
+from ledgerline.sources.tables import read_table
+
+MAX_FIXED_DIMENSION_ROWS = 100_000
+
+
+def load_dimensions(spark: SparkSession, location: str, overrides: dict[str, DataFrame] | None = None
+                    ) -> dict[str, DataFrame]:
+    """``chart_of_accounts``, ``role_permissions``, ``actor_roles``, ``accounts`` and
+    ``watchlist_entries``; ``overrides`` replaces any of them (e.g. a watchlist
+    from another source)."""
+    overrides = overrides or {}
+
+    def pick(name: str) -> DataFrame:
+        return overrides.get(name) if name in overrides else read_table(spark, location, name)
+
+    return {
+        "chart_of_accounts": broadcast_if_small(pick("chart_of_accounts"), MAX_FIXED_DIMENSION_ROWS),
+        "role_permissions": broadcast_if_small(pick("role_permissions"), MAX_FIXED_DIMENSION_ROWS),
+        "actor_roles": pick("actor_roles"),
+        "accounts": pick("accounts"),
+        "watchlist_entries": pick("watchlist_entries"),
+    }

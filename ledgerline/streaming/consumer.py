@@ -18,14 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline import schemas
 from ledgerline.functions.ids import stable_uuid
 from ledgerline.operators import events as EV
-from ledgerline.sources import read_stream
+from ledgerline.sources.events import SETTLEMENT_TOPICS, read_events
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
 
-SETTLEMENT_TOPICS = ["settlement.created", "settlement.approved", "settlement.signed", "settlement.broadcasted",
-                     "settlement.confirmed", "settlement.failed"]
-
-
 def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> None:
     spark = batch.sparkSession
     # Decoded once per micro-batch; the quarantine, audit and marker writes all read it.
@@ -48,12 +44,12 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
 
 
 def start_consumer(spark: SparkSession, location: str, store: str, checkpoint: str, group: str = "audit",
-                   topics: list[str] | None = None, available_now: bool = True, max_files_per_trigger=None):
-    """Start the consumer over the bus feed under ``location`` (all six settlement
-    topics from the earliest position).  Returns the streaming query."""
-    topics = topics or SETTLEMENT_TOPICS
-    stream = read_stream(spark, location, "bus_messages", max_files_per_trigger).filter(
-        F.col("topic").isin(topics))
+                   topics: list[str] | None = None, available_now: bool = True, max_files_per_trigger=None,
+                   kafka_options: dict | None = None):
+    """Start the consumer over the bus feed (all six settlement topics from the
+    earliest position; Kafka when ``kafka_options`` are given).  Returns the
+    streaming query."""
+    stream = read_events(spark, location, topics or SETTLEMENT_TOPICS, kafka_options, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: consume_batch(df, epoch, store, group)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -87,7 +83,7 @@ def dedup_events_within_horizon(spark: SparkSession, location: str, horizon: str
     from ledgerline.session import run_dir
 
     work = run_dir(spark, "dedup-within-horizon")
-    decoded = EV.decode_events(read_stream(spark, location, "bus_messages")).filter(~F.col("malformed"))
+    decoded = EV.decode_events(read_events(spark, location)).filter(~F.col("malformed"))
     deduped = (decoded.withWatermark("received_at", horizon)
                .dropDuplicatesWithinWatermark(["event_id"])
                .select("event_id", *EV.POSITION, "event_type", "received_at"))
