@@ -71,6 +71,21 @@ def reconcile_findings(unbalanced: DataFrame, mismatches: DataFrame, negatives:
                         for c in FINDING_COLUMNS])
 
 
+def mismatch_records(findings: DataFrame, run_id: str, created_at) -> DataFrame:
+    """Findings in the shape of the stored mismatch table: one row per finding
+    with the run id, ``details`` as JSON of currency and code where set, and an
+    id derived from the run and the finding."""
+    from ledgerline.functions.ids import stable_uuid
+
+    key = [F.col(c) for c in ["mismatch_type", "entity_id", "currency", "coa_code"]]
+    return findings.select(
+        stable_uuid("mismatch", F.lit(run_id), *key, F.monotonically_increasing_id()).alias("id"),
+        F.lit(run_id).alias("run_id"), "mismatch_type", "entity_type", "entity_id", "expected_value",
+        "actual_value",
+        F.when(F.col("currency").isNotNull(), F.to_json(F.struct("currency", "coa_code"))).alias("details"),
+        F.lit(created_at).alias("created_at"), "currency", "coa_code")
+
+
 def reconcile(journal: DataFrame, accounts: DataFrame, chart: DataFrame, events: DataFrame,
               reported: DataFrame | None = None) -> DataFrame:
     """Every finding of one reconciliation run.

@@ -371,14 +371,7 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
             findings = RC.reconcile_findings(L.unbalanced_journals(journal), RC.balance_mismatches(replayed, rep),
                                              RC.negative_asset_balances(known, chart),
                                              invalid_initial_states(events))
-            rows = findings.select(
-                stable_uuid("mismatch", F.lit(run_id), *[F.col(c) for c in ["mismatch_type", "entity_id",
-                                                                               "currency", "coa_code"]],
-                            F.monotonically_increasing_id()).alias("id"),
-                F.lit(run_id).alias("run_id"), "mismatch_type", "entity_type", "entity_id", "expected_value",
-                "actual_value",
-                F.when(F.col("currency").isNotNull(), F.to_json(F.struct("currency", "coa_code"))).alias("details"),
-                F.lit(started).alias("created_at"), "currency", "coa_code")
+            rows = RC.mismatch_records(findings, run_id, started)
             append_batch(rows, store, "reconciliation_mismatches", run_id)
             stored = read_batch(spark, store, "reconciliation_mismatches", run_id)
             summary = RC.reconciliation_summary(stored, RC.balance_keys(replayed, rep)).first()

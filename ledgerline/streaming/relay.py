@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline import schemas
 from ledgerline.operators import outbox as OB
 from ledgerline.sources import read_stream
+from ledgerline.sources.events import write_events
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
 
@@ -40,8 +41,7 @@ def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict
         pending.select(F.col("id").alias("event_id"), "payload"), "event_id")).persist()
     tag = str(epoch_id)
     if kafka_options:
-        (envelopes.filter(F.col("error").isNull()).select("topic", "key", "value")
-         .write.format("kafka").options(**kafka_options).option("kafka.acks", "all").save())
+        write_events(envelopes.filter(F.col("error").isNull()), kafka_options=kafka_options)
     # The message log holds every attempted send; a failed one carries its error.
     append_batch(envelopes.select("event_id", "topic", "key", "value", "error"), store, "messages", tag)
     # One send time per micro-batch, fixed on the driver, so receipts and dead letters agree.
