@@ -1,14 +1,17 @@
 """Streaming consumer of settlement events: decode, drop redeliveries per consumer
 group, and write one audit row and one processed marker per new event.
 
-Deduplication state is the processed-marker table itself (``event_id,
-consumer_group``), kept for ever like the marker table of a database-backed
-consumer: a copy arriving days later is still dropped, and groups are
-independent.  Each micro-batch picks the first delivery of every event in the
-batch, anti-joins the group's markers, then writes audit rows, markers and
-quarantined messages into partitions named by the epoch.  A retried epoch
-overwrites its own partitions, and progress is committed by the checkpoint
-only after the writes, so a restart neither loses nor repeats an audit row.
+Deduplication is Structured Streaming's stateful ``dropDuplicates`` on the
+event id, without a watermark: every id ever passed stays in the query's state
+(kept in its checkpoint; use the RocksDB state store provider at scale), so a
+copy arriving days later is still dropped and each micro-batch costs only its
+own lookups, however long the history.  Each consumer group runs its own
+query with its own checkpoint, so groups are independent.  Malformed
+messages get a unique key of their bus position and go to quarantine.  Each
+micro-batch writes quarantined messages, audit rows and processed markers into
+partitions named by the epoch; a retried epoch overwrites its own partitions,
+and the checkpoint records progress only after the writes, so a restart
+neither loses nor repeats an audit row.
 """
 
 from __future__ import annotations
@@ -22,16 +25,14 @@ from ledgerline.sources.events import SETTLEMENT_TOPICS, read_events
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
 
+
 def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> None:
-    spark = batch.sparkSession
-    # Decoded once per micro-batch; the quarantine, audit and marker writes all read it.
-    decoded = EV.decode_events(batch).persist()
     tag = f"{group}-{epoch_id}"
-    append_batch(decoded.filter("malformed").select(*EV.POSITION, "received_at"), store,
+    # Read once per micro-batch; the quarantine, audit and marker writes all use it.
+    batch.persist()
+    append_batch(batch.filter("malformed").select(*EV.POSITION, "received_at"), store,
                  "quarantined_messages", tag)
-    markers = read_store(spark, store, "processed_events", schemas.PROCESSED_EVENTS, tag)
-    done = markers.filter(F.col("consumer_group") == group).select("event_id")
-    new = EV.first_delivery(decoded.filter(~F.col("malformed"))).join(done, "event_id", "left_anti").persist()
+    new = batch.filter(~F.col("malformed"))
     audit = EV.consumed_audit_rows(new.withColumnRenamed("received_at", "created_at"), keep=["created_at"]).select(
         stable_uuid("audit", F.lit(group), F.col("resource_id")).alias("id"), "request_id", "trace_id", "actor",
         "actor_role", "action", "resource_type", "resource_id", "details", "created_at")
@@ -39,8 +40,7 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
     append_batch(new.select(stable_uuid("processed", F.col("event_id"), F.lit(group)).alias("id"), "event_id",
                             F.lit(group).alias("consumer_group"), F.col("received_at").alias("processed_at")),
                  store, "processed_events", tag)
-    new.unpersist()
-    decoded.unpersist()
+    batch.unpersist()
 
 
 def start_consumer(spark: SparkSession, location: str, store: str, checkpoint: str, group: str = "audit",
@@ -50,7 +50,12 @@ def start_consumer(spark: SparkSession, location: str, store: str, checkpoint: s
     earliest position; Kafka when ``kafka_options`` are given).  Returns the
     streaming query."""
     stream = read_events(spark, location, topics or SETTLEMENT_TOPICS, kafka_options, max_files_per_trigger)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+    decoded = EV.decode_events(stream)
+    position = F.concat_ws(":", F.lit("position"), "topic", F.col("kafka_partition").cast("string"),
+                           F.col("kafka_offset").cast("string"))
+    keyed = decoded.withColumn("_dedup_key", F.when(F.col("malformed"), position).otherwise(F.col("event_id")))
+    deduped = keyed.dropDuplicates(["_dedup_key"]).drop("_dedup_key")
+    writer = (deduped.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: consume_batch(df, epoch, store, group)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
