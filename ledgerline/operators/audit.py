@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.operators.outbox import stored_settlement_events
 
@@ -42,10 +42,12 @@ def custody_entries(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def audit_timeline(entries: DataFrame) -> DataFrame:
     """Number entries within each trace from 1 by ``at``, ``source_table``, ``row_id``.
 
-    One window over ``trace_id``; the sort spills to disk when one trace is very large."""
-    w = Window.partitionBy("trace_id").orderBy("at", "source_table", "row_id")
-    return entries.select("trace_id", F.row_number().over(w).alias("seq"), "source_table", "row_id",
-                          "actor", "actor_role", "at")
+    Numbered with :func:`ledgerline.operators.sequence.sequence_within`, so a
+    trace with a very large share of all entries is split across tasks."""
+    from ledgerline.operators.sequence import sequence_within
+
+    numbered = sequence_within(entries, "trace_id", ["at", "source_table", "row_id"], [])
+    return numbered.select("trace_id", "seq", "source_table", "row_id", "actor", "actor_role", "at")
 
 
 def recent_audit(audit: DataFrame, n: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.functions import rules
 
@@ -55,17 +55,18 @@ def invalid_initial_states(events: DataFrame) -> DataFrame:
 def invalid_transitions(events: DataFrame, edges: list[tuple[str, str]] = rules.SETTLEMENT_EDGES) -> DataFrame:
     """Every adjacent pair of a stored history that is not a legal edge.
 
-    One window over ``settlement_id`` ordered by ``(created_at, id)``.  Exact
-    copies of an event sit next to each other in that order, so a row whose
-    predecessor has its own id is a copy and is dropped; the pair after it
-    still sees the right previous status.  The row is identified by the later
-    event's id.
+    Each event is paired with the previous event of its settlement in
+    ``(created_at, id)`` order by :func:`ledgerline.operators.sequence.sequence_within`,
+    which splits a settlement with a very long history across tasks.  Copies
+    of an event are removed first (a ``distinct`` over its columns), so a
+    repeated event is never paired with itself.  The row is identified by the
+    later event's id.
     """
-    w = Window.partitionBy("settlement_id").orderBy("created_at", "id")
-    prev = events.select("id", "settlement_id", "status", "created_at",
-                         F.lag("id").over(w).alias("prev_id"),
-                         F.lag("status").over(w).alias("from_status"))
-    pairs = prev.filter(F.col("prev_id").isNotNull() & (F.col("prev_id") != F.col("id")))
+    from ledgerline.operators.sequence import sequence_within
+
+    distinct = events.select("id", "settlement_id", "status", "created_at").distinct()
+    prev = sequence_within(distinct, "settlement_id", ["created_at", "id"], ["status"])
+    pairs = prev.filter(F.col("seq") > 1).withColumnRenamed("prev_status", "from_status")
     return (pairs.filter(~edge_test(F.col("from_status"), F.col("status"), edges))
             .select(F.col("id").alias("event_id"), "settlement_id", "from_status",
                     F.col("status").alias("to_status"), "created_at"))
