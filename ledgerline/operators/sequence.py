@@ -18,12 +18,30 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerline.functions.joins import materialize
 
 
+# A key with more rows than this is split across tasks; below it one task sorts it easily.
+HOT_KEY_ROWS = 1_000_000
+
+
 def sequence_within(df: DataFrame, key: str, order: list[str], carry: list[str],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, hot_key_rows: int | None = None) -> DataFrame:
     """Adds ``seq`` (1-based position within ``key`` by ``order``, ties broken by
     the order columns, which must make rows unique within a key) and
     ``prev_<c>`` for each ``carry`` column (its value on the previous row of the
-    key, null on the first)."""
+    key, null on the first).
+
+    A partially aggregated count per key decides the plan: when no key holds
+    more than ``hot_key_rows`` rows, one window per key is used; otherwise the
+    range-split plan described above."""
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    if df.groupBy(key).count().filter(F.col("count") > limit).limit(1).count() == 0:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.select(*df.columns, F.row_number().over(w).cast("int").alias("seq"),
+                         *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
+    return _split_sequence(df, key, order, carry, partitions)
+
+
+def _split_sequence(df: DataFrame, key: str, order: list[str], carry: list[str],
+                    partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id())

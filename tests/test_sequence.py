@@ -16,7 +16,7 @@ def test_hot_key_sequence_equals_window(spark):
     rows = [("hot", t0 + dt.timedelta(seconds=i // 2), f"e{i:05d}", f"v{i % 7}") for i in range(3000)]
     rows += [(f"k{j}", t0 + dt.timedelta(seconds=j), f"x{j}", "v") for j in range(200)]
     df = spark.createDataFrame(rows, "key string, at timestamp, id string, value string").repartition(5)
-    got = sequence_within(df, "key", ["at", "id"], ["value", "id"], partitions=8)
+    got = sequence_within(df, "key", ["at", "id"], ["value", "id"], partitions=8, hot_key_rows=1000)
     w = Window.partitionBy("key").orderBy("at", "id")
     want = df.select("*", F.row_number().over(w).alias("seq"), F.lag("value").over(w).alias("prev_value"),
                      F.lag("id").over(w).alias("prev_id"))
@@ -25,3 +25,15 @@ def test_hot_key_sequence_equals_window(spark):
     spread = (df.repartitionByRange(8, "key", "at", "id").select("key", F.spark_partition_id().alias("p"))
               .filter(F.col("key") == "hot").select("p").distinct().count())
     assert spread > 1
+
+
+def test_both_plans_agree_on_the_event_history(spark, sf001, monkeypatch):
+    from ledgerline.operators import sequence
+    from ledgerline.plans.lifecycle import invalid_transitions
+    from tests.compare import spark_rows
+
+    plain = invalid_transitions(spark, sf001)
+    cols = plain.columns
+    expected = spark_rows(plain, cols)
+    monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 2)
+    assert spark_rows(invalid_transitions(spark, sf001), cols) == expected
