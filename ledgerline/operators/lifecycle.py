@@ -196,8 +196,7 @@ def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[st
     """
     candidates = attempts.filter(F.col("pre_reason").isNull()).select("attempt_id", "entity_id", "seq", "target")
     sizes = candidates.groupBy("entity_id").agg(F.count("*").alias("_n"))
-    # Kept (memory, then disk) so the check for hot entities and the fold share one computation.
-    sized = candidates.join(sizes, "entity_id").persist()
+    sized = candidates.join(sizes, "entity_id")
     small = sized.filter(F.col("_n") <= FOLD_IN_ONE_PASS).drop("_n")
     results = _fold_small(small, seed, edges, first)
     hot = sized.filter(F.col("_n") > FOLD_IN_ONE_PASS).drop("_n")

@@ -271,12 +271,10 @@ def admit_settlement_events_job(spark: SparkSession, location: str, store: str,
                        F.col("settlement_id"),
                        F.to_json(F.struct("status", "reason", "tx_hash", "block_number")),
                        F.col("received_at"), F.col("log_request_id"))
-    out = verdicts.select("request_id", "settlement_id", "status", "accepted", "reject_reason")
     append_batch(events, store, "settlement_events", batch_id)
     append_batch(outbox, store, "outbox_events", batch_id)
     append_batch(audit, store, "audit_events", batch_id)
-    append_batch(out, store, "transition_verdicts", batch_id)
-    return read_batch(spark, store, "transition_verdicts", batch_id)
+    return verdicts.select("request_id", "settlement_id", "status", "accepted", "reject_reason")
 
 
 def admit_settlement_events(spark: SparkSession, location: str) -> DataFrame:
