@@ -140,3 +140,27 @@ def balance_lookup(requests: DataFrame, balances: DataFrame, currency: str = "US
     empty = F.create_map().cast("map<string,decimal(38,18)>")
     return (requests.join(per_account, "account_id", "left")
             .select("request_id", "account_id", F.coalesce("balances", empty).alias("balances")))
+
+
+def account_statement(journal: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every leg of a known account on a chart code, in ``(created_at, id)`` order
+    within its (account, currency, code), with the signed amount (by the code's
+    normal side) and the running balance after it.  The last running balance of
+    each key equals :func:`account_balances`.
+
+    The running sum uses :func:`ledgerline.operators.sequence.sequence_within`,
+    which splits a key holding a very large share of all legs (the house
+    treasury account) across tasks.  Build inside
+    :func:`ledgerline.session.exact_decimals`.
+    """
+    from ledgerline.operators.sequence import sequence_within
+
+    legs = distinct_legs(journal.select("id", "journal_id", *BALANCE_KEY, "debit", "credit", "created_at"))
+    known = (legs.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
+             .join(chart_codes(chart).select("coa_code", "normal_balance"), "coa_code"))
+    signed = known.select("id", "journal_id", *BALANCE_KEY, "debit", "credit", "created_at",
+                          signed_balance(F.col("debit"), F.col("credit"), F.col("normal_balance")).alias("amount"))
+    numbered = sequence_within(signed, BALANCE_KEY, ["created_at", "id"], [], running=["amount"])
+    return numbered.select("account_id", "currency", "coa_code", "seq", F.col("id").alias("leg_id"), "journal_id",
+                           "created_at", "debit", "credit", "amount",
+                           F.col("running_amount").cast(MONEY).alias("balance"))

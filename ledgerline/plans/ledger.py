@@ -44,6 +44,14 @@ def balance_reads(spark: SparkSession, location: str) -> DataFrame:
                                 balances, "USD")
 
 
+def account_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Every leg of each known account with its running balance per currency and code."""
+    with exact_decimals(spark):
+        return L.account_statement(read_table(spark, location, "journal_entries"),
+                                   read_table(spark, location, "accounts"),
+                                   read_table(spark, location, "chart_of_accounts"))
+
+
 def recent_journal(spark: SparkSession, location: str) -> DataFrame:
     from ledgerline.operators.reports import recent_journal as report
     return report(read_table(spark, location, "journal_entries"), 20)
@@ -79,3 +87,16 @@ RECENT_JOURNAL_SQL = f"""
 SELECT journal_id, coa_code, currency, debit, credit, entry_type, created_at
 FROM {DISTINCT_LEGS_SQL} l ORDER BY created_at DESC, id ASC LIMIT 20
 """
+
+ACCOUNT_STATEMENT_SQL = f"""
+WITH legs AS (
+  SELECT l.*, CAST(CASE WHEN c.normal_balance = 'debit' THEN l.debit - l.credit ELSE l.credit - l.debit END
+                   AS DECIMAL(38,18)) AS amount
+  FROM {DISTINCT_LEGS_SQL} l JOIN chart_of_accounts c ON c.code = l.coa_code
+  WHERE l.account_id IN (SELECT id FROM accounts))
+SELECT account_id, currency, coa_code,
+       CAST(row_number() OVER w AS INTEGER) AS seq, id AS leg_id, journal_id, created_at, debit, credit, amount,
+       CAST(sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,18)) AS balance
+FROM legs
+WINDOW w AS (PARTITION BY account_id, currency, coa_code ORDER BY created_at, id)
+"""

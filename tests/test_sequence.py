@@ -37,3 +37,23 @@ def test_both_plans_agree_on_the_event_history(spark, sf001, monkeypatch):
     expected = spark_rows(plain, cols)
     monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 2)
     assert spark_rows(invalid_transitions(spark, sf001), cols) == expected
+
+
+def test_statement_through_split_plan_matches_window_plan(spark, sf001, monkeypatch):
+    """The running balances of the statement agree between the two plans, and the
+    last balance of every key equals the account balance."""
+    from ledgerline.operators import sequence
+    from ledgerline.plans.ledger import account_balances, account_statement
+    from tests.compare import spark_rows
+
+    plain = account_statement(spark, sf001)
+    cols = plain.columns
+    expected = spark_rows(plain, cols)
+    monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 50)
+    assert spark_rows(account_statement(spark, sf001), cols) == expected
+    w = Window.partitionBy("account_id", "currency", "coa_code").orderBy(F.col("seq").desc())
+    last = plain.withColumn("r", F.row_number().over(w)).filter("r = 1").select(
+        "account_id", "currency", "coa_code", "balance")
+    balances = account_balances(spark, sf001).select("account_id", "currency", "coa_code", "balance")
+    key = ["account_id", "currency", "coa_code", "balance"]
+    assert spark_rows(last, key) == spark_rows(balances, key)
