@@ -35,15 +35,21 @@ def chart_codes(chart: DataFrame) -> DataFrame:
                               MAX_CHART_CODES)
 
 
-def replay_balances(journal: DataFrame, chart: DataFrame) -> DataFrame:
+LEG_COLUMNS = ["id", "journal_id", "account_id", "currency", "coa_code", "debit", "credit"]
+
+
+def replay_balances(journal: DataFrame, chart: DataFrame, legs_are_distinct: bool = False) -> DataFrame:
     """Balance per (account_id, currency, coa_code) replayed from the journal alone.
 
     Legs on codes missing from the chart are dropped; account ids are not
     checked.  Zero balances stay.  Plan: dedup by id (one shuffle on id),
     partial+final sum per balance key, then a broadcast join to the chart.
-    Build inside :func:`ledgerline.session.exact_decimals`.
+    Build inside :func:`ledgerline.session.exact_decimals`.  With
+    ``legs_are_distinct`` the input is already free of copies (see
+    :func:`reconciliation_legs`) and is not deduplicated again.
     """
-    sums = (distinct_legs(journal.select("id", *BALANCE_KEY, "debit", "credit"))
+    legs = journal.select("id", *BALANCE_KEY, "debit", "credit")
+    sums = ((legs if legs_are_distinct else distinct_legs(legs))
             .groupBy(*BALANCE_KEY)
             .agg(F.sum("debit").alias("debits"), F.sum("credit").alias("credits")))
     return (sums.join(chart_codes(chart), "coa_code")
@@ -66,9 +72,17 @@ def account_balances(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
             .select("account_id", "account_name", "currency", "coa_code", "balance"))
 
 
-def unbalanced_journals(journal: DataFrame) -> DataFrame:
+def reconciliation_legs(journal: DataFrame) -> DataFrame:
+    """The journal's legs without copies, with every column the reconciliation
+    checks need.  Passing this one frame to all of them lets Spark deduplicate
+    the journal once and reuse that exchange."""
+    return distinct_legs(journal.select(*LEG_COLUMNS))
+
+
+def unbalanced_journals(journal: DataFrame, legs_are_distinct: bool = False) -> DataFrame:
     """Journals whose exact total debit differs from total credit; currency is ignored."""
-    return (distinct_legs(journal.select("id", "journal_id", "debit", "credit"))
+    legs = journal.select("id", "journal_id", "debit", "credit")
+    return ((legs if legs_are_distinct else distinct_legs(legs))
             .groupBy("journal_id")
             .agg(F.sum("debit").cast(MONEY).alias("total_debit"),
                  F.sum("credit").cast(MONEY).alias("total_credit"))

@@ -93,15 +93,17 @@ def reconcile(journal: DataFrame, accounts: DataFrame, chart: DataFrame, events:
     ``reported`` is a separately stored balance snapshot (``account_id,
     currency, coa_code, balance``); without one, the journal's own replayed
     balances are used and the balance check can only pass.  Negative assets are
-    checked on :func:`account_balances`, i.e. known accounts only.
+    checked on :func:`account_balances`, i.e. known accounts only.  The journal
+    is deduplicated once for all checks.
     """
-    from ledgerline.operators.ledger import replay_balances
+    from ledgerline.operators.ledger import reconciliation_legs, replay_balances
 
-    replayed = replay_balances(journal, chart)
+    legs = reconciliation_legs(journal)
+    replayed = replay_balances(legs, chart, legs_are_distinct=True)
     if reported is None:
         reported = replayed
     known = replayed.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-    return reconcile_findings(unbalanced_journals(journal),
+    return reconcile_findings(unbalanced_journals(legs, legs_are_distinct=True),
                               balance_mismatches(replayed, reported),
                               negative_asset_balances(known, chart),
                               invalid_initial_states(events))

@@ -363,10 +363,15 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
     append_batch(run_row("RUNNING", 0, 0, None), store, "reconciliation_runs", f"{run_id}-0")
     try:
         with exact_decimals(spark):
-            replayed = L.replay_balances(journal, chart)
-            rep = reported(journal, chart) if reported is not None else replayed
+            # Deduplicated once and stored with the run; every check reads the stored legs
+            # (Catalyst pushes a different filter into each check, so a lazy frame would be
+            # deduplicated once per check).
+            legs = write_and_read(L.reconciliation_legs(journal), store, "reconciliation_legs", run_id)
+            replayed = L.replay_balances(legs, chart, legs_are_distinct=True)
+            rep = reported(legs, chart) if reported is not None else replayed
             known = replayed.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-            findings = RC.reconcile_findings(L.unbalanced_journals(journal), RC.balance_mismatches(replayed, rep),
+            findings = RC.reconcile_findings(L.unbalanced_journals(legs, legs_are_distinct=True),
+                                             RC.balance_mismatches(replayed, rep),
                                              RC.negative_asset_balances(known, chart),
                                              invalid_initial_states(events))
             rows = RC.mismatch_records(findings, run_id, started)
