@@ -103,3 +103,31 @@ def test_relay_sends_every_unpublished_row(spark, sf001):
     assert sent.filter(F.col("error").isNull()).select("event_id").distinct().count() == pending.count() - failed
     if failed:
         assert spark.read.parquet(os.path.join(store, "dead_letter_queue")).count() == failed
+
+
+def test_bounded_dedup_drops_copies_within_the_horizon(spark):
+    import datetime as dt
+
+    from ledgerline.streaming.consumer import dedup_events_within_horizon
+
+    work = tempfile.mkdtemp(prefix="horizon-")
+    folder = os.path.join(work, "bus_messages.parquet")
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = ("topic string, kafka_partition int, kafka_offset bigint, msg_key string, value string, "
+              "received_at timestamp")
+    # Envelopes below are made up for the test.
+    batches = [
+        [("settlement.created", 0, 1, "s1", '{"event_id": "e1", "event_type": "settlement.created"}', t0)],
+        [("settlement.created", 0, 2, "s1", '{"event_id": "e1", "event_type": "settlement.created"}',
+          t0 + dt.timedelta(hours=2)),
+         ("settlement.approved", 0, 3, "s1", '{"event_id": "e2", "event_type": "settlement.approved"}',
+          t0 + dt.timedelta(hours=3))],
+        [("settlement.created", 0, 4, "s1", '{"event_id": "e1", "event_type": "settlement.created"}',
+          t0 + dt.timedelta(days=5))],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    got = dedup_events_within_horizon(spark, work, horizon="1 day")
+    offsets = sorted((r["event_id"], r["kafka_offset"]) for r in got.collect())
+    # The copy two hours later is within the horizon and is dropped; both events pass once.
+    assert ("e2", 3) in offsets and ("e1", 1) in offsets and ("e1", 2) not in offsets
