@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerline.functions.joins import materialize
 
 # A key with more rows than this is split across tasks; below it one task sorts it easily.
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 10_000_000
 
 
 def sequence_within(df: DataFrame, key: str | list[str], order: list[str], carry: list[str],
