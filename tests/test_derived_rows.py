@@ -7,8 +7,11 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from ledgerline.plans import outbox as PO
 from tests.compare import duck
+from tests.conftest import tables_at
 
 EVENTS_SQL = """
 SELECT e.id, e.settlement_id, e.status, e.reason, e.tx_hash, e.block_number, e.created_at, e.request_id,
@@ -118,3 +121,52 @@ def test_decoded_events(spark, sf001):
             assert row["payload"] == payload
         else:
             assert json.loads(row["payload"]) == payload
+
+
+def _python_journal_parse(body):
+    """Plain-Python reading of one journal request body: (reject_reason, amount, currency, narrative)."""
+    import re
+    from decimal import InvalidOperation
+
+    try:
+        obj = json.loads(body) if body is not None else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return "MALFORMED", None, None, None
+    required = ["account_id", "counterparty_id", "coa_code_debit", "coa_code_credit", "amount", "entry_type"]
+    currency = obj.get("currency") if obj.get("currency") is not None else "USD"
+    narrative = obj.get("narrative") if obj.get("narrative") is not None else ""
+    if any(obj.get(f) is None for f in required):
+        return "MISSING_FIELD", None, currency, narrative
+    text = obj["amount"] if isinstance(obj["amount"], str) else json.dumps(obj["amount"])
+    if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text):
+        return "BAD_AMOUNT", None, currency, narrative
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return "BAD_AMOUNT", None, currency, narrative
+    places = max(0, -value.normalize().as_tuple().exponent) if value != 0 else 0
+    if value <= 0 or places > 18 or abs(value) >= Decimal(10) ** 20:
+        return "BAD_AMOUNT", None, currency, narrative
+    return None, value, currency, narrative
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_journal_requests_against_python(spark, scale):
+    from ledgerline.plans.gateway import parse_journal_requests
+
+    sf001 = tables_at(scale)
+    con = duck(sf001)
+    rows = con.sql("SELECT request_id, body FROM api_requests WHERE method = 'POST' "
+                   "AND path = '/v1/ledger/journal'").fetchall()
+    got = {r["request_id"]: r for r in parse_journal_requests(spark, sf001).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for request_id, body in rows:
+        reason, amount, currency, narrative = _python_journal_parse(body)
+        row = got[request_id]
+        assert row["reject_reason"] == reason, (body, row)
+        if reason is None:
+            assert row["amount"] == amount
+        if reason != "MALFORMED":
+            assert (row["currency"], row["narrative"]) == (currency, narrative)
