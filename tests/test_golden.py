@@ -106,6 +106,26 @@ def test_quorum_gate_counts_only_earlier_signatures(spark):
     assert set(got) == {"e1"} and got["e1"]["signatures_before"] == 1
 
 
+def test_quorum_time_is_the_second_signature(spark):
+    sigs = table(spark, "mpc_signatures", [
+        {"id": "g1", "settlement_id": "s1", "signer_id": "SIGNER_1", "signed_at": at(3)},
+        {"id": "g2", "settlement_id": "s1", "signer_id": "SIGNER_2", "signed_at": at(1)},
+        {"id": "g3", "settlement_id": "s1", "signer_id": "SIGNER_3", "signed_at": at(2)},
+        {"id": "g4", "settlement_id": "s2", "signer_id": "SIGNER_1", "signed_at": at(1)}])
+    got = {r["settlement_id"]: r["quorum_at"] for r in Q.quorum_times(sigs).collect()}
+    assert got == {"s1": at(2).replace(tzinfo=None)}
+
+
+def test_dimensions_load_with_checked_broadcasts(spark, sf001):
+    from ledgerline.sources.dimensions import load_dimensions
+
+    dims = load_dimensions(spark, sf001, overrides={"watchlist_entries": table(spark, "watchlist_entries", [])})
+    assert set(dims) == {"chart_of_accounts", "role_permissions", "actor_roles", "accounts", "watchlist_entries"}
+    assert dims["chart_of_accounts"].count() == 8 and dims["watchlist_entries"].count() == 0
+    plan = dims["chart_of_accounts"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan.lower()
+
+
 def test_quorum_status_thresholds(spark):
     settlements = table(spark, "settlements", [{"id": f"s{n}", "transaction_id": f"t{n}"} for n in range(4)])
     sigs = table(spark, "mpc_signatures", [

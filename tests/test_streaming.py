@@ -103,6 +103,9 @@ def test_relay_sends_every_unpublished_row(spark, sf001):
     assert sent.filter(F.col("error").isNull()).select("event_id").distinct().count() == pending.count() - failed
     if failed:
         assert spark.read.parquet(os.path.join(store, "dead_letter_queue")).count() == failed
+    from ledgerline.streaming.relay import published_state
+    state = published_state(spark, sf001, store)
+    assert state.filter(F.col("delivery_status") != "DELIVERED").count() == 0
 
 
 def test_bounded_dedup_drops_copies_within_the_horizon(spark):
