@@ -122,7 +122,7 @@ def test_dimensions_load_with_checked_broadcasts(spark, sf001):
     dims = load_dimensions(spark, sf001, overrides={"watchlist_entries": table(spark, "watchlist_entries", [])})
     assert set(dims) == {"chart_of_accounts", "role_permissions", "actor_roles", "accounts", "watchlist_entries"}
     assert dims["chart_of_accounts"].count() == 8 and dims["watchlist_entries"].count() == 0
-    plan = dims["chart_of_accounts"]._jdf.queryExecution().optimizedPlan().toString()
+    plan = dims["chart_of_accounts"]._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in plan.lower()
 
 
