@@ -14,12 +14,19 @@ from ledgerline.operators.ledger import distinct_legs
 
 def recent_journal(journal: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` newest legs (``created_at`` desc, ``id`` asc); copies count once.
-    The top-k runs before the dedup by id would only be wrong if copies crowd out
-    other rows, so the distinct rows are ranked first."""
-    legs = distinct_legs(journal.select("id", "journal_id", "coa_code", "currency", "debit", "credit",
-                                        "entry_type", "created_at"))
-    return (legs.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(n)
-            .select("journal_id", "coa_code", "currency", "debit", "credit", "entry_type", "created_at"))
+
+    Copies of a leg are identical and sort next to each other, so when the raw
+    top ``n`` rows hold ``n`` distinct ids they are exactly the answer: that
+    case costs a scan with a per-task top-``n`` heap and no shuffle.  Only when
+    copies sit among the newest rows is the journal deduplicated before the
+    top-k (a hash aggregate whose map-side step collapses copies, so a leg
+    copied very many times costs no single task more than its share)."""
+    cols = ["id", "journal_id", "coa_code", "currency", "debit", "credit", "entry_type", "created_at"]
+    order = [F.col("created_at").desc(), F.col("id").asc()]
+    raw_top = journal.select(*cols).orderBy(*order).limit(n)
+    counts = raw_top.agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids")).first()
+    top = raw_top if counts["rows"] == counts["ids"] else distinct_legs(journal.select(*cols)).orderBy(*order).limit(n)
+    return top.select("journal_id", "coa_code", "currency", "debit", "credit", "entry_type", "created_at")
 
 
 def recent_settlements(settlements: DataFrame, current: DataFrame, n: int = 20) -> DataFrame:

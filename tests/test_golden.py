@@ -363,3 +363,12 @@ def test_golden_sequence_through_rounds(spark, monkeypatch):
                                   rules.SETTLEMENT_TERMINAL).collect(), "attempt_id")
     expected = ["BAD_INITIAL", None, "INVALID_TRANSITION", "INVALID_TRANSITION", None, None, "TERMINAL_STATE"]
     assert [got[f"a{i}"]["reject_reason"] for i in range(7)] == expected
+
+
+def test_recent_journal_with_copies_among_the_newest(spark):
+    rows = [leg(str(i), f"j{i}", "A", "OPERATING", i + 1, 0, minutes=i) for i in range(30)]
+    newest = rows[-1]
+    got_plain = RP.recent_journal(table(spark, "journal_entries", rows), 5).collect()
+    got_copies = RP.recent_journal(table(spark, "journal_entries", rows + [newest] * 4), 5).collect()
+    assert [r["journal_id"] for r in got_plain] == [r["journal_id"] for r in got_copies] == \
+        ["j29", "j28", "j27", "j26", "j25"]
