@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.functions import rules
+from ledgerline.functions.joins import materialize
 
 EVENT_VALUES = ["status", "reason", "tx_hash", "block_number", "created_at"]
 
@@ -194,6 +195,10 @@ def admit_transitions(attempts: DataFrame, seed: DataFrame, edges: list[tuple[st
     gathers its attempts.  That path runs only when such entities exist.
     Returns ``attempt_id, entity_id, target, state_before, accepted, reject_reason``.
     """
+    # Attempts usually come from parsing and joining a request log; they are
+    # computed once and stored, and the size check, the fold and the final join
+    # all read the stored rows.
+    attempts = materialize(attempts.select("attempt_id", "entity_id", "seq", "target", "pre_reason"))
     candidates = attempts.filter(F.col("pre_reason").isNull()).select("attempt_id", "entity_id", "seq", "target")
     sizes = candidates.groupBy("entity_id").agg(F.count("*").alias("_n"))
     sized = candidates.join(sizes, "entity_id")
