@@ -45,4 +45,5 @@ def has(v: Column, field: str) -> Column:
 
 
 def long_value(v: Column, field: str) -> Column:
+    """A field as a 64-bit integer; null when absent or not a whole number."""
     return F.try_variant_get(v, f"$.{field}", "bigint")

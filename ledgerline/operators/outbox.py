@@ -17,6 +17,7 @@ def delivery_status(published_at: Column) -> Column:
 
 
 def outbox_delivery_status(outbox: DataFrame) -> DataFrame:
+    """Each outbox row with DELIVERED or PENDING by whether ``published_at`` is set."""
     return outbox.select("id", "aggregate_id", "aggregate_type", "event_type", "topic", "created_at",
                          "published_at", delivery_status(F.col("published_at")).alias("delivery_status"))
 

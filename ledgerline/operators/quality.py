@@ -32,6 +32,7 @@ def orphan_rows(table: str, df: DataFrame, column: str, target: DataFrame, targe
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -150,10 +151,12 @@ def immutability_violations(before: DataFrame, after: DataFrame, key: str = "id"
 
 
 def outbox_change_violations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Outbox rows deleted or changed in any column but ``published_at``."""
     return snapshot_changes(before, after, "id", OUTBOX_PROTECTED)
 
 
 def dlq_change_violations(before: DataFrame, after: DataFrame, key: str = "source_id") -> DataFrame:
+    """Dead letters deleted or changed in a protected column; retries and resolution may change."""
     return snapshot_changes(before, after, key, DLQ_PROTECTED)
 
 

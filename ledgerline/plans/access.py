@@ -9,14 +9,17 @@ from ledgerline.sources import read_table
 
 
 def role_permission_sets(spark: SparkSession, location: str) -> DataFrame:
+    """The sorted, distinct permissions of each role."""
     return A.role_permission_sets(read_table(spark, location, "role_permissions"))
 
 
 def actor_role_sets(spark: SparkSession, location: str) -> DataFrame:
+    """The sorted, distinct roles assigned to each actor, unknown roles included."""
     return A.actor_role_sets(read_table(spark, location, "actor_roles"))
 
 
 def role_assignments(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct actor and role pairs whose role is defined by a grant (the access report)."""
     return A.role_assignments(read_table(spark, location, "actor_roles"),
                               read_table(spark, location, "role_permissions"))
 

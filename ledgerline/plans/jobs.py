@@ -235,6 +235,7 @@ def create_settlement_requests_job(spark: SparkSession, location: str, store: st
 
 
 def create_settlement_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Settlement request job writing to a fresh store below the shared folder."""
     return create_settlement_requests_job(spark, location, run_dir(spark, "create-settlement-requests"))
 
 
@@ -278,6 +279,7 @@ def admit_settlement_events_job(spark: SparkSession, location: str, store: str,
 
 
 def admit_settlement_events(spark: SparkSession, location: str) -> DataFrame:
+    """Transition request job writing to a fresh store below the shared folder."""
     return admit_settlement_events_job(spark, location, run_dir(spark, "admit-settlement-events"))
 
 
@@ -308,6 +310,7 @@ def screen_entities_job(spark: SparkSession, location: str, store: str, batch_id
 
 
 def screen_entities(spark: SparkSession, location: str) -> DataFrame:
+    """Screening request job writing to a fresh store below the shared folder."""
     return screen_entities_job(spark, location, run_dir(spark, "screen-entities"))
 
 
@@ -448,4 +451,5 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
 
 
 def quarantine_bad_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantine job writing clean and quarantined rows below the shared folder."""
     return quarantine_bad_rows_job(spark, location, run_dir(spark, "quarantine"))

@@ -26,10 +26,12 @@ def replay_balances(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unbalanced_journals(spark: SparkSession, location: str) -> DataFrame:
+    """Journals whose total debits differ from their total credits, exactly."""
     return L.unbalanced_journals(read_table(spark, location, "journal_entries"))
 
 
 def invalid_legs(spark: SparkSession, location: str) -> DataFrame:
+    """Stored legs without exactly one positive side and one zero side."""
     return L.invalid_legs(read_table(spark, location, "journal_entries"))
 
 
@@ -53,6 +55,7 @@ def account_statement(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recent_journal(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty newest journal legs (the ledger report)."""
     from ledgerline.operators.reports import recent_journal as report
     return report(read_table(spark, location, "journal_entries"), 20)
 

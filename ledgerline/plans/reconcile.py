@@ -20,6 +20,7 @@ def negative_asset_balances(spark: SparkSession, location: str) -> DataFrame:
 
 
 def invalid_initial_states(spark: SparkSession, location: str) -> DataFrame:
+    """Settlements whose first stored event is not PENDING."""
     from ledgerline.operators.lifecycle import invalid_initial_states as check
     return check(read_table(spark, location, "settlement_events"))
 
@@ -50,10 +51,12 @@ WHERE rn = 1 AND first_status IS DISTINCT FROM 'PENDING'
 
 
 def negative_asset_balances_sql() -> str:
+    """Reference SQL of :func:`negative_asset_balances`."""
     from ledgerline.plans.ledger import ACCOUNT_BALANCES_SQL
     return NEGATIVE_ASSET_BALANCES_SQL.format(account_balances=ACCOUNT_BALANCES_SQL)
 
 
 def summarize(findings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Run summary (status, checks, findings) of a findings table and its balance keys."""
     return RC.reconciliation_summary(findings, keys)
 

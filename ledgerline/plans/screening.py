@@ -14,18 +14,22 @@ def _holders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def screen_sanctions(spark: SparkSession, location: str) -> DataFrame:
+    """Sanctions decision for every account holder's entity id."""
     return SC.screen_sanctions(_holders(spark, location), read_table(spark, location, "watchlist_entries"))
 
 
 def screen_pep(spark: SparkSession, location: str) -> DataFrame:
+    """Politically-exposed-person decision for every account holder's entity id."""
     return SC.screen_pep(_holders(spark, location), read_table(spark, location, "watchlist_entries"))
 
 
 def screen_aml(spark: SparkSession, location: str) -> DataFrame:
+    """AML risk decision for every account holder's entity id."""
     return SC.screen_aml(_holders(spark, location))
 
 
 def screen_kyc(spark: SparkSession, location: str) -> DataFrame:
+    """KYC decision for every account holder: cleared only when on neither watchlist."""
     return SC.screen_kyc(_holders(spark, location), read_table(spark, location, "watchlist_entries"))
 
 

@@ -8,12 +8,15 @@ pushdown reach the Parquet reader and no job pays for schema inference.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import TABLES
 
 
 def table_path(location: str, name: str) -> str:
+    """Location of table ``name`` under ``location``."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
@@ -30,9 +33,8 @@ def read_stream(spark: SparkSession, location: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(location, name)
-    # A table exported as a single file is read through its parent folder with a
-    # glob filter, because a file source needs a directory to watch.
-    import os
+    # A table exported as a single local file is read through its parent folder
+    # with a glob filter, because a file source needs a directory to watch.
     if os.path.isfile(path):
         return (reader.option("pathGlobFilter", f"{name}.parquet")
                 .parquet(location))

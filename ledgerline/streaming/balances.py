@@ -22,6 +22,7 @@ from ledgerline.streaming import run_until_drained
 
 def start_balances(spark: SparkSession, location: str, store: str, checkpoint: str, available_now: bool = True,
                    max_files_per_trigger=None):
+    """Start the balance stream over the journal folder under ``location``; returns the query."""
     with exact_decimals(spark):
         legs = (read_stream(spark, location, "journal_entries", max_files_per_trigger)
                 .select("id", *BALANCE_KEY, "debit", "credit").dropDuplicates(["id"]))

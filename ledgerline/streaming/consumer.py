@@ -27,6 +27,7 @@ from ledgerline.streaming import run_until_drained
 
 
 def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> None:
+    """Write one micro-batch's quarantined messages, audit rows and processed markers."""
     tag = f"{group}-{epoch_id}"
     # Read once per micro-batch; the quarantine, audit and marker writes all use it.
     batch.persist()

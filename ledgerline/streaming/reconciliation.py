@@ -51,6 +51,7 @@ def reconcile_now(spark: SparkSession, location: str, store: str, reported=None)
 
 def start_continuous(spark: SparkSession, location: str, store: str, checkpoint: str, reported=None,
                      available_now: bool = True, interval: str = "60 seconds"):
+    """Start continuous reconciliation over both streams; returns the query."""
     arrivals = (_tagged(read_stream(spark, location, "journal_entries"), "journal_entries")
                 .unionByName(_tagged(read_stream(spark, location, "settlement_events"), "settlement_events")))
 

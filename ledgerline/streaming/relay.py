@@ -36,6 +36,7 @@ def send_errors(envelopes: DataFrame) -> DataFrame:
 
 
 def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict | None) -> None:
+    """Send one micro-batch of outbox rows and record receipts and dead letters."""
     pending = batch.filter(F.col("published_at").isNull())
     envelopes = send_errors(OB.event_envelopes(pending).join(
         pending.select(F.col("id").alias("event_id"), "payload"), "event_id")).persist()
@@ -54,6 +55,7 @@ def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict
 
 def start_relay(spark: SparkSession, location: str, store: str, checkpoint: str,
                 kafka_options: dict | None = None, available_now: bool = True, max_files_per_trigger=None):
+    """Start the relay over the outbox folder under ``location``; returns the query."""
     stream = read_stream(spark, location, "outbox_events", max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: relay_batch(df, epoch, store, kafka_options)))
