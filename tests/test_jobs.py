@@ -79,3 +79,79 @@ def test_quarantine_splits_every_row(spark, sf001):
 
 def test_batch_ids_are_stable():
     assert batch_id_for("/x", "job") == batch_id_for("/x", "job") != batch_id_for("/y", "job")
+
+
+def _replayed(con):
+    from ledgerline.plans.gateway import IDEMPOTENT_RESPONSES_SQL
+    return {r[0] for r in con.sql(f"SELECT request_id FROM ({IDEMPOTENT_RESPONSES_SQL}) WHERE NOT executed").fetchall()}
+
+
+def test_journal_job_verdicts_against_python(spark, sf001):
+    import json
+
+    from tests.compare import duck
+    from tests.test_derived_rows import _python_journal_parse
+
+    con = duck(sf001)
+    replayed = _replayed(con)
+    accounts = {r[0] for r in con.sql("SELECT id FROM accounts").fetchall()}
+    codes = {r[0] for r in con.sql("SELECT code FROM chart_of_accounts").fetchall()}
+    rows = con.sql("SELECT request_id, body FROM api_requests WHERE method = 'POST' "
+                   "AND path = '/v1/ledger/journal'").fetchall()
+    got = {r["request_id"]: r for r in J.post_journal_requests_job(spark, sf001, tempfile.mkdtemp()).collect()}
+    for request_id, body in rows:
+        reason = "REPLAYED" if request_id in replayed else _python_journal_parse(body)[0]
+        if reason is None:
+            b = json.loads(body)
+            if b["account_id"] not in accounts or b["counterparty_id"] not in accounts:
+                reason = "UNKNOWN_ACCOUNT"
+            elif b["coa_code_debit"] not in codes or b["coa_code_credit"] not in codes:
+                reason = "UNKNOWN_CODE"
+        assert (got[request_id]["reject_reason"], got[request_id]["accepted"]) == (reason, reason is None), body
+        assert (got[request_id]["journal_id"] is None) == (reason is not None)
+
+
+def test_settlement_job_verdicts_against_python(spark, sf001):
+    import json
+    import re
+    from decimal import Decimal
+
+    from tests.compare import duck
+
+    con = duck(sf001)
+    replayed = _replayed(con)
+    accounts = {r[0] for r in con.sql("SELECT id FROM accounts").fetchall()}
+    rows = con.sql("SELECT request_id, body FROM api_requests WHERE method = 'POST' "
+                   "AND path = '/v1/settlement'").fetchall()
+    got = {r["request_id"]: r for r in J.create_settlement_requests_job(spark, sf001, tempfile.mkdtemp()).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for request_id, body in rows:
+        try:
+            b = json.loads(body)
+        except (TypeError, ValueError):
+            b = None
+        if request_id in replayed:
+            reason = "REPLAYED"
+        elif not isinstance(b, dict) or any(b.get(k) is None for k in
+                                            ("sender_account_id", "receiver_account_id", "amount")):
+            reason = "MALFORMED"
+        else:
+            text = b["amount"] if isinstance(b["amount"], str) else json.dumps(b["amount"])
+            ok = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text) is not None
+            value = Decimal(text.strip()) if ok else None
+            places = max(0, -value.normalize().as_tuple().exponent) if ok and value != 0 else 0
+            stype = b.get("settlement_type") if b.get("settlement_type") is not None else "standard"
+            if not ok or value <= 0 or places > 18:
+                reason = "BAD_AMOUNT"
+            elif stype not in ("dvp", "pvp", "standard", "collateral"):
+                reason = "BAD_TYPE"
+            elif b["sender_account_id"] not in accounts or b["receiver_account_id"] not in accounts:
+                reason = "UNKNOWN_ACCOUNT"
+            else:
+                reason = None
+        assert got[request_id]["reject_reason"] == reason, body
+        if isinstance(b, dict):
+            expected_type = b.get("settlement_type") if b.get("settlement_type") is not None else "standard"
+            expected_currency = b.get("currency") if b.get("currency") is not None else "USD"
+            assert (got[request_id]["settlement_type"], got[request_id]["currency"]) == \
+                (expected_type, expected_currency)
