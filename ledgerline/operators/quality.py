@@ -19,6 +19,26 @@ def duplicate_keys(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("count").alias("occurrences")))
 
 
+def duplicate_keys_of_table(table: str, df: DataFrame, key_sets: list[list[str]]) -> DataFrame:
+    """:func:`duplicate_keys` for several unique keys of one table in one
+    aggregate (``GROUPING SETS``): one scan and one shuffle however many keys
+    the table declares.  ``grouping_id`` tells the key sets apart, so a null
+    key value is never mistaken for a column outside the set."""
+    if len(key_sets) == 1:
+        return duplicate_keys(table, df, key_sets[0])
+    cols = list(dict.fromkeys(c for keys in key_sets for c in keys))
+    counted = df.groupingSets([[F.col(c) for c in keys] for keys in key_sets], *cols).agg(
+        F.count("*").alias("occurrences"), F.grouping_id().alias("_gid"))
+    parts = []
+    for keys in key_sets:
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+        parts.append(counted.filter((F.col("_gid") == gid) & (F.col("occurrences") > 1))
+                     .select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+                             F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
+                             "occurrences"))
+    return union_all(parts)
+
+
 def orphan_rows(table: str, df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """Rows of ``table`` whose ``column`` names no ``target_column`` value of ``target``.
     A null reference passes.  ``table_name, row_id, column_name, value``, one per row id

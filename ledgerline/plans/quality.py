@@ -34,9 +34,15 @@ REFERENCES = [
 
 
 def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
-    """Key values held by more than one row where the store declares them unique."""
-    return QA.union_all([QA.duplicate_keys(t, read_table(spark, location, t).select(*keys), keys)
-                         for t, keys in UNIQUE_KEYS])
+    """Key values held by more than one row where the store declares them unique.
+    Each table is scanned once, with all of its unique keys in one aggregate."""
+    by_table: dict[str, list[list[str]]] = {}
+    for t, keys in UNIQUE_KEYS:
+        by_table.setdefault(t, []).append(keys)
+    return QA.union_all([
+        QA.duplicate_keys_of_table(t, read_table(spark, location, t).select(*dict.fromkeys(
+            c for keys in key_sets for c in keys)), key_sets)
+        for t, key_sets in by_table.items()])
 
 
 def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
