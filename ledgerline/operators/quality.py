@@ -51,6 +51,32 @@ def orphan_rows(table: str, df: DataFrame, column: str, target: DataFrame, targe
             .distinct())
 
 
+def dangling_references(references: list[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
+    """:func:`orphan_rows` for many references in one anti-join.
+
+    ``references``: ``(table, frame, column, target_table, target, target_column)``.
+    Every reference becomes a ``(target_table, value)`` row and every referenced
+    key a ``(target_table, key)`` row; one anti-join on both columns finds the
+    dangling ones, instead of one join (and one scan of each source) per
+    reference.  Null references pass.
+    """
+    by_table: dict[str, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for table, df, col, target_table, _, _ in references:
+        by_table.setdefault(table, (df, []))[1].append((col, target_table))
+    # One scan per source table: its reference columns become rows with ``inline``.
+    refs = union_all([
+        df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                  F.inline(F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"),
+                                              F.lit(target).alias("_target")) for col, target in cols])))
+        .filter(F.col("value").isNotNull())
+        for table, (df, cols) in by_table.items()])
+    targets = {(target_table, target_col): target for _, _, _, target_table, target, target_col in references}
+    keys = union_all([target.select(F.lit(name).alias("_target"), F.col(col).alias("value"))
+                      for (name, col), target in targets.items()]).distinct()
+    return (refs.join(keys, ["_target", "value"], "left_anti")
+            .select("table_name", "row_id", "column_name", "value").distinct())
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union of frames with the same columns, matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -46,10 +46,9 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Rows whose reference finds no row in the referenced table."""
-    return QA.union_all([
-        QA.orphan_rows(t, read_table(spark, location, t).select("id", col),
-                       col, read_table(spark, location, target), target_col)
+    """Rows whose reference finds no row in the referenced table (one anti-join for all references)."""
+    return QA.dangling_references([
+        (t, read_table(spark, location, t), col, target, read_table(spark, location, target), target_col)
         for t, col, target, target_col in REFERENCES])
 
 
