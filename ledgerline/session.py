@@ -35,12 +35,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Read from the session: ``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting.  Jobs never fall back to a machine-local
-    temporary folder, because executors on other hosts could not see it.
+    ``spark.checkpoint.dir`` setting, else a ``ledgerline`` folder below the
+    session's warehouse (``spark.sql.warehouse.dir``, the cluster's shared table
+    storage).  Jobs never fall back to a machine-local temporary folder,
+    because executors on other hosts could not see it.
     """
     location = spark.sparkContext.getCheckpointDir()
     if not location:
         location = spark.conf.get("spark.checkpoint.dir", None)
+    if not location:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            location = f"{warehouse.rstrip('/')}/ledgerline-work"
     if not location:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
