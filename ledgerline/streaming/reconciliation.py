@@ -50,10 +50,11 @@ def reconcile_now(spark: SparkSession, location: str, store: str, reported=None)
 
 
 def start_continuous(spark: SparkSession, location: str, store: str, checkpoint: str, reported=None,
-                     available_now: bool = True, interval: str = "60 seconds"):
+                     available_now: bool = True, interval: str = "60 seconds", max_files_per_trigger=None):
     """Start continuous reconciliation over both streams; returns the query."""
-    arrivals = (_tagged(read_stream(spark, location, "journal_entries"), "journal_entries")
-                .unionByName(_tagged(read_stream(spark, location, "settlement_events"), "settlement_events")))
+    arrivals = (_tagged(read_stream(spark, location, "journal_entries", max_files_per_trigger), "journal_entries")
+                .unionByName(_tagged(read_stream(spark, location, "settlement_events", max_files_per_trigger),
+                                     "settlement_events")))
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         append_batch(batch, store, "received", str(epoch_id))

@@ -134,3 +134,22 @@ def test_bounded_dedup_drops_copies_within_the_horizon(spark):
     offsets = sorted((r["event_id"], r["kafka_offset"]) for r in got.collect())
     # The copy two hours later is within the horizon and is dropped; both events pass once.
     assert ("e2", 3) in offsets and ("e1", 1) in offsets and ("e1", 2) not in offsets
+
+
+def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001):
+    from ledgerline.plans.jobs import run_reconciliation_job
+    from ledgerline.streaming.reconciliation import latest_run, start_continuous
+
+    work, staged, files, target = _split_copy(spark, sf001, "journal_entries", 2, ["created_at"])
+    store, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    _release(staged, files, target)
+    run_until_drained(start_continuous(spark, work, store, ckpt, max_files_per_trigger=1))
+    runs = spark.read.parquet(os.path.join(store, "runs", "reconciliation_runs"))
+    finished = runs.filter(F.col("status") != "RUNNING")
+    assert finished.count() == runs.filter(F.col("status") == "RUNNING").count() >= 2
+    audit = spark.read.parquet(os.path.join(store, "runs", "audit_events"))
+    assert audit.count() == finished.count()
+    last = latest_run(spark, store).collect()[0]
+    batch = run_reconciliation_job(spark, sf001, tempfile.mkdtemp(prefix="store-")).collect()[0]
+    assert (last["status"], last["total_checked"], last["mismatches"]) == \
+        (batch["status"], batch["total_checked"], batch["mismatches"])
