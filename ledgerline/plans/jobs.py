@@ -134,8 +134,7 @@ def post_journal_requests_job(spark: SparkSession, location: str, store: str,
         append_batch(_quarantine(decided.filter(F.col("reject_reason").isNotNull())), store,
                      "quarantined_journal_requests", batch_id)
         append_batch(responses, store, "idempotency_keys", batch_id)
-        append_batch(verdicts, store, "journal_request_verdicts", batch_id)
-    return read_batch(spark, store, "journal_request_verdicts", batch_id)
+    return verdicts
 
 
 def _first_responses(spark: SparkSession, log: DataFrame, store: str, batch_id: str) -> DataFrame:
@@ -230,8 +229,7 @@ def create_settlement_requests_job(spark: SparkSession, location: str, store: st
         append_batch(audit, store, "audit_events", batch_id)
         append_batch(_quarantine(decided.filter(F.col("reject_reason").isNotNull())), store,
                      "quarantined_settlement_requests", batch_id)
-        append_batch(verdicts, store, "settlement_request_verdicts", batch_id)
-    return read_batch(spark, store, "settlement_request_verdicts", batch_id)
+    return verdicts
 
 
 def create_settlement_requests(spark: SparkSession, location: str) -> DataFrame:
