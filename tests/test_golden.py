@@ -372,3 +372,17 @@ def test_recent_journal_with_copies_among_the_newest(spark):
     got_copies = RP.recent_journal(table(spark, "journal_entries", rows + [newest] * 4), 5).collect()
     assert [r["journal_id"] for r in got_plain] == [r["journal_id"] for r in got_copies] == \
         ["j29", "j28", "j27", "j26", "j25"]
+
+
+def test_balances_do_not_depend_on_partitioning(spark, sf001):
+    from ledgerline.sources import read_table
+    from tests.compare import spark_rows
+
+    journal = read_table(spark, sf001, "journal_entries")
+    accounts = read_table(spark, sf001, "accounts")
+    with exact_decimals(spark):
+        base = L.account_balances(journal, accounts, chart(spark))
+        shuffled = L.account_balances(journal.repartition(7, "currency").sortWithinPartitions("id"),
+                                      accounts.repartition(3), chart(spark))
+    cols = base.columns
+    assert spark_rows(base, cols) == spark_rows(shuffled, cols)
