@@ -170,3 +170,37 @@ def test_journal_requests_against_python(spark, scale):
             assert row["amount"] == amount
         if reason != "MALFORMED":
             assert (row["currency"], row["narrative"]) == (currency, narrative)
+
+
+def test_domain_violations_against_python(spark, sf001):
+    import re
+
+    from ledgerline.operators.quality import DOMAIN_RULES, UUID_TEXT
+    from ledgerline.plans.quality import domain_violations
+
+    con = duck(sf001)
+    expected = set()
+    for table, rules in DOMAIN_RULES.items():
+        rel = con.sql(f"SELECT * FROM {table}")
+        for row in rel.fetchall():
+            r = dict(zip(rel.columns, row))
+            found = []
+            for col, allowed in rules["enums"].items():
+                if r.get(col) is not None and r[col] not in allowed:
+                    found.append(f"enum:{col}")
+            for col in rules["positive"]:
+                if not (r.get(col) is not None and r[col] > 0):
+                    found.append(f"positive:{col}")
+            for col in rules["required"]:
+                if r.get(col) is None:
+                    found.append(f"required:{col}")
+            for col, n in rules["lengths"].items():
+                if r.get(col) is not None and len(r[col]) > n:
+                    found.append(f"length:{col}")
+            for col in rules["uuids"]:
+                if r.get(col) is not None and not re.match(UUID_TEXT, r[col]):
+                    found.append(f"uuid:{col}")
+            if found:
+                expected.add((table, r[rules["id"]], tuple(found)))
+    got = {(r["table_name"], r["row_id"], tuple(r["violations"])) for r in domain_violations(spark, sf001).collect()}
+    assert got == expected
