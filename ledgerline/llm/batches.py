@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
 
 
 def text_pieces(batch: pa.RecordBatch, column: str, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import language_id, quality
+from ledgerline.llm import jaccard_join, language_id, packing, quality, sharding, warc
+from ledgerline.session import run_dir
 from ledgerline.sources.tables import table_path
 
 
@@ -36,3 +37,38 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     labels = table(spark, location, "labels").select("doc_id", "quality")
     model = quality.fit_quality(statistics.filter(~F.col("held_out")).join(labels, "doc_id"))
     return quality.score_quality(statistics, model)
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 2048 tokens."""
+    return pack(table(spark, location, "documents"))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Pieces with a checksum of their ids in place of the ids, packed; the tokenizer folder comes from the
+    ``TOKENIZER_DIR`` environment variable."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_sequences(pieces.checkpoint())
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return jaccard_join.near_duplicate_groups(table(spark, location, "documents"))
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents shuffled into 16 shards with row counts at most one apart."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    return sharding.shard_rows(docs).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page as its WARC record says after writing all pages and reading the archives back."""
+    archives = run_dir(spark, "web-archives")
+    warc.write_archives(table(spark, location, "pages"), archives)
+    return warc.read_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                                   "refers_to")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,8 +11,18 @@ from ledgerline.llm.batches import utf8_bytes
 
 #: White space that separates words: blank, and tab to carriage return.
 SEPARATORS = b" \t\n\v\f\r"
-PRIME = np.uint64(0x100000001B3)
-MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Odd multiplier of word and shingle hashes, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
+
+
+@functools.lru_cache(maxsize=2)
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count`` - 1, modulo 2**64."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -25,7 +37,6 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, ends = utf8_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     table = np.ones(256, bool)
     table[list(SEPARATORS)] = False
     in_word = table[data]
@@ -33,17 +44,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[ends] = True
     begins = np.flatnonzero(in_word & (first[:-1] | ~np.concatenate([[False], in_word[:-1]])))
     stops = np.flatnonzero(in_word & (first[1:] | ~np.concatenate([in_word[1:], [False]]))) + 1
-    length = stops - begins
-    longest_first = np.argsort(-length, kind="stable")
-    at, length = begins[longest_first], length[longest_first]
-    found = np.full(len(at), 0xCBF29CE484222325, np.uint64)
-    longer = len(at) - np.cumsum(np.bincount(length))  # words of more than i bytes
-    for i in range(int(length[0]) if len(length) else 0):
-        n = longer[i]
-        found[:n] = (found[:n] ^ data[at[:n] + i]) * PRIME
-    hashes = np.empty_like(found)
-    hashes[longest_first] = mixed(found)
-    return hashes, np.searchsorted(begins, ends)
+    # A word's hash is a polynomial in its bytes: a difference of running sums, moved to the word's start.
+    values = BYTE_VALUES.copy()
+    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    count = 1 << int(len(data)).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers(BASE, count)[:len(data)], out=sums[1:])
+    return mixed((sums[stops] - sums[begins]) * powers(INVERSE, count)[begins]), np.searchsorted(begins, ends)
 
 
 def shingle_sets(column: pa.Array, width: int = 5) -> list[np.ndarray]:
@@ -57,11 +64,19 @@ def shingle_sets(column: pa.Array, width: int = 5) -> list[np.ndarray]:
     at = np.repeat(first[:-1] - starts[:-1], count) + np.arange(starts[-1])
     size = np.repeat(np.minimum(own, width), count)
     found = np.zeros(len(at), np.uint64)
+    whole = bool((own[own > 0] >= width).all())
     for i in range(width):
-        more = size > i
-        if more.all():
-            found = mixed(found * MIX + words[at + i])
+        if whole:
+            found = found * np.uint64(BASE) + words[at + i]
         else:
-            found[more] = mixed(found[more] * MIX + words[at[more] + i])
-    found = (found >> np.uint64(1)).astype(np.int64)
-    return [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            more = size > i
+            found[more] = found[more] * np.uint64(BASE) + words[at[more] + i]
+    found = (mixed(found) >> np.uint64(1)).astype(np.int64)
+    sets = []
+    for a, b in zip(starts[:-1], starts[1:], strict=True):
+        own_shingles = np.sort(found[a:b])
+        new = np.empty(b - a, bool)
+        new[:1] = True
+        np.not_equal(own_shingles[1:], own_shingles[:-1], out=new[1:])
+        sets.append(own_shingles[new])
+    return sets
