@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import jaccard_join, language_id, packing, quality, sharding, warc
+from ledgerline.llm import hilbert_search, jaccard_join, kd_search, language_id, packing, quality, sharding, warc
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import table_path
 
@@ -72,3 +72,20 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     warc.write_archives(table(spark, location, "pages"), archives)
     return warc.read_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                                    "refers_to")
+
+
+def embedding_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Id and vector of every embedding."""
+    return table(spark, location, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest embeddings found by cosine for every fiftieth one."""
+    vectors = embedding_vectors(spark, location)
+    return hilbert_search.nearest_by_curves(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def largest_embedding_products(spark: SparkSession, location: str) -> DataFrame:
+    """The five embeddings with the largest whole-number inner products for every fiftieth one."""
+    vectors = embedding_vectors(spark, location)
+    return kd_search.largest_products(vectors, vectors.filter("vec_id % 50 = 0"))
