@@ -8,7 +8,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import hilbert_search, jaccard_join, kd_search, language_id, packing, quality, sharding, warc
+from ledgerline.llm import (
+    hilbert_search, jaccard_join, kd_search, language_id, packing, pseudo_likelihood, quality, sharding, unigram_pieces,
+    warc,
+)
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import table_path
 
@@ -89,3 +92,17 @@ def largest_embedding_products(spark: SparkSession, location: str) -> DataFrame:
     """The five embeddings with the largest whole-number inner products for every fiftieth one."""
     vectors = embedding_vectors(spark, location)
     return kd_search.largest_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def document_pieces(spark: SparkSession, location: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its exact text."""
+    model = unigram_pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = unigram_pieces.encode_pieces(table(spark, location, "documents"), model, keep=["doc_id", "text"])
+    return unigram_pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+
+
+def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of the whole corpus."""
+    return pseudo_likelihood.score_documents(table(spark, location, "documents"))
