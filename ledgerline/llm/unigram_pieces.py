@@ -10,10 +10,11 @@ marker character in a text is therefore encoded by its bytes and survives.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -27,9 +28,11 @@ CHUNK = re.compile(r"\n| *[^ \n]+| +")
 BYTE_PENALTY = 10.0
 #: Cells (chunks by bytes) of one Viterbi table.
 TABLE_CELLS = 1 << 21
+#: Chunks that a task remembers; it starts anew beyond that.
+KNOWN_CHUNKS = 500_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class PieceModel:
     """Bytes and log scores of all pieces, with the trie: a child by byte c of node s is at ``base[s] + c`` if its ``check`` is s."""
 
@@ -40,6 +43,10 @@ class PieceModel:
     check: np.ndarray
     piece: np.ndarray
     score: np.ndarray
+    #: Chunks segmented before, by their place in ``known_sizes``; their ids follow each other in ``known_ids``.
+    known: dict[str, int] = field(default_factory=dict)
+    known_sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    known_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
 
     def segment(self, chunks: list[bytes]) -> list[np.ndarray]:
         """Best piece ids of each chunk."""
@@ -94,22 +101,35 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Piece ids of each whole text, as lists; a null text has none."""
         found = [CHUNK.findall(f" {t}") if t else [] for t in texts]
-        words = pa.array([w for chunks in found for w in chunks], pa.string()).dictionary_encode()
-        ids = self.segment([w.encode() for w in words.dictionary.to_pylist()])
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int32), *ids])
-        which = words.indices.to_numpy()
-        begins, own = (np.cumsum(sizes) - sizes)[which], sizes[which]
-        ends = np.concatenate([[0], np.cumsum(own)])
-        taken = flat[np.repeat(begins - ends[:-1], own) + np.arange(ends[-1])]
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known, self.known_sizes, self.known_ids = {}, self.known_sizes[:0], self.known_ids[:0]
+        known = self.known
+        new = list({w for chunks in found for w in chunks if w not in known})
+        if new:
+            ids = self.segment([w.encode() for w in new])
+            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            self.known_sizes = np.concatenate([self.known_sizes, [len(x) for x in ids]])
+            self.known_ids = np.concatenate([self.known_ids, *ids])
         of_text = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
+        which = np.fromiter((known[w] for chunks in found for w in chunks), np.int64, of_text[-1])
+        taken, ends = gathered(self.known_ids, self.known_sizes, which)
         return pa.ListArray.from_arrays(pa.array(ends[of_text].astype(np.int32)), pa.array(taken))
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        """The text of piece ids, without the blank that encoding puts first."""
-        if ids is None:
-            return None
-        return b"".join([self.contents[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The texts of lists of piece ids, without the blank that encoding puts first."""
+        sizes = np.array([len(c) for c in self.contents])
+        flat, ends = gathered(np.frombuffer(b"".join(self.contents), np.uint8), sizes, ids.flatten().to_numpy())
+        stops = ends[np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]
+        data = flat.tobytes()
+        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") if real else None
+                for a, b, real in zip([0, *stops], stops, ids.is_valid().to_pylist(), strict=False)]
+
+
+def gathered(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of ``flat`` that belong to each of ``which`` runs, and where each run then begins, with the end."""
+    own = sizes[which]
+    ends = np.concatenate([[0], np.cumsum(own)])
+    return flat[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], own) + np.arange(ends[-1])], ends
 
 
 def double_array(keys: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +206,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids") ->
 
     def apply(batches):
         for batch in batches:
-            texts = pa.array([model.decode(x.as_py() if x.is_valid else None) for x in batch.column(ids)], pa.string())
+            texts = pa.array(model.decode(batch.column(ids)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
