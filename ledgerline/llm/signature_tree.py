@@ -18,7 +18,7 @@ class SignatureTree:
     hold could make a similar pair, and if they are not all connected already.
     Bitmaps hold only tokens that two sets share.  If those tokens outnumber the
     bits, several share a bit; the bound then allows for the tokens so hidden,
-    and pairs within it are compared exactly."""
+    and pairs within it are compared token by token."""
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
         self.percent = percent
@@ -31,6 +31,7 @@ class SignatureTree:
         shared = times[place] > 1
         owner, token = owner[shared], dense[place[shared]]
         bits = int(min(max(dense[-1] + 1, 1), max(1024, BITMAP_BITS // len(sets))))
+        self.exact = bits > dense[-1]
         words = -(-bits // 64)
         bit = token % bits
         key = owner * words + bit // 64
@@ -102,7 +103,7 @@ class SignatureTree:
                 possible[i, j] = False
                 x, y = a.start + i, b.start + j
                 common = overlap[i, j]
-                if hidden[i, j]:
+                if not self.exact:
                     common = len(np.intersect1d(self.sets[x], self.sets[y], assume_unique=True))
                 if (100 + self.percent) * common >= needed[i, j]:
                     self.links.append((x, y))
