@@ -35,12 +35,15 @@ def leg_is_one_sided(debit: Column, credit: Column) -> Column:
 
 def decimal_places(text: Column) -> Column:
     """Decimals a decimal-number text needs after its exponent is applied,
-    ignoring trailing zeros of the fraction (``'1.50'`` needs 1, ``'1E-19'`` 19)."""
+    ignoring trailing zeros (``'1.50'`` needs 1, ``'1E-19'`` 19, ``'10E-19'`` 18)."""
     t = F.trim(text)
     mantissa = F.regexp_extract(t, r"^[+-]?(\d*\.?\d*)", 1)
-    fraction = F.regexp_replace(F.regexp_extract(mantissa, r"\.(\d*)$", 1), "0+$", "")
+    fraction = F.regexp_extract(mantissa, r"\.(\d*)$", 1)
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    significant = F.regexp_replace(digits, "0+$", "")
     exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
-    return F.greatest(F.length(fraction) - exponent, F.lit(0))
+    places = F.length(fraction) - exponent - (F.length(digits) - F.length(significant))
+    return F.when(significant == "", 0).otherwise(F.greatest(places, F.lit(0)))
 
 
 def parse_money(text: Column) -> tuple[Column, Column]:

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.functions.joins import broadcast_if_small
 from ledgerline.functions.money import leg_is_one_sided, signed_balance, zero
 from ledgerline.schemas import MONEY
 
 BALANCE_KEY = ["account_id", "currency", "coa_code"]
-MAX_CHART_CODES = 100_000
 
 
 def distinct_legs(journal: DataFrame) -> DataFrame:
@@ -29,10 +27,8 @@ def distinct_legs(journal: DataFrame) -> DataFrame:
 
 
 def chart_codes(chart: DataFrame) -> DataFrame:
-    """Chart codes with their normal side, broadcast when the chart is small."""
-    return broadcast_if_small(chart.select(F.col("code").alias("coa_code"), "normal_balance",
-                                           F.col("account_type").alias("code_class")),
-                              MAX_CHART_CODES)
+    """Chart codes with their normal side."""
+    return chart.select(F.col("code").alias("coa_code"), "normal_balance", F.col("account_type").alias("code_class"))
 
 
 LEG_COLUMNS = ["id", "journal_id", "account_id", "currency", "coa_code", "debit", "credit"]

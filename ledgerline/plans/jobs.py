@@ -85,8 +85,8 @@ def post_journal_requests_job(spark: SparkSession, location: str, store: str,
     log = read_table(spark, location, "api_requests")
     with exact_decimals(spark):
         parsed = R.journal_requests(log)
-        replayed = G.idempotent_responses(log).filter(~F.col("executed")).select(
-            "request_id", F.lit(True).alias("_replayed"))
+        replayed = (G.idempotent_responses(log, stored_responses(spark, store, batch_id))
+                    .filter(~F.col("executed")).select("request_id", F.lit(True).alias("_replayed")))
         accounts = read_table(spark, location, "accounts").select(F.col("id").alias("_acc"))
         codes = L.chart_codes(read_table(spark, location, "chart_of_accounts")).select(F.col("coa_code").alias("_code"))
         checked = (parsed.join(replayed, "request_id", "left")
@@ -137,6 +137,12 @@ def post_journal_requests_job(spark: SparkSession, location: str, store: str,
     return verdicts
 
 
+def stored_responses(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
+    """Responses that other batches stored by idempotency key."""
+    return read_store(spark, store, "idempotency_keys",
+                      "key string, response_code int, response_body string, created_at timestamp", batch_id)
+
+
 def _first_responses(spark: SparkSession, log: DataFrame, store: str, batch_id: str) -> DataFrame:
     """First storable response per idempotency key (``key, response_code, response_body, created_at``)."""
     keyed = log.filter(F.col("idempotency_key").isNotNull() & (F.col("idempotency_key") != "")
@@ -146,9 +152,7 @@ def _first_responses(spark: SparkSession, log: DataFrame, store: str, batch_id:
              .select(F.col("idempotency_key").alias("key"), F.col("_f.response_code").alias("response_code"),
                      F.col("_f.response_body").alias("response_body"),
                      F.col("_f.received_at").alias("created_at")))
-    existing = read_store(spark, store, "idempotency_keys",
-                          "key string, response_code int, response_body string, created_at timestamp", batch_id)
-    return insert_if_absent(first, existing, ["key"])
+    return insert_if_absent(first, stored_responses(spark, store, batch_id), ["key"])
 
 
 def post_journal_requests(spark: SparkSession, location: str) -> DataFrame:
@@ -170,8 +174,8 @@ def create_settlement_requests_job(spark: SparkSession, location: str, store: st
     log = read_table(spark, location, "api_requests")
     with exact_decimals(spark):
         parsed = R.settlement_requests(log)
-        replayed = G.idempotent_responses(log).filter(~F.col("executed")).select(
-            "request_id", F.lit(True).alias("_replayed"))
+        replayed = (G.idempotent_responses(log, stored_responses(spark, store, batch_id))
+                    .filter(~F.col("executed")).select("request_id", F.lit(True).alias("_replayed")))
         accounts = read_table(spark, location, "accounts").select(F.col("id").alias("_acc"))
         checked = (parsed.join(replayed, "request_id", "left")
                    .join(accounts.withColumnRenamed("_acc", "sender_account_id").withColumn("_s", F.lit(True)),
@@ -229,6 +233,7 @@ def create_settlement_requests_job(spark: SparkSession, location: str, store: st
         append_batch(audit, store, "audit_events", batch_id)
         append_batch(_quarantine(decided.filter(F.col("reject_reason").isNotNull())), store,
                      "quarantined_settlement_requests", batch_id)
+        append_batch(_first_responses(spark, log, store, batch_id), store, "idempotency_keys", batch_id)
     return verdicts
 
 
@@ -242,15 +247,23 @@ def create_settlement_requests(spark: SparkSession, location: str) -> DataFrame:
 def admit_settlement_events_job(spark: SparkSession, location: str, store: str,
                                 batch_id: str | None = None) -> DataFrame:
     """Replay logged transition requests against the state machine and quorum
-    gate; append each accepted transition as a settlement event with its
+    gate, starting from the exported events and those that earlier batches
+    stored; append each accepted transition as a settlement event with its
     outbox and audit rows.  Verdicts: ``request_id, settlement_id, status,
     accepted, reject_reason``."""
     from ledgerline.plans.lifecycle import settlement_verdicts
 
     batch_id = batch_id or batch_id_for(location, "admit_settlement_events")
+
+    def with_stored(table: str, key: str) -> DataFrame:
+        """The exported table, where the store knows nothing newer about a settlement."""
+        exported = read_table(spark, location, table)
+        stored = read_store(spark, store, table, schemas.TABLES[table], batch_id).select(*exported.columns)
+        return exported.join(stored.select(key), key, "left_anti").select(*exported.columns).unionByName(stored)
+
     verdicts = write_and_read(settlement_verdicts(read_table(spark, location, "api_requests"),
-                                                  read_table(spark, location, "settlements"),
-                                                  read_table(spark, location, "settlement_events"),
+                                                  with_stored("settlements", "id"),
+                                                  with_stored("settlement_events", "settlement_id"),
                                                   read_table(spark, location, "mpc_signatures")),
                               store, "transition_attempts", batch_id)
     ok = with_ctx(verdicts.filter("accepted"), SETTLEMENT_ACTOR)
@@ -317,7 +330,7 @@ def screen_entities(spark: SparkSession, location: str) -> DataFrame:
 def sign_settlement_job(spark: SparkSession, location: str, store: str, rounds: DataFrame, shares: DataFrame,
                         batch_id: str | None = None) -> DataFrame:
     """Decide signing rounds and persist the shares of successful rounds that name
-    a settlement (first writer wins per settlement and signer).  Returns the
+    a known settlement (first writer wins per settlement and signer).  Returns the
     round decisions with their combined digest."""
     batch_id = batch_id or batch_id_for(location, "sign_settlement_requests")
     decided = Q.signing_rounds(rounds, shares)
@@ -325,7 +338,8 @@ def sign_settlement_job(spark: SparkSession, location: str, store: str, rounds:
     existing = read_table(spark, location, "mpc_signatures").select("settlement_id", "signer_id").unionByName(
         read_store(spark, store, "mpc_signatures", "settlement_id string, signer_id string", batch_id)
         .select("settlement_id", "signer_id"))
-    kept = Q.kept_shares(rounds, shares, existing).select(
+    settlements = read_table(spark, location, "settlements").select(F.col("id").alias("settlement_id"))
+    kept = Q.kept_shares(rounds, shares, existing).join(settlements, "settlement_id", "left_semi").select(
         stable_uuid("signature", F.col("settlement_id"), F.col("signer_id")).alias("id"), "settlement_id",
         "signer_id", "signature_share", "tx_id")
     out = decided.join(digests, "tx_id", "left")

@@ -48,6 +48,9 @@ TABLES: dict[str, T.StructType] = {
         ("request_id", S), ("received_at", TS), ("method", S), ("path", S), ("credential_id", S),
         ("idempotency_key", S), ("body", S), ("response_code", T.IntegerType()),
         ("response_body", S), ("trace_id", S)),
+    "signing_calls": _schema(
+        ("id", S), ("settlement_id", S), ("payload_hash", S), ("tx_hash", S), ("requested_at", TS), *CTX),
+    "signing_shares": _schema(("round_id", S), ("node_id", S), ("partial_signature", S), ("answered_at", TS)),
     "role_permissions": _schema(("role_name", S), ("permission", S), ("created_at", TS)),
     "actor_roles": _schema(("actor", S), ("role_name", S), ("granted_by", S), ("created_at", TS)),
     "watchlist_entries": _schema(

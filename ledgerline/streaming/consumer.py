@@ -1,13 +1,12 @@
 """Streaming consumer of settlement events: decode, drop redeliveries per consumer
 group, and write one audit row and one processed marker per new event.
 
-Deduplication is Structured Streaming's stateful ``dropDuplicates`` on the
-event id, without a watermark: every id ever passed stays in the query's state
-(kept in its checkpoint; use the RocksDB state store provider at scale), so a
-copy arriving days later is still dropped and each micro-batch costs only its
-own lookups, however long the history.  Each consumer group runs its own
-query with its own checkpoint, so groups are independent.  Malformed
-messages get a unique key of their bus position and go to quarantine.  Each
+An event is new to a consumer group when no earlier micro-batch left a
+processed marker for it, so a copy arriving days later is still dropped and no
+state grows in memory.  Of several copies in one micro-batch the earliest
+counts, in whatever order they are stored.  Each consumer group runs its own
+query with its own checkpoint, so groups are independent.  Malformed messages
+go to quarantine, once for each bus position.  Each
 micro-batch writes quarantined messages, audit rows and processed markers into
 partitions named by the epoch; a retried epoch overwrites its own partitions,
 and the checkpoint records progress only after the writes, so a restart
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline import schemas
 from ledgerline.functions.ids import stable_uuid
 from ledgerline.operators import events as EV
+from ledgerline.sources import read_table
 from ledgerline.sources.events import SETTLEMENT_TOPICS, read_events
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
@@ -31,9 +31,11 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
     tag = f"{group}-{epoch_id}"
     # Read once per micro-batch; the quarantine, audit and marker writes all use it.
     batch.persist()
-    append_batch(batch.filter("malformed").select(*EV.POSITION, "received_at"), store,
+    append_batch(batch.filter("malformed").groupBy(*EV.POSITION).agg(F.min("received_at").alias("received_at")), store,
                  "quarantined_messages", tag)
-    new = batch.filter(~F.col("malformed"))
+    done = read_store(batch.sparkSession, store, "processed_events", schemas.PROCESSED_EVENTS, tag)
+    new = (EV.first_delivery(batch.filter(~F.col("malformed")))
+           .join(done.filter(F.col("consumer_group") == group).select("event_id"), "event_id", "left_anti").persist())
     audit = EV.consumed_audit_rows(new.withColumnRenamed("received_at", "created_at"), keep=["created_at"]).select(
         stable_uuid("audit", F.lit(group), F.col("resource_id")).alias("id"), "request_id", "trace_id", "actor",
         "actor_role", "action", "resource_type", "resource_id", "details", "created_at")
@@ -41,6 +43,7 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
     append_batch(new.select(stable_uuid("processed", F.col("event_id"), F.lit(group)).alias("id"), "event_id",
                             F.lit(group).alias("consumer_group"), F.col("received_at").alias("processed_at")),
                  store, "processed_events", tag)
+    new.unpersist()
     batch.unpersist()
 
 
@@ -52,11 +55,7 @@ def start_consumer(spark: SparkSession, location: str, store: str, checkpoint: s
     streaming query."""
     stream = read_events(spark, location, topics or SETTLEMENT_TOPICS, kafka_options, max_files_per_trigger)
     decoded = EV.decode_events(stream)
-    position = F.concat_ws(":", F.lit("position"), "topic", F.col("kafka_partition").cast("string"),
-                           F.col("kafka_offset").cast("string"))
-    keyed = decoded.withColumn("_dedup_key", F.when(F.col("malformed"), position).otherwise(F.col("event_id")))
-    deduped = keyed.dropDuplicates(["_dedup_key"]).drop("_dedup_key")
-    writer = (deduped.writeStream.option("checkpointLocation", checkpoint)
+    writer = (decoded.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: consume_batch(df, epoch, store, group)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
@@ -80,20 +79,9 @@ def consume_settlement_events(spark: SparkSession, location: str, group: str = "
 
 
 def dedup_events_within_horizon(spark: SparkSession, location: str, horizon: str = "1 day") -> DataFrame:
-    """Deduplication with bounded state: copies of an event are dropped only when
-    they arrive within ``horizon`` of each other (by ``received_at``), so Spark
-    can discard state older than the watermark.  A copy arriving later than the
-    horizon, or a new event older than the watermark, is not deduplicated
-    against state that has been discarded; use the consumer above when every
-    copy must be caught."""
-    from ledgerline.session import run_dir
-
-    work = run_dir(spark, "dedup-within-horizon")
-    decoded = EV.decode_events(read_events(spark, location)).filter(~F.col("malformed"))
-    deduped = (decoded.withWatermark("received_at", horizon)
-               .dropDuplicatesWithinWatermark(["event_id"])
-               .select("event_id", *EV.POSITION, "event_type", "received_at"))
-    query = (deduped.writeStream.format("parquet").option("path", f"{work}/out")
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_until_drained(query)
-    return spark.read.parquet(f"{work}/out")
+    """Deliveries without those that repeat an event within ``horizon`` of its previous
+    delivery (by ``received_at``): only markers that recent need to be kept.  New
+    events always pass, however late, and so does a copy after a longer pause."""
+    decoded = EV.decode_events(read_table(spark, location, "bus_messages")).filter(~F.col("malformed"))
+    return (EV.first_within_horizon(decoded, horizon)
+            .select("event_id", *EV.POSITION, "event_type", "received_at"))

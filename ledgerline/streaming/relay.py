@@ -2,7 +2,7 @@
 
 The stream of outbox rows replaces polling; its checkpoint replaces row locks.
 Each micro-batch builds the envelopes, checks each message before sending
-(a topic is named, the value is valid JSON within the size limit), sends the
+(a topic is named, the payload is valid JSON), sends the
 good ones, and records one receipt per attempted send — success or failure —
 which sets ``published_at``.  A failed send also becomes a dead letter.
 Messages go to Kafka when ``kafka_options`` are given (``topic, key, value``
@@ -14,6 +14,7 @@ may be sent again (at least once), never lost.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,25 +25,48 @@ from ledgerline.sources.events import write_events
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
 
-MAX_MESSAGE_BYTES = 1_000_000
-
 
 def send_errors(envelopes: DataFrame) -> DataFrame:
     """Adds ``error``: why a message cannot be sent, null when it can."""
     err = (F.when(F.col("topic").isNull() | (F.col("topic") == ""), F.lit("no topic"))
-           .when(F.try_parse_json("payload").isNull(), F.lit("payload is not valid JSON"))
-           .when(F.length("value") > MAX_MESSAGE_BYTES, F.lit("message too large")))
+           .when(F.try_parse_json("payload").isNull(), F.lit("payload is not valid JSON")))
     return envelopes.withColumn("error", err)
 
 
-def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict | None) -> None:
-    """Send one micro-batch of outbox rows and record receipts and dead letters."""
+def failed_topics(messages: DataFrame, send: Callable[[DataFrame], None]) -> dict[str, str]:
+    """Send ``messages``; the topics that could not be sent, with the reason."""
+    try:
+        send(messages)
+        return {}
+    except Exception:
+        failed = {}
+        for row in messages.select("topic").distinct().collect():
+            try:
+                send(messages.filter(F.col("topic") == row["topic"]))
+            except Exception as failure:
+                failed[row["topic"]] = f"send failed: {str(failure).splitlines()[0] if str(failure) else type(failure).__name__}"
+        return failed
+
+
+def relay_batch(batch: DataFrame, epoch_id: int, store: str, kafka_options: dict | None,
+                send: Callable[[DataFrame], None] | None = None) -> None:
+    """Send one micro-batch of outbox rows and record receipts and dead letters.
+
+    ``send`` writes messages to the bus.  If it fails for the whole micro-batch, each
+    topic is sent by itself; the messages of a topic that fails again become
+    dead letters with the failure's text, and the stream goes on."""
+    if send is None and kafka_options:
+        def send(messages: DataFrame) -> None:
+            write_events(messages, kafka_options=kafka_options)
     pending = batch.filter(F.col("published_at").isNull())
     envelopes = send_errors(OB.event_envelopes(pending).join(
         pending.select(F.col("id").alias("event_id"), "payload"), "event_id")).persist()
     tag = str(epoch_id)
-    if kafka_options:
-        write_events(envelopes.filter(F.col("error").isNull()), kafka_options=kafka_options)
+    if send:
+        failed = failed_topics(envelopes.filter(F.col("error").isNull()), send)
+        if failed:
+            texts = F.create_map(*(F.lit(x) for item in failed.items() for x in item))
+            envelopes = envelopes.withColumn("error", F.coalesce("error", texts[F.col("topic")]))
     # The message log holds every attempted send; a failed one carries its error.
     append_batch(envelopes.select("event_id", "topic", "key", "value", "error"), store, "messages", tag)
     # One send time per micro-batch, fixed on the driver, so receipts and dead letters agree.

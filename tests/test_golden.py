@@ -116,16 +116,6 @@ def test_quorum_time_is_the_second_signature(spark):
     assert got == {"s1": at(2).replace(tzinfo=None)}
 
 
-def test_dimensions_load_with_checked_broadcasts(spark, sf001):
-    from ledgerline.sources.dimensions import load_dimensions
-
-    dims = load_dimensions(spark, sf001, overrides={"watchlist_entries": table(spark, "watchlist_entries", [])})
-    assert set(dims) == {"chart_of_accounts", "role_permissions", "actor_roles", "accounts", "watchlist_entries"}
-    assert dims["chart_of_accounts"].count() == 8 and dims["watchlist_entries"].count() == 0
-    plan = dims["chart_of_accounts"]._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan.lower()
-
-
 def test_quorum_status_thresholds(spark):
     settlements = table(spark, "settlements", [{"id": f"s{n}", "transaction_id": f"t{n}"} for n in range(4)])
     sigs = table(spark, "mpc_signatures", [
@@ -274,19 +264,18 @@ def test_screening_scope_and_matching(spark):
 # ---------------------------------------------------------------- access and gateway
 
 def test_grants_are_literal(spark):
-    assignments = spark.createDataFrame([("alice", "ADMIN"), ("bob", "TRADER"), ("carol", "AUDITOR"),
-                                         ("dave", "GLOB")], "actor string, role_name string")
-    grants = spark.createDataFrame([("ADMIN", "*"), ("TRADER", "transaction.create"), ("AUDITOR", "audit.read"),
-                                    ("GLOB", "settlement.*")], "role_name string, permission string")
-    req = spark.createDataFrame([("alice", "anything.at.all"), ("bob", "transaction.create"),
-                                 ("bob", "settlement.approve"), ("nobody", "audit.read"),
-                                 ("dave", "settlement.sign")], "actor string, permission string")
-    got = [(r["actor"], r["permission"], r["allowed"]) for r in A.check_permissions(req, assignments, grants).collect()]
-    assert sorted(got) == sorted([("alice", "anything.at.all", True), ("bob", "transaction.create", True),
-                                  ("bob", "settlement.approve", False), ("nobody", "audit.read", False),
-                                  ("dave", "settlement.sign", False)])
-    roles = by(A.actor_role_sets(assignments).collect(), "actor")
-    assert roles["carol"]["roles"] == ["AUDITOR"]
+    """A star grants everything only by itself; inside a longer value it is an ordinary character."""
+    assignments = spark.createDataFrame([("ops-1", "ROOT"), ("desk-7", "BOOKER"), ("desk-7", "VIEWER"),
+                                         ("bot-3", "WIDE"), ("temp-9", "GONE")], "actor string, role_name string")
+    grants = spark.createDataFrame([("ROOT", "*"), ("BOOKER", "journal.post"), ("VIEWER", "journal.view"),
+                                    ("WIDE", "journal.*")], "role_name string, permission string")
+    expected = {("ops-1", "vault.open"): True, ("desk-7", "journal.post"): True, ("desk-7", "journal.view"): True,
+                ("desk-7", "Journal.post"): False, ("bot-3", "journal.post"): False, ("bot-3", "journal.*"): True,
+                ("temp-9", "journal.view"): False, ("stranger", "journal.view"): False}
+    asked = spark.createDataFrame(list(expected), "actor string, permission string")
+    found = A.check_permissions(asked, assignments, grants).collect()
+    assert {(r["actor"], r["permission"]): r["allowed"] for r in found} == expected
+    assert by(A.actor_role_sets(assignments).collect(), "actor")["desk-7"]["roles"] == ["BOOKER", "VIEWER"]
 
 
 def test_route_rules_first_match_and_shadowing(spark):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs as J
 from ledgerline.plans import lifecycle as PC
 from ledgerline.plans.jobs import batch_id_for
+from ledgerline.plans.signing import share_digests, signing_inputs
 from ledgerline.sources import read_table
 from ledgerline.sources import requests as R
 
@@ -155,3 +158,48 @@ def test_settlement_job_verdicts_against_python(spark, sf001):
             expected_currency = b.get("currency") if b.get("currency") is not None else "USD"
             assert (got[request_id]["settlement_type"], got[request_id]["currency"]) == \
                 (expected_type, expected_currency)
+
+
+def _in_two_batches(spark, location: str, job):
+    """Verdicts of ``job`` over the request log split in the middle of its time, for one store."""
+    work, store = tempfile.mkdtemp(prefix="halves-"), tempfile.mkdtemp(prefix="store-")
+    log = read_table(spark, location, "api_requests")
+    middle = log.orderBy("received_at", "request_id").limit(log.count() // 2).agg(F.max("received_at")).first()[0]
+    found = []
+    for half, part in enumerate((F.col("received_at") <= middle, F.col("received_at") > middle)):
+        folder = os.path.join(work, str(half))
+        os.mkdir(folder)
+        for name in os.listdir(location):
+            if name != "api_requests.parquet":
+                os.symlink(os.path.join(location, name), os.path.join(folder, name))
+        log.filter(part).write.parquet(os.path.join(folder, "api_requests.parquet"))
+        found += job(spark, folder, store).collect()
+    return found
+
+
+@pytest.mark.parametrize("job", [J.post_journal_requests_job, J.create_settlement_requests_job,
+                                 J.admit_settlement_events_job])
+def test_two_batches_decide_like_one(spark, sf001, job):
+    whole = job(spark, sf001, tempfile.mkdtemp(prefix="store-")).collect()
+    halves = _in_two_batches(spark, sf001, job)
+    assert sorted(map(str, halves)) == sorted(map(str, whole))
+
+
+def test_signing_keeps_the_shares_of_signed_rounds(spark, sf001):
+    store = tempfile.mkdtemp(prefix="store-")
+    rounds, shares = signing_inputs(spark, sf001)
+    decided = {r["tx_id"]: r for r in J.sign_settlement_job(spark, sf001, store, rounds, shares).collect()}
+    known = {r["id"] for r in read_table(spark, sf001, "settlements").collect()}
+    taken = {(r["settlement_id"], r["signer_id"]) for r in read_table(spark, sf001, "mpc_signatures").collect()}
+    wanted = {(r["settlement_id"], signer) for r in decided.values() if r["status"] == "SIGNED"
+              and r["settlement_id"] in known for signer in r["signers"]} - taken
+    kept = spark.read.parquet(f"{store}/mpc_signatures").collect()
+    assert wanted and len(kept) == len(wanted)
+    assert {(r["settlement_id"], r["signer_id"]) for r in kept} == wanted
+    J.sign_settlement_job(spark, sf001, store, rounds, shares)
+    assert _count(spark, store, "mpc_signatures") == len(kept)
+
+
+def test_recomputed_digests_agree_with_noted_hashes(spark, sf001):
+    counts = {r["agrees"]: r["count"] for r in share_digests(spark, sf001).groupBy("agrees").count().collect()}
+    assert counts[True] > counts.get(False, 0)

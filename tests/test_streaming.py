@@ -15,7 +15,7 @@ from ledgerline.sources import read_table
 from ledgerline.streaming import run_until_drained
 from ledgerline.streaming.balances import current_balances, start_balances
 from ledgerline.streaming.consumer import consumed_audit, start_consumer
-from ledgerline.streaming.relay import start_relay
+from ledgerline.streaming.relay import relay_batch, start_relay
 from ledgerline.streaming.settlement_states import start_settlement_states
 from tests.compare import spark_rows
 
@@ -76,6 +76,36 @@ def test_consumer_neither_loses_nor_repeats_across_restart(spark, sf001):
     assert audit.join(expected, audit.resource_id == expected.event_id, "left_anti").count() == 0
 
 
+def test_consumer_takes_the_first_delivery_in_any_order(spark, sf001):
+    """Copies of an event may differ; the audit row holds the earliest, even when it is stored last."""
+    work = tempfile.mkdtemp(prefix="newest-first-")
+    messages = read_table(spark, sf001, "bus_messages")
+    messages.orderBy(F.desc("received_at")).coalesce(1).write.parquet(os.path.join(work, "bus_messages.parquet"))
+    run_until_drained(start_consumer(spark, work, f"{work}/store", f"{work}/ckpt"))
+    audit = consumed_audit(spark, f"{work}/store")
+    first = EV.consumed_audit_rows(EV.first_delivery(EV.decode_events(messages).filter(~F.col("malformed"))))
+    assert audit.exceptAll(first.select(*audit.columns)).count() == 0 and audit.count() == first.count()
+
+
+def test_failed_sends_become_dead_letters(spark, sf001):
+    """A bus that refuses one topic, made up for the test."""
+    sent = []
+
+    def send(messages):
+        topics = {r["topic"] for r in messages.select("topic").distinct().collect()}
+        if "settlement.created" in topics:
+            raise RuntimeError("topic refused")
+        sent.extend(topics)
+
+    store = tempfile.mkdtemp(prefix="relay-")
+    outbox = read_table(spark, sf001, "outbox_events")
+    relay_batch(outbox, 0, store, None, send)
+    dead = spark.read.parquet(f"{store}/dead_letter_queue")
+    refused = outbox.filter("published_at is null and topic = 'settlement.created'").count()
+    assert dead.filter(F.col("error_message") == "send failed: topic refused").count() == refused > 0
+    assert sent and "settlement.created" not in sent
+
+
 def test_streaming_admission_equals_batch(spark, sf001):
     work, staged, files, target = _split_copy(spark, sf001, "api_requests", 3, ["received_at", "request_id"])
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
@@ -133,7 +163,8 @@ def test_bounded_dedup_drops_copies_within_the_horizon(spark):
     got = dedup_events_within_horizon(spark, work, horizon="1 day")
     offsets = sorted((r["event_id"], r["kafka_offset"]) for r in got.collect())
     # The copy two hours later is within the horizon and is dropped; both events pass once.
-    assert ("e2", 3) in offsets and ("e1", 1) in offsets and ("e1", 2) not in offsets
+    # So does the copy after a longer pause.
+    assert offsets == [("e1", 1), ("e1", 4), ("e2", 3)]
 
 
 def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001):
