@@ -27,6 +27,8 @@ COUNTED = 1 / 3
 COUNTED_BELOW = int(COUNTED * 2**63)
 #: Shingles that one task compares at once; larger blocks are cut into parts that are compared in pairs.
 TASK_SHINGLES = 4_000_000
+#: Size of the bitmap that selects texts to be read again.
+FILTER_BITS = 1 << 26
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -115,13 +117,27 @@ def candidate_sets(rows: DataFrame, candidates: DataFrame, width: int, percent:
                 pa.array([head_length(s, percent) for s in sets], pa.int32()),
                 pa.array([s.astype("<i8").tobytes() for s in sets], pa.binary())]
 
-    chosen = rows.join(candidates.withColumnRenamed("node", "wanted"), "doc_id")
+    chosen = (likely_rows(rows, candidates.select("doc_id"))
+              .join(candidates.withColumnRenamed("node", "wanted"), "doc_id"))
     fields = [StructField("node", LongType()), StructField("head", IntegerType()),
               StructField("shingles", rows.select(F.lit(b"").alias("x")).schema["x"].dataType)]
     return (with_computed(chosen, "text", ["wanted", "slots"], fields, compute)
             .filter("node = wanted").drop("wanted").dropDuplicates(["node"]))
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``wanted``, and some others that share a hash with one.
+
+    This spares most texts the shuffle of the exact join that follows.  What is
+    broadcast is a bitmap of fixed size: at most ``FILTER_BITS`` bits in words of 64."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = (place / 64).cast("long"), (place % 64).cast("int")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.expr(
+        f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int))")).alias("_bits"))
+    return (rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+            .filter(F.getbit("_bits", bit) == 1).drop("_word", "_bits"))
+
+
 def blocks(sets: DataFrame, shared: DataFrame) -> DataFrame:
     """``node, component``: sets connected by shingles that are among the rarest of each."""
 
@@ -147,7 +163,7 @@ def blocks(sets: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def block_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that connect the similar sets of each block."""
+    """``a, b``: each set and the smallest that similar pairs of its block connect it with."""
 
     def link(cell: pa.Table) -> pa.Table:
         nodes = cell.column("node").to_numpy()
