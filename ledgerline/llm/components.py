@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = current.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
             current.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        larger = towards_smallest(both).filter("a > node").select("a", "b").distinct()
+        larger = towards_smallest(both).filter("a > node").select("a", "b")
         smaller = towards_smallest(larger.select(F.col("a").alias("node"), F.col("b").alias("other")))
         current = (smaller.select("a", "b").union(smaller.select(F.col("node").alias("a"), "b"))
                    .filter("a != b").distinct().checkpoint())

@@ -167,9 +167,11 @@ def block_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
     def link(cell: pa.Table) -> pa.Table:
         nodes = cell.column("node").to_numpy()
-        found = SignatureTree([np.frombuffer(s, "<i8") for s in cell.column("shingles").to_pylist()], percent).find()
-        ends = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+        part = SignatureTree([np.frombuffer(s, "<i8") for s in cell.column("shingles").to_pylist()], percent).find()
+        least = np.full(len(nodes), np.iinfo(np.int64).max)
+        np.minimum.at(least, part, nodes)
+        linked = nodes != least[part]
+        return pa.table({"a": nodes[linked], "b": least[part][linked]})
 
     placed = sets.select("node", "shingles").join(members, "node")
     parts = (placed.groupBy("component").agg(F.sum(F.length("shingles") / 8).alias("total"))

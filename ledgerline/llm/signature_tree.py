@@ -44,7 +44,6 @@ class SignatureTree:
         self.maps = maps.reshape(len(sets), words)
         self.hidden = np.bincount(owner, minlength=len(sets)) - np.bitwise_count(self.maps).sum(axis=1, dtype=np.int64)
         self.part = np.arange(len(sets))  # the connected part that each set is in so far
-        self.links: list[tuple[int, int]] = []
         self.levels = [self.joined(self.maps, self.sizes, self.sizes, self.hidden, LEAF)]
         while len(self.levels[-1][0]) > 1:
             self.levels.append(self.joined(*self.levels[-1], FANOUT))
@@ -55,10 +54,12 @@ class SignatureTree:
         return (np.bitwise_or.reduceat(maps, heads, axis=0), np.minimum.reduceat(least, heads),
                 np.maximum.reduceat(most, heads), np.maximum.reduceat(hidden, heads))
 
-    def find(self) -> list[tuple[int, int]]:
-        """Links that connect every two sets which similar pairs connect (positions in the given list)."""
+    def find(self) -> np.ndarray:
+        """A number for each of the given sets, equal for those that similar pairs connect."""
         self.compare(len(self.levels) - 1, 0, 0)
-        return [(int(self.order[a]), int(self.order[b])) for a, b in self.links]
+        found = np.empty_like(self.part)
+        found[self.order] = self.part
+        return found
 
     def members(self, level: int, node: int) -> slice:
         width = LEAF * FANOUT**level
@@ -106,6 +107,5 @@ class SignatureTree:
                 if not self.exact:
                     common = len(np.intersect1d(self.sets[x], self.sets[y], assume_unique=True))
                 if (100 + self.percent) * common >= needed[i, j]:
-                    self.links.append((x, y))
                     self.part[self.part == self.part[y]] = self.part[x]
                     break
