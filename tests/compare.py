@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 PROJECT_TABLES = ["chart_of_accounts", "accounts", "journal_entries", "settlements", "settlement_events",
-                  "mpc_signatures", "outbox_events", "bus_messages", "api_requests", "role_permissions",
+                  "mpc_signatures", "signing_calls", "signing_shares", "outbox_events", "bus_messages", "api_requests", "role_permissions",
                   "actor_roles", "watchlist_entries"]
 
 
