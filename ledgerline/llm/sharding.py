@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 #: Rows in a source partition or target block, as long as neither number exceeds ``MOST_PARTS``.
-PART_ROWS = 1_000_000
+PART_ROWS = 20_000
 MOST_PARTS = 1024
 
 
