@@ -90,45 +90,68 @@ DOMAIN_RULES: dict[str, dict] = {
                   "normal_balance": ["debit", "credit"]},
         "required": ["code", "name", "account_type", "normal_balance"],
         "lengths": {"code": 32, "name": 128, "account_type": 16, "normal_balance": 8},
-        "uuids": [], "positive": [], "id": "code"},
+        "uuids": [], "positive": [], "key": ["code"]},
     "accounts": {
         "enums": {"account_type": ["institutional", "custodian", "treasury", "system", "escrow"]},
         "required": ["id", "account_name", "account_type", "currency", "is_active", "kyc_verified",
                      "aml_cleared", "metadata", "created_at"],
         "lengths": {"account_name": 256, "account_type": 30, "entity_id": 256, "currency": 10},
-        "uuids": ["id"], "positive": [], "id": "id"},
+        "uuids": ["id"], "positive": [], "key": ["id"]},
     "journal_entries": {
         "enums": {},
         "required": ["id", "journal_id", "account_id", "coa_code", "currency", "debit", "credit",
                      "entry_type", "created_at", "request_id", "trace_id", "actor", "actor_role"],
         "lengths": {"coa_code": 32, "currency": 10, "entry_type": 50, "actor": 256, "actor_role": 50},
         "uuids": ["id", "journal_id", "account_id", "reference_id", "request_id", "trace_id"],
-        "positive": [], "id": "id"},
+        "positive": [], "key": ["id"]},
     "settlements": {
         "enums": {"settlement_type": ["dvp", "pvp", "standard", "collateral"]},
         "required": ["id", "transaction_id", "settlement_type", "sender_account_id", "receiver_account_id",
                      "amount", "currency", "created_at", "request_id", "trace_id", "actor", "actor_role"],
         "lengths": {"settlement_type": 30, "currency": 10, "actor": 256, "actor_role": 50},
         "uuids": ["id", "transaction_id", "sender_account_id", "receiver_account_id", "request_id", "trace_id"],
-        "positive": ["amount"], "id": "id"},
+        "positive": ["amount"], "key": ["id"]},
     "settlement_events": {
         "enums": {"status": ["PENDING", "APPROVED", "SIGNED", "BROADCASTED", "CONFIRMED", "FAILED"]},
         "required": ["id", "settlement_id", "status", "created_at", "request_id", "trace_id", "actor",
                      "actor_role"],
         "lengths": {"status": 20, "tx_hash": 66, "actor": 256, "actor_role": 50},
-        "uuids": ["id", "settlement_id", "request_id", "trace_id"], "positive": [], "id": "id"},
+        "uuids": ["id", "settlement_id", "request_id", "trace_id"], "positive": [], "key": ["id"]},
     "mpc_signatures": {
         "enums": {},
         "required": ["id", "settlement_id", "signer_id", "signature_share", "signed_at", "request_id",
                      "trace_id", "actor", "actor_role"],
         "lengths": {"signer_id": 50, "signature_share": 256, "actor": 256, "actor_role": 50},
-        "uuids": ["id", "settlement_id", "request_id", "trace_id"], "positive": [], "id": "id"},
+        "uuids": ["id", "settlement_id", "request_id", "trace_id"], "positive": [], "key": ["id"]},
     "outbox_events": {
         "enums": {},
         "required": ["id", "aggregate_id", "aggregate_type", "event_type", "topic", "payload", "created_at",
                      "request_id", "trace_id", "actor", "actor_role"],
         "lengths": {"aggregate_type": 50, "event_type": 100, "topic": 100, "actor": 256, "actor_role": 50},
-        "uuids": ["id", "aggregate_id", "request_id", "trace_id"], "positive": [], "id": "id"},
+        "uuids": ["id", "aggregate_id", "request_id", "trace_id"], "positive": [], "key": ["id"]},
+    "api_requests": {
+        "enums": {}, "required": ["request_id", "received_at", "method", "path"], "lengths": {},
+        "uuids": [], "positive": [], "key": ["request_id"]},
+    "bus_messages": {
+        "enums": {}, "required": ["topic", "kafka_partition", "kafka_offset", "value", "received_at"],
+        "lengths": {"topic": 100}, "uuids": [], "positive": [], "key": ["topic", "kafka_partition", "kafka_offset"]},
+    "signing_calls": {
+        "enums": {}, "required": ["id", "payload_hash", "requested_at"], "lengths": {"payload_hash": 64, "tx_hash": 66},
+        "uuids": ["id", "settlement_id"], "positive": [], "key": ["id"]},
+    "signing_shares": {
+        "enums": {}, "required": ["round_id", "node_id", "answered_at"],
+        "lengths": {"node_id": 50, "partial_signature": 256}, "uuids": ["round_id"], "positive": [],
+        "key": ["round_id", "node_id"]},
+    "role_permissions": {
+        "enums": {}, "required": ["role_name", "permission", "created_at"],
+        "lengths": {"role_name": 50, "permission": 100}, "uuids": [], "positive": [], "key": ["role_name", "permission"]},
+    "actor_roles": {
+        "enums": {}, "required": ["actor", "role_name", "created_at"],
+        "lengths": {"actor": 256, "role_name": 50, "granted_by": 256}, "uuids": [], "positive": [],
+        "key": ["actor", "role_name"]},
+    "watchlist_entries": {
+        "enums": {"list_name": ["SANCTIONS", "PEP"]}, "required": ["entity_id", "list_name", "listed_at"],
+        "lengths": {"entity_id": 256}, "uuids": [], "positive": [], "key": ["entity_id", "list_name"]},
 }
 
 
@@ -155,9 +178,12 @@ def domain_checks(df: DataFrame, rules_for_table: dict) -> Column:
 
 
 def domain_violations(table: str, df: DataFrame) -> DataFrame:
-    """``table_name, row_id, violations`` for rows breaking a column rule of ``table``."""
+    """``table_name, row_id, violations`` for rows breaking a column rule of ``table``.
+    The parts of a key with several columns are joined with ``|``."""
     r = DOMAIN_RULES[table]
-    return (df.select(F.lit(table).alias("table_name"), F.col(r["id"]).alias("row_id"),
+    key = [F.col(c).cast("string") for c in r["key"]]
+    row_id = F.concat_ws("|", *key) if len(key) > 1 else key[0]
+    return (df.select(F.lit(table).alias("table_name"), row_id.alias("row_id"),
                       domain_checks(df, r).alias("violations"))
             .filter(F.size("violations") > 0))
 

@@ -77,9 +77,9 @@ def mismatch_records(findings: DataFrame, run_id: str, created_at) -> DataFrame:
     id derived from the run and the finding."""
     from ledgerline.functions.ids import stable_uuid
 
-    key = [F.col(c) for c in ["mismatch_type", "entity_id", "currency", "coa_code"]]
+    key = F.to_json(F.struct("mismatch_type", "entity_id", "currency", "coa_code"))
     return findings.select(
-        stable_uuid("mismatch", F.lit(run_id), *key, F.monotonically_increasing_id()).alias("id"),
+        stable_uuid("mismatch", F.lit(run_id), key).alias("id"),
         F.lit(run_id).alias("run_id"), "mismatch_type", "entity_type", "entity_id", "expected_value",
         "actual_value",
         F.when(F.col("currency").isNotNull(), F.to_json(F.struct("currency", "coa_code"))).alias("details"),

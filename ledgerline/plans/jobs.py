@@ -376,12 +376,11 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
                                      schemas.RECONCILIATION_RUNS)
 
     append_batch(run_row("RUNNING", 0, 0, None), store, "reconciliation_runs", f"{run_id}-0")
+    # Deduplicated once for all checks and kept only during the run.  A lazy frame would be
+    # deduplicated once per check, because each check pushes another filter into it.
+    legs = L.reconciliation_legs(journal).persist()
     try:
         with exact_decimals(spark):
-            # Deduplicated once and stored with the run; every check reads the stored legs
-            # (Catalyst pushes a different filter into each check, so a lazy frame would be
-            # deduplicated once per check).
-            legs = write_and_read(L.reconciliation_legs(journal), store, "reconciliation_legs", run_id)
             replayed = L.replay_balances(legs, chart, legs_are_distinct=True)
             rep = reported(legs, chart) if reported is not None else replayed
             known = replayed.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
@@ -406,6 +405,8 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
         append_batch(run_row("ERROR", 0, 0, dt.datetime.now(dt.timezone.utc)), store, "reconciliation_runs",
                      f"{run_id}-1")
         raise
+    finally:
+        legs.unpersist()
     return (read_batch(spark, store, "reconciliation_runs", f"{run_id}-1")
             .select("run_type", "status", "total_checked", "mismatches"))
 
@@ -426,19 +427,21 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
 
     Returns ``table_name, clean_rows, quarantined_rows``.
     """
-    from ledgerline.plans.quality import REFERENCES
+    from ledgerline.plans.quality import STORE_KEYS, STORE_REFERENCES
 
     batch_id = batch_id or batch_id_for(location, "quarantine_bad_rows")
     tables = {t: read_table(spark, location, t) for t in QA.DOMAIN_RULES}
     summaries = []
     for table, df in tables.items():
-        key = QA.DOMAIN_RULES[table]["id"]
         rows = df.distinct()
         reasons = [QA.domain_checks(rows, QA.DOMAIN_RULES[table])]
-        dup = rows.groupBy(key).count().filter("count > 1").select(F.col(key).alias("_dup"))
-        tagged = rows.join(dup, F.col(key) == F.col("_dup"), "left")
-        reasons.append(F.array(F.when(F.col("_dup").isNotNull(), F.lit(f"duplicate:{key}"))))
-        for t, col, target, target_col in REFERENCES:
+        tagged = rows
+        for key in [k for t, k in STORE_KEYS if t == table]:
+            name = ",".join(key)
+            repeated = rows.groupBy(*key).count().filter("count > 1").select(*key, F.lit(True).alias(f"_repeated {name}"))
+            tagged = tagged.join(repeated, key, "left")
+            reasons.append(F.array(F.when(F.col(f"_repeated {name}"), F.lit(f"duplicate:{name}"))))
+        for t, col, target, target_col in STORE_REFERENCES:
             if t != table:
                 continue
             ref = tables[target].select(F.col(target_col).alias(f"_ref_{col}")).distinct()

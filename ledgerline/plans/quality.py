@@ -32,6 +32,10 @@ REFERENCES = [
     ("mpc_signatures", "settlement_id", "settlements", "id"),
 ]
 
+# What the quarantine checks besides: feed positions, and roles of actors.
+STORE_KEYS = [*UNIQUE_KEYS, ("bus_messages", ["topic", "kafka_partition", "kafka_offset"])]
+STORE_REFERENCES = [*REFERENCES, ("actor_roles", "role_name", "role_permissions", "role_name")]
+
 
 def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Key values held by more than one row where the store declares them unique.

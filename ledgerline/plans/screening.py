@@ -104,3 +104,30 @@ SELECT request_id, entity_id, screening_type,
        CASE WHEN rej IS NULL THEN 'SCR-' || upper(substr(sha256(request_id), 1, 12)) END AS screening_reference
 FROM flagged
 """
+
+
+def uncleared_settlements(spark: SparkSession, location: str) -> DataFrame:
+    """Confirmed settlements with a party that had not passed KYC, AML or sanctions screening in time."""
+    return SC.uncleared_settlements(*(read_table(spark, location, t) for t in (
+        "settlements", "settlement_events", "accounts", "watchlist_entries")))
+
+
+UNCLEARED_SETTLEMENTS_SQL = """
+WITH moved AS (SELECT settlement_id, min(created_at) AS moved_at FROM settlement_events
+               WHERE status = 'CONFIRMED' GROUP BY settlement_id),
+parties AS (
+  SELECT s.id AS settlement_id, 'sender' AS party, s.sender_account_id AS account_id, m.moved_at
+  FROM settlements s JOIN moved m ON m.settlement_id = s.id
+  UNION SELECT s.id, 'receiver', s.receiver_account_id, m.moved_at
+  FROM settlements s JOIN moved m ON m.settlement_id = s.id)
+SELECT settlement_id, party, 'UNKNOWN_ACCOUNT' AS reason, account_id, moved_at FROM parties p
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.id = p.account_id)
+UNION SELECT settlement_id, party, 'KYC_MISSING', account_id, moved_at
+FROM parties p JOIN accounts a ON a.id = p.account_id WHERE NOT a.kyc_verified
+UNION SELECT settlement_id, party, 'AML_MISSING', account_id, moved_at
+FROM parties p JOIN accounts a ON a.id = p.account_id WHERE NOT a.aml_cleared
+UNION SELECT settlement_id, party, 'SANCTIONED', account_id, moved_at
+FROM parties p JOIN accounts a ON a.id = p.account_id
+JOIN watchlist_entries w ON upper(w.entity_id) = upper(a.entity_id)
+WHERE w.list_name = 'SANCTIONS' AND w.listed_at <= p.moved_at
+"""

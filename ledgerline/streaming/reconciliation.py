@@ -1,16 +1,18 @@
 """Continuous reconciliation: rerun the full reconciliation over everything
-received so far, each time journal legs or settlement events arrive.
-
-Both tables are read as streams and tagged into one stream; each micro-batch
-appends what arrived to the received history (partitions named by epoch, so
-a retry rewrites only its own), then runs :func:`run_reconciliation_job` over
-the whole received history and stores the run, its mismatches and its audit
-row.  A trigger fires only when data arrives; :func:`reconcile_now` runs the
-same job on a schedule when nothing does.
+received so far, at every trigger.
+
+Journal legs and settlement events are read as streams; a query that keeps running
+unites them with a clock, so its triggers also fire when no data arrives.  Each micro-batch appends what
+arrived to the received history, one typed table for each source, then runs
+:func:`run_reconciliation_job` over the whole history and stores the run, its
+mismatches and its audit row.  History and run are named by the micro-batch, so
+a retried one replaces its own rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline import schemas
@@ -19,46 +21,41 @@ from ledgerline.sources import read_stream
 from ledgerline.sources.store import append_batch, read_store
 from ledgerline.streaming import run_until_drained
 
-JOURNAL_COLUMNS = [f.name for f in schemas.TABLES["journal_entries"].fields]
-EVENT_COLUMNS = [f.name for f in schemas.TABLES["settlement_events"].fields]
-
-
-# Keep microseconds when rows travel as JSON text.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
+SOURCES = ["journal_entries", "settlement_events"]
 
-def _tagged(df: DataFrame, table: str) -> DataFrame:
-    return df.select(F.lit(table).alias("source_table"),
-                     F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("row"))
 
-
-def received(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
-    """The journal legs and settlement events received so far."""
-    rows = read_store(spark, store, "received", "source_table string, row string")
-    journal = rows.filter(F.col("source_table") == "journal_entries").select(
-        F.from_json("row", schemas.TABLES["journal_entries"], JSON_OPTIONS).alias("r")).select("r.*")
-    events = rows.filter(F.col("source_table") == "settlement_events").select(
-        F.from_json("row", schemas.TABLES["settlement_events"], JSON_OPTIONS).alias("r")).select("r.*")
-    return journal, events
+def reconcile_now(spark: SparkSession, location: str, store: str, reported=None, run_id: str | None = None) -> DataFrame:
+    """One run over the received history."""
+    journal, events = (read_store(spark, store, f"received/{t}", schemas.TABLES[t]) for t in SOURCES)
+    return run_reconciliation_job(spark, location, f"{store}/runs", reported=reported, journal=journal,
+                                  events=events, run_id=run_id)
 
 
-def reconcile_now(spark: SparkSession, location: str, store: str, reported=None) -> DataFrame:
-    """One run over the received history (also the scheduled run when no data arrives)."""
-    journal, events = received(spark, store)
-    return run_reconciliation_job(spark, location, f"{store}/runs", reported=reported, journal=journal,
-                                  events=events)
+def store_and_reconcile(batch: DataFrame, epoch_id: int, location: str, store: str, checkpoint: str,
+                        reported=None) -> None:
+    """What one micro-batch does; repeating it leaves the store as after the first time."""
+    for table in SOURCES:
+        append_batch(batch.filter(F.col(table).isNotNull()).select(f"{table}.*"), store, f"received/{table}",
+                     str(epoch_id))
+    run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint}|{epoch_id}"))
+    reconcile_now(batch.sparkSession, location, store, reported, run_id)
 
 
 def start_continuous(spark: SparkSession, location: str, store: str, checkpoint: str, reported=None,
                      available_now: bool = True, interval: str = "60 seconds", max_files_per_trigger=None):
-    """Start continuous reconciliation over both streams; returns the query."""
-    arrivals = (_tagged(read_stream(spark, location, "journal_entries", max_files_per_trigger), "journal_entries")
-                .unionByName(_tagged(read_stream(spark, location, "settlement_events", max_files_per_trigger),
-                                     "settlement_events")))
+    """Start continuous reconciliation over both streams; returns the query.
+
+    With ``available_now`` it ends once all that has arrived is reconciled; else it runs
+    every ``interval``, also when nothing arrives.  A checkpoint belongs to one of the two."""
+    journal, events = (read_stream(spark, location, t, max_files_per_trigger) for t in SOURCES)
+    arrivals = journal.select(F.struct(*journal.columns).alias(SOURCES[0])).unionByName(
+        events.select(F.struct(*events.columns).alias(SOURCES[1])), allowMissingColumns=True)
+    if not available_now:
+        clock = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+        arrivals = arrivals.unionByName(clock.select(F.col("value").alias("tick")), allowMissingColumns=True)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_batch(batch, store, "received", str(epoch_id))
-        reconcile_now(batch.sparkSession, location, store, reported)
+        store_and_reconcile(batch, epoch_id, location, store, checkpoint, reported)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.plans import outbox as PO
+from ledgerline.sources import read_table
 from tests.compare import duck
 from tests.conftest import tables_at
 
@@ -201,6 +202,36 @@ def test_domain_violations_against_python(spark, sf001):
                 if r.get(col) is not None and not re.match(UUID_TEXT, r[col]):
                     found.append(f"uuid:{col}")
             if found:
-                expected.add((table, r[rules["id"]], tuple(found)))
+                key = [r[c] for c in rules["key"]]
+                row_id = "|".join(str(v) for v in key if v is not None) if len(key) > 1 else key[0]
+                expected.add((table, row_id, tuple(found)))
     got = {(r["table_name"], r["row_id"], tuple(r["violations"])) for r in domain_violations(spark, sf001).collect()}
     assert got == expected
+
+
+def test_event_delivery_against_python(spark, sf001):
+    from ledgerline.plans.outbox import decode_events, verify_event_delivery
+
+    def value(text):
+        try:
+            return json.loads(text)
+        except (TypeError, ValueError):
+            return text
+
+    def content(row):
+        return row["topic"], row["aggregate_id"], row["event_type"], value(row["payload"])
+
+    stored = {r["id"]: r for r in read_table(spark, sf001, "outbox_events").collect()}
+    sent = {}
+    for r in decode_events(spark, sf001).filter("not malformed").collect():
+        sent.setdefault(r["event_id"], []).append(r)
+    expected = set()
+    for event_id in stored.keys() | sent.keys():
+        row, messages = stored.get(event_id), sent.get(event_id, [])
+        findings = {"UNKNOWN": row is None,
+                    "LOST": row is not None and row["published_at"] is not None and not messages,
+                    "UNRECORDED": row is not None and row["published_at"] is None and bool(messages),
+                    "ALTERED": row is not None and any(content(m) != content(row) for m in messages)}
+        expected |= {(event_id, name, len(messages)) for name, found in findings.items() if found}
+    got = [tuple(r) for r in verify_event_delivery(spark, sf001).collect()]
+    assert expected and sorted(got) == sorted(expected)

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import quality as QA
 from ledgerline.plans import jobs as J
 from ledgerline.plans import lifecycle as PC
 from ledgerline.plans.jobs import batch_id_for
@@ -80,6 +81,23 @@ def test_quarantine_splits_every_row(spark, sf001):
     assert summary["journal_entries"]["quarantined_rows"] > 0
 
 
+def test_quarantine_holds_back_a_bad_row_of_every_table(spark, tmp_path):
+    """Each table has only one made-up row, without any required value; ``actor_roles`` also
+    has one actor with the same role twice, which no other rule objects to."""
+    from tests.rows import at, table
+
+    for name in QA.DOMAIN_RULES:
+        rows = [{}]
+        if name == "actor_roles":
+            rows += [{"actor": "ann", "role_name": "CLERK", "created_at": at(m)} for m in (0, 1)]
+        if name == "role_permissions":
+            rows += [{"role_name": "CLERK", "permission": "ledger.read", "created_at": at(0)}]
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    summary = {r["table_name"]: (r["clean_rows"], r["quarantined_rows"])
+               for r in J.quarantine_bad_rows_job(spark, str(tmp_path), str(tmp_path / "store")).collect()}
+    assert summary == {t: (0, 1) for t in QA.DOMAIN_RULES} | {"actor_roles": (0, 3), "role_permissions": (1, 1)}
+
+
 def test_batch_ids_are_stable():
     assert batch_id_for("/x", "job") == batch_id_for("/x", "job") != batch_id_for("/y", "job")
 

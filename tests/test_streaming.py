@@ -184,3 +184,37 @@ def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001):
     batch = run_reconciliation_job(spark, sf001, tempfile.mkdtemp(prefix="store-")).collect()[0]
     assert (last["status"], last["total_checked"], last["mismatches"]) == \
         (batch["status"], batch["total_checked"], batch["mismatches"])
+
+
+def test_a_repeated_micro_batch_and_an_idle_trigger_each_store_one_run(spark, sf001):
+    from ledgerline import schemas
+    from ledgerline.sources import read_table
+    from ledgerline.streaming.reconciliation import store_and_reconcile
+
+    store = tempfile.mkdtemp(prefix="store-")
+    legs = read_table(spark, sf001, "journal_entries")
+    arrived = legs.select(F.struct(*legs.columns).alias("journal_entries"),
+                          F.lit(None).cast(schemas.TABLES["settlement_events"]).alias("settlement_events"))
+    for epoch, batch in [(0, arrived), (0, arrived), (1, arrived.limit(0))]:
+        store_and_reconcile(batch, epoch, sf001, store, "checkpoint")
+    runs = spark.read.parquet(os.path.join(store, "runs", "reconciliation_runs")).filter("status != 'RUNNING'")
+    assert runs.count() == runs.select("id").distinct().count() == 2
+    assert runs.select("total_checked", "mismatches").distinct().count() == 1
+    assert spark.read.parquet(os.path.join(store, "received", "journal_entries")).count() == legs.count()
+
+
+def test_reconciliation_keeps_its_schedule_without_new_data(spark):
+    import time
+
+    from ledgerline.streaming.reconciliation import start_continuous
+    from tests.conftest import tables_at
+
+    store = tempfile.mkdtemp(prefix="store-")
+    query = start_continuous(spark, tables_at("sf0.001"), store, tempfile.mkdtemp(prefix="ckpt-"),
+                             available_now=False, interval="1 second")
+    finished = os.path.join(store, "runs", "audit_events")
+    deadline = time.time() + 90
+    while query.isActive and time.time() < deadline and not (os.path.isdir(finished) and len(os.listdir(finished)) > 1):
+        time.sleep(0.5)
+    query.stop()
+    assert len(os.listdir(finished)) > 1
