@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerline.operators import funds
 from ledgerline.operators import screening as SC
 from ledgerline.sources import read_table
 from ledgerline.sources import requests as R
@@ -131,3 +132,27 @@ FROM parties p JOIN accounts a ON a.id = p.account_id
 JOIN watchlist_entries w ON upper(w.entity_id) = upper(a.entity_id)
 WHERE w.list_name = 'SANCTIONS' AND w.listed_at <= p.moved_at
 """
+
+
+def trace_listed_funds(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts that money of sanctioned holders reached through confirmed settlements, over any number of hands."""
+    return funds.trace_funds(screen_sanctions(spark, location).filter("NOT is_cleared"), funds.settled_movements(
+        read_table(spark, location, "settlements"), read_table(spark, location, "settlement_events")))
+
+
+TRACE_LISTED_FUNDS_SQL = """
+WITH RECURSIVE sources AS (
+  SELECT DISTINCT a.id FROM accounts a JOIN watchlist_entries w ON upper(w.entity_id) = upper(a.entity_id)
+  WHERE w.list_name = 'SANCTIONS' AND a.id IS NOT NULL),
+moved AS (SELECT settlement_id, min(created_at) AS moved_at FROM settlement_events
+          WHERE status = 'CONFIRMED' GROUP BY settlement_id),
+movements AS (SELECT DISTINCT s.sender_account_id AS sender, s.receiver_account_id AS receiver, m.moved_at
+              FROM settlements s JOIN moved m ON m.settlement_id = s.id WHERE s.receiver_account_id IS NOT NULL),
+chains AS (
+  SELECT receiver, moved_at, 1 AS hops FROM movements WHERE sender IN (SELECT id FROM sources)
+  UNION
+  SELECT m.receiver, m.moved_at, c.hops + 1 FROM chains c
+  JOIN movements m ON m.sender = c.receiver AND m.moved_at > c.moved_at)
+SELECT receiver AS account_id, min(moved_at) AS first_reached_at, min(hops)::INTEGER AS hops
+FROM chains WHERE receiver NOT IN (SELECT id FROM sources) GROUP BY receiver
+"""
