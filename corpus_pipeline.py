@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import jaccard_join, language_id, quality
-from ledgerline.llm.queries import pack, table
+from ledgerline.llm import jaccard_join, language_id, packing, quality
+from ledgerline.llm.queries import table, token_ranks
 from ledgerline.session import run_dir
 
 #: Nearness to a language's profile below which a text counts as in none of them.
@@ -37,8 +37,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces packed into sequences."""
-    return pack(docs)
+    """Token pieces with their ids, packed into sequences."""
+    pieces = f"{run_dir(spark, 'corpus-pipeline')}/pieces"
+    packing.token_pieces(docs, token_ranks()).write.option("compression", "zstd").parquet(pieces)
+    return packing.pack_sequences(spark.read.parquet(pieces))
 
 
 STAGES = [

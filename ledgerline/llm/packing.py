@@ -16,7 +16,6 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
@@ -123,17 +122,19 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``;
     other columns are kept, but ``sequence_id`` and ``offset`` are replaced.  Rows are dealt
     by a hash into groups of about 256 sequences, each balanced by one task, so
-    a document of any length spreads over many.  ``pieces`` is read twice."""
+    a document of any length spreads over many, and so do documents without an
+    id.  ``pieces`` is read twice."""
     pieces = pieces.drop("sequence_id", "offset")
     rest = pieces.agg(F.sum(F.when(F.col("length") < capacity, F.col("length")))).first()[0] or 0
     groups = max(1, round(rest / (capacity * GROUP_SEQUENCES)))
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "length"], ignore_index=True)
-        sequence, offset = packed(rows["length"].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=int(rows["packing_group"].iloc[0]) << 32 | sequence, offset=offset)[columns]
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "start", "length")])
+        sequence, offset = packed(rows.column("length").to_numpy().astype(np.int64), capacity)
+        first = rows.column("packing_group")[0].as_py() << 32
+        return (rows.drop_columns("packing_group").append_column("sequence_id", pa.array(first | sequence))
+                .append_column("offset", pa.array(offset)))
 
-    columns = [*pieces.columns, "sequence_id", "offset"]
     schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return (pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-            .groupBy("packing_group").applyInPandas(pack, schema))
+    return (pieces.withColumn("packing_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+            .groupBy("packing_group").applyInArrow(pack, schema))

@@ -42,17 +42,15 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     return quality.score_quality(statistics, model)
 
 
-def packed_documents(spark: SparkSession, location: str) -> DataFrame:
-    """All documents as token pieces packed into sequences of 2048 tokens."""
-    return pack(table(spark, location, "documents"))
+def token_ranks() -> str:
+    """The vocabulary file in the folder that the ``TOKENIZER_DIR`` environment variable names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Pieces with a checksum of their ids in place of the ids, packed; the tokenizer folder comes from the
-    ``TOKENIZER_DIR`` environment variable."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_sequences(pieces.checkpoint())
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    pieces = packing.token_pieces(table(spark, location, "documents"), token_ranks())
+    return packing.pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint())
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
