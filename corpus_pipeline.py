@@ -7,7 +7,7 @@ returns packed token pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import jaccard_join, language_id, packing, quality
 from ledgerline.llm.queries import table, token_ranks
@@ -31,9 +31,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates: that with the smallest id, or one without an id if none has any.
+
+    Rows with the same id and the same text are copies, of which one stays.  Rows
+    that share only the id, or have none, are judged by their texts."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    rows = docs.withColumn("_key", key)
+    groups = jaccard_join.near_duplicate_groups(rows, doc_id="_key")
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return rows.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
