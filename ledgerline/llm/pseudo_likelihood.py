@@ -5,7 +5,7 @@ the log-probabilities it gives to the actual words, the pseudo-likelihood, tells
 how usual a text is for the corpus.  The vocabulary consists of the corpus's
 most frequent words and of classes that share out the rest.  Every task trains
 on masked words of its own documents, and the tasks' networks are averaged after
-each round.
+each round.  Over all rounds, each word of the corpus is masked once.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ OUTSIDE = FREQUENT + CLASSES  # stands for places before and after a text
 VOCABULARY = OUTSIDE + 1
 REACH = 2
 EMBEDDING, HIDDEN = 8, 24
-#: One word in so many is masked in each training round.
-MASKED = 16
+#: Training rounds; each masks another word of every so many.
 ROUNDS = 3
 STEP, BATCH = 0.01, 2048
 SHAPES = {"embedding": (VOCABULARY, EMBEDDING), "inner": (2 * REACH * EMBEDDING + 1, HIDDEN),
@@ -70,10 +69,17 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return near, joined[at], sizes
 
 
+def masked(sizes: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """Mixed indices of the words masked in round ``turn``: in texts of ``sizes`` words, every ``rounds``-th of each."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.random.default_rng(turn).permutation(np.flatnonzero(place % rounds == turn))
+
+
 class Network:
     """Embedding of the neighbours, one hidden layer, and a log-probability for each word of the vocabulary."""
 
-    def __init__(self, weights: np.ndarray | None = None) -> None:
+    def __init__(self, weights: np.ndarray | None = None, targets: int = 0) -> None:
+        self.targets = targets  # number of words it was trained to predict
         sizes = [a * b for a, b in SHAPES.values()]
         self.flat = (np.random.default_rng(5).normal(0, 0.1, sum(sizes)) if weights is None else weights).astype(np.float32)
         self.embedding, self.inner, self.outer = (
@@ -82,33 +88,34 @@ class Network:
     def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seen = self.embedding[near].reshape(len(near), -1)
         hidden = np.tanh(seen @ self.inner[:-1] + self.inner[-1])
-        told = hidden @ self.outer[:-1] + self.outer[-1]
+        told = hidden @ self.outer[:-1]
+        told += self.outer[-1]
         return seen, hidden, told
 
     def log_probabilities(self, near: np.ndarray, words: np.ndarray) -> np.ndarray:
         result = np.empty(len(words))
-        for i in range(0, len(words), 8192):
-            told = self.forward(near[i:i + 8192])[2]
-            most = told.max(axis=1)
-            result[i:i + 8192] = told[np.arange(len(told)), words[i:i + 8192]] - most - np.log(
-                np.exp(told - most[:, None]).sum(axis=1))
+        for i in range(0, len(words), BATCH):
+            told = self.forward(near[i:i + BATCH])[2]
+            told -= told.max(axis=1, keepdims=True)
+            own = told[np.arange(len(told)), words[i:i + BATCH]]
+            result[i:i + BATCH] = own - np.log(np.exp(told, out=told) @ np.ones(VOCABULARY, np.float32))
         return result
 
     def gradient(self, near: np.ndarray, words: np.ndarray) -> np.ndarray:
-        seen, hidden, told = self.forward(near)
-        error = np.exp(told - told.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(words)), words] -= 1
-        error /= len(words)
+        seen, hidden, error = self.forward(near)
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error *= 1 / (len(words) * (error @ np.ones((VOCABULARY, 1), np.float32)))
+        error[np.arange(len(words)), words] -= np.float32(1 / len(words))
         back = error @ self.outer[:-1].T * (1 - hidden**2)
-        embedding = np.zeros_like(self.embedding)
-        np.add.at(embedding, near.ravel(), (back @ self.inner[:-1].T).reshape(-1, EMBEDDING))
+        place = near.reshape(-1, 1) * np.int64(EMBEDDING) + np.arange(EMBEDDING)
+        embedding = np.bincount(place.ravel(), (back @ self.inner[:-1].T).ravel(), VOCABULARY * EMBEDDING).astype(np.float32)
         return np.concatenate([embedding.ravel(), np.vstack([seen.T @ back, back.sum(axis=0)]).ravel(),
                                np.vstack([hidden.T @ error, error.sum(axis=0)]).ravel()])
 
 
 def train(classes: DataFrame, rounds: int = ROUNDS) -> Network:
-    """Fit the network on a ``classes`` column; masks every sixteenth word of the corpus, others in each round.
+    """Fit the network on a ``classes`` column; every word of the corpus is masked in one of the rounds.
 
     Each task returns one network and its number of masked words; Spark adds them up weight by weight."""
     network = Network()
@@ -119,23 +126,25 @@ def train(classes: DataFrame, rounds: int = ROUNDS) -> Network:
             own, seen = Network(start.copy()), 0
             mean, square, step = np.zeros_like(start), np.zeros_like(start), 0
             for batch in batches:
-                near, words, _ = windows(batch.column("classes").to_pylist())
-                masked = np.random.default_rng([turn, len(words)]).permutation(len(words))[turn % MASKED::MASKED]
-                for i in range(0, len(masked), BATCH):
-                    part = masked[i:i + BATCH]
-                    slope = own.gradient(near[part], words[part])
-                    step, seen = step + 1, seen + len(part)
-                    mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-                    own.flat -= STEP / (1 + turn) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                for piece in text_pieces(batch, "classes"):
+                    near, words, sizes = windows(piece.column("classes").to_pylist())
+                    chosen = masked(sizes, turn, rounds)
+                    for i in range(0, len(chosen), BATCH):
+                        part = chosen[i:i + BATCH]
+                        slope = own.gradient(near[part], words[part])
+                        step, seen = step + 1, seen + len(part)
+                        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+                        own.flat -= (STEP / (1 + turn) * (mean / (1 - 0.9**step))
+                                     / (np.sqrt(square / (1 - 0.99**step)) + 1e-6))
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(own.flat.astype(float) * seen),
                                                   pa.array(np.full(len(start), seen))], names=["place", "total", "seen"])
 
         summed = (classes.select("classes").mapInArrow(learn, "place long, total double, seen long").groupBy("place")
-                  .agg((F.sum("total") / F.sum("seen")).alias("weight")).orderBy("place").toArrow())
-        if not summed.num_rows:
-            break
-        network = Network(summed.column("weight").to_numpy())
+                  .agg((F.sum("total") / F.sum("seen")).alias("weight"), F.sum("seen").alias("seen"))
+                  .orderBy("place").toArrow())
+        if summed.num_rows:  # short texts may have no word for a later round
+            network = Network(summed.column("weight").to_numpy(), network.targets + summed.column("seen")[0].as_py())
     return network
 
 
