@@ -2,8 +2,10 @@
 
 A small network predicts each word from two words on either side.  The sum of
 the log-probabilities it gives to the actual words, the pseudo-likelihood, tells
-how usual a text is for the corpus.  The vocabulary consists of the corpus's
-most frequent words and of classes that share out the rest.  Every task trains
+how usual a text is for the corpus.  The vocabulary is every word of the corpus,
+held as a table of counts.  The network tells the most frequent words apart and
+puts the others into classes; a word's probability is that of its class here
+times its share of the class's occurrences in the corpus.  Every task trains
 on masked words of its own documents, and the tasks' networks are averaged after
 each round.  Over all rounds, each word of the corpus is masked once.
 """
@@ -24,6 +26,8 @@ FREQUENT = 95
 CLASSES = 32
 OUTSIDE = FREQUENT + CLASSES  # stands for places before and after a text
 VOCABULARY = OUTSIDE + 1
+#: So many of the most frequent words have their counts sent to every task; the counts of all others are joined.
+COMMON = 1 << 16
 REACH = 2
 EMBEDDING, HIDDEN = 8, 24
 #: Training rounds; each masks another word of every so many.
@@ -33,8 +37,8 @@ SHAPES = {"embedding": (VOCABULARY, EMBEDDING), "inner": (2 * REACH * EMBEDDING
           "outer": (HIDDEN + 1, VOCABULARY)}
 
 
-def frequent_words(docs: DataFrame, text: str = "text", count: int = FREQUENT) -> np.ndarray:
-    """Hashes of the most frequent words, counted over all whole texts."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word, n``: hash and number of occurrences of every word of all whole texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -42,21 +46,65 @@ def frequent_words(docs: DataFrame, text: str = "text", count: int = FREQUENT) -
                 words, n = np.unique(word_hashes(piece.column("text"))[0].view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
 
-    top = (docs.select(F.col(text).alias("text")).mapInArrow(tally, "word long, n long").groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(count).collect())
-    return np.sort(np.array([r["word"] for r in top], np.int64))
-
+    return (docs.select(F.col(text).alias("text")).mapInArrow(tally, "word long, n long").groupBy("word")
+            .agg(F.sum("n").alias("n")))
+
+
+class Vocabulary:
+    """Classes of all words, and the logarithms of the common words' counts and of the classes' sizes."""
+
+    def __init__(self, counts: DataFrame) -> None:
+        top = counts.orderBy(F.desc("n"), "word").limit(max(COMMON, FREQUENT)).toArrow()
+        words, n = top.column("word").to_numpy(), top.column("n").to_numpy()
+        self.frequent = np.sort(words[:FREQUENT])
+        order = np.argsort(words[:COMMON])
+        self.common, self.logs = words[:COMMON][order], np.log(n[:COMMON][order])
+        sizes = np.zeros(CLASSES)
+        for row in counts.groupBy(F.expr(f"word & {CLASSES - 1}").alias("part")).agg(F.sum("n").alias("n")).collect():
+            sizes[row["part"]] = row["n"]
+        np.subtract.at(sizes, words[:FREQUENT] & (CLASSES - 1), n[:FREQUENT])
+        self.sizes = np.log(np.maximum(sizes, 1))
+
+    @staticmethod
+    def find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word in the rising ``known`` ones, and whether it is there."""
+        if not len(known):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        return at, known[at] == words
+
+    def encode(self, column: pa.Array) -> list[pa.Array]:
+        """For each text: one byte for each word (the place of a frequent word, or a class by hash), the summed
+        logarithms of the words' shares of their classes, and the words whose counts that sum still lacks."""
+        words, first = word_hashes(column)
+        words = words.view(np.int64)
+        part = words & (CLASSES - 1)
+        at, frequent = self.find(words, self.frequent)
+        classes = np.where(frequent, at, FREQUENT + part).astype(np.uint8)
+        at, common = self.find(words, self.common)
+        logs = np.where(common, self.logs[at] if len(self.logs) else 0.0, 0.0) - self.sizes[part]
+        total = np.concatenate([[0.0], np.cumsum(np.where(frequent, 0.0, logs))])
+        lacking = ~(frequent | common)
+        ends = np.concatenate([[0], np.cumsum(lacking)])[first]
+        others = words[lacking]
+        spans = list(zip(first[:-1], first[1:], strict=True))
+        return [pa.array([classes[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(total[first[1:]] - total[first[:-1]]),
+                pa.array([others[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())]
+
+
+def joined_logs(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row, joined``: the summed logarithms of the counts of each text's ``others``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_pieces(batch, "others"):
+                words = piece.column("others").to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(piece.column("row").to_numpy(), [len(w) // 8 for w in words])),
+                     pa.array(np.frombuffer(b"".join(words), np.int64))], names=["row", "word"])
 
-def word_classes(column: pa.Array, frequent: np.ndarray) -> list[bytes]:
-    """Each text as one byte for each word: the place of a frequent word, or a class by hash."""
-    words, first = word_hashes(column)
-    words = words.view(np.int64)
-    found = FREQUENT + (words & (CLASSES - 1))
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-        found = np.where(frequent[at] == words, at, found)
-    found = found.astype(np.uint8)
-    return [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+    return (texts.select("row", "others").mapInArrow(spread, "row long, word long").join(counts, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("joined")))
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,10 +202,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     The vocabulary and the network are fitted on ``docs`` itself.  A text without
     words, or a null one, has a likelihood of 0 and no mean."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    frequent = frequent_words(rows)
-    classes = with_computed(rows, "text", ["doc_id"], [StructField("classes", BinaryType())],
-                            lambda piece: [pa.array(word_classes(piece.column("text"), frequent), pa.binary())]).checkpoint()
-    network = train(classes)
+    counts = word_counts(rows).checkpoint()
+    vocabulary = Vocabulary(counts)
+    fields = [StructField("classes", BinaryType()), StructField("shares", DoubleType()), StructField("others", BinaryType())]
+    texts = with_computed(rows.withColumn("row", F.monotonically_increasing_id()), "text", ["row", "doc_id"], fields,
+                          lambda piece: vocabulary.encode(piece.column("text"))).checkpoint()
+    network = train(texts)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,11 +215,13 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 near, words, sizes = windows(piece.column("classes").to_pylist())
                 total = np.concatenate([[0], np.cumsum(network.log_probabilities(near, words))])
                 ends = np.cumsum(sizes)
-                score = np.where(sizes > 0, total[ends] - total[ends - sizes], 0.0)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sizes), pa.array(score)],
-                                                 names=["doc_id", "n_words", "log_likelihood"])
-
-    schema = classes.select("doc_id").schema.add(StructField("n_words", LongType())).add(
-        StructField("log_likelihood", DoubleType()))
-    scored = classes.mapInArrow(apply, schema)
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+                score = np.where(sizes > 0, total[ends] - total[ends - sizes] + piece.column("shares").to_numpy(), 0.0)
+                yield pa.RecordBatch.from_arrays([piece.column("row"), piece.column("doc_id"), pa.array(sizes), pa.array(score)],
+                                                 names=["row", "doc_id", "n_words", "known"])
+
+    schema = texts.select("row", "doc_id").schema.add(StructField("n_words", LongType())).add(
+        StructField("known", DoubleType()))
+    scored = texts.select("row", "doc_id", "classes", "shares").mapInArrow(apply, schema)
+    return (scored.join(joined_logs(texts, counts), "row", "left")
+            .select("doc_id", "n_words", (F.col("known") + F.coalesce("joined", F.lit(0.0))).alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
