@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.vectors import as_matrix, best_of_each, keep_best, usable_vectors
+from ledgerline.llm.vectors import as_matrix, best_of_each, usable_vectors
 
 CURVES = 8
 DIMENSIONS = 8
@@ -24,6 +24,8 @@ BLOCKS = 24
 REACH = 2
 #: Vectors that one task compares at once; fuller blocks are split.
 TASK_VECTORS = 16384
+#: More than rounding can change a cosine.
+MARGIN = 1e-9
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -131,15 +133,18 @@ def nearest_by_curves(rows: DataFrame, queries: DataFrame, count: int = 5, vec_i
             wanted, names = as_matrix(own.column("vector")), own.column("vec_id").to_numpy()
             rough = wanted @ (vectors / lengths[:, None]).T
             rough[names[:, None] == ids[None, :]] = -np.inf
-            # A product of matrices may round equal vectors apart, so a few more are scored exactly.
-            width = min(2 * (count + 1), len(ids))
-            likely = np.argpartition(-rough, width - 1, axis=1)[:, :width]
-            near_by = vectors[likely]
-            exact = (near_by * wanted[:, None]).sum(axis=2) / (lengths[likely] * np.sqrt((wanted * wanted).sum(axis=1))[:, None])
-            exact[names[:, None] == ids[likely]] = -np.inf
-            scores, best = keep_best(exact, ids[likely], count)
-            real = np.isfinite(scores)
-            found.append((np.repeat(names, real.sum(axis=1)), best[real], scores[real]))
+            # A product of matrices may round equal scores apart, so all within a margin of the last place are scored exactly.
+            last = min(count, len(ids)) - 1
+            least = -np.partition(-rough, last, axis=1)[:, last]
+            query, near_by = np.nonzero((rough >= least[:, None] - MARGIN) & np.isfinite(rough))
+            exact = np.empty(len(query))
+            for i in range(0, len(query), TASK_VECTORS):
+                q, v = query[i:i + TASK_VECTORS], near_by[i:i + TASK_VECTORS]
+                exact[i:i + TASK_VECTORS] = (vectors[v] * wanted[q]).sum(axis=1) / (
+                    lengths[v] * np.sqrt((wanted * wanted).sum(axis=1))[q])
+            order = np.lexsort((ids[near_by], -exact, query))
+            best = order[np.arange(len(order)) - np.searchsorted(query, query[order]) < count]
+            found.append((names[query[best]], ids[near_by[best]], exact[best]))
         return pa.table({k: np.concatenate(v) for k, v in zip(("query_id", "vec_id", "score"), zip(*found, strict=True), strict=True)})
 
     cell = ["curve", "block", "split"]

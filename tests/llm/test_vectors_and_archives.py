@@ -51,6 +51,14 @@ def test_nearest_with_full_reach_are_exact(spark):
     assert found == wanted
 
 
+def test_ties_of_one_direction_go_to_the_smallest_ids(spark):
+    base = np.random.default_rng(6).normal(size=16)
+    rows = [(i, (base * 2.0 ** (i * 7 % 40)).tolist()) for i in range(40)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = hilbert_search.nearest_by_curves(frame, frame.filter("vec_id = 39")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [0, 1, 2, 3, 4]
+
+
 def test_searches_of_empty_tables(spark):
     _, frame = vectors(spark)
     empty = frame.limit(0)
