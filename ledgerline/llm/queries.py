@@ -9,8 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    hilbert_search, jaccard_join, kd_search, language_id, packing, pseudo_likelihood, quality, sharding, unigram_pieces,
-    warc,
+    hilbert_search, jaccard_join, kd_search, language_id, manifest, orchard, packing, pseudo_likelihood, quality,
+    sharding, unigram_pieces, url_rules, warc,
 )
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import table_path
@@ -104,3 +104,42 @@ def document_pieces(spark: SparkSession, location: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model of the whole corpus."""
     return pseudo_likelihood.score_documents(table(spark, location, "documents"))
+
+
+#: Sites and their sections to take or leave out: the organisations' pages, but not some of one site; the French
+#: pages of companies, but not the German ones.
+URL_RULES = [
+    url_rules.Rule("allow", "org", "/"),
+    url_rules.Rule("block", "example.org", "/es/"),
+    url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"),
+    url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and by which rule."""
+    pages = table(spark, location, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).drop("url")
+
+
+def document_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Merkle root and proof of every document by language, and whether a copy passes its proof.
+
+    In the copy, the length of every seventh document or so is off by one."""
+    docs = table(spark, location, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.when(id_remainder("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*fields).alias("leaf"), "n_chars", "source", "text").select(
+        "doc_id", "lang", "leaf", "source", "text", changed.alias("n_chars")).select(
+        "doc_id", "lang", "leaf", manifest.row_digest(*fields).alias("copied_leaf"))
+    proven = manifest.build_manifest(leaves, "leaf", "lang", "doc_id")
+    return (proven.withColumn("folded_root", manifest.folded_root(F.col("copied_leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root",
+                    F.sha2(F.concat_ws("", F.flatten("proof.others")), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def embedding_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Cluster of every embedding after five rounds over 40 centroids."""
+    return orchard.cluster_vectors(embedding_vectors(spark, location))
