@@ -46,14 +46,15 @@ def decimal_places(text: Column) -> Column:
     return F.when(significant == "", 0).otherwise(F.greatest(places, F.lit(0)))
 
 
-def parse_money(text: Column) -> tuple[Column, Column]:
-    """Read decimal text exactly at 18 decimals.
+def parse_money(text: Column, rounded: bool = False) -> tuple[Column, Column]:
+    """Read decimal text at 18 decimals.
 
     Returns ``(amount, well_formed)``: ``well_formed`` is true when the text
-    reads as a decimal number (exponent form included) that needs no more than
-    18 decimals and fits decimal(38,18); ``amount`` is null otherwise.
+    reads as a decimal number (exponent form included) that fits decimal(38,18)
+    and needs no more than 18 decimals.  With ``rounded``, further decimals are
+    rounded instead.  ``amount`` is null where the text is not well formed.
     """
     cast = text.try_cast(MONEY)
-    ok = F.coalesce(text.rlike(DECIMAL_TEXT) & (decimal_places(text) <= 18) & cast.isNotNull(),
-                    F.lit(False))
+    exact = F.lit(True) if rounded else decimal_places(text) <= 18
+    ok = F.coalesce(text.rlike(DECIMAL_TEXT) & exact & cast.isNotNull(), F.lit(False))
     return F.when(ok, cast), ok

@@ -145,8 +145,8 @@ def _fold_in_rounds(candidates: DataFrame, seed: DataFrame, edges, first: str) -
     transitions of its entity.  Returns ``attempt_id, accepted, state_before``."""
     n_rounds = rules.longest_path(edges, first)
     cut = _lineage_cut(candidates)
-    # Partitioned by entity once; every round joins the frontier against it without reshuffling it.
-    cands = cut(candidates.repartition("entity_id"))
+    # Attempts stay where they are; each round joins the frontier, one row for each entity, to them.
+    cands = cut(candidates)
     seq_type = candidates.schema["seq"].dataType
     frontier = (cands.select("entity_id").distinct()
                 .join(seed.select("entity_id", "state"), "entity_id", "left")

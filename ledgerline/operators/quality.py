@@ -39,20 +39,9 @@ def duplicate_keys_of_table(table: str, df: DataFrame, key_sets: list[list[str]]
     return union_all(parts)
 
 
-def orphan_rows(table: str, df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
-    """Rows of ``table`` whose ``column`` names no ``target_column`` value of ``target``.
-    A null reference passes.  ``table_name, row_id, column_name, value``, one per row id
-    (rows sharing an id are exact copies, so a ``distinct`` removes the repeats)."""
-    keys = target.select(F.col(target_column).alias("_ref")).distinct()
-    return (df.filter(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_ref"), "left_anti")
-            .select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                    F.lit(column).alias("column_name"), F.col(column).alias("value"))
-            .distinct())
-
-
 def dangling_references(references: list[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
-    """:func:`orphan_rows` for many references in one anti-join.
+    """Rows whose reference finds no row, for many references in one anti-join.
+    A null reference passes.  ``table_name, row_id, column_name, value``, one per row id.
 
     ``references``: ``(table, frame, column, target_table, target, target_column)``.
     Every reference becomes a ``(target_table, value)`` row and every referenced
@@ -130,14 +119,15 @@ DOMAIN_RULES: dict[str, dict] = {
         "lengths": {"aggregate_type": 50, "event_type": 100, "topic": 100, "actor": 256, "actor_role": 50},
         "uuids": ["id", "aggregate_id", "request_id", "trace_id"], "positive": [], "key": ["id"]},
     "api_requests": {
-        "enums": {}, "required": ["request_id", "received_at", "method", "path"], "lengths": {},
+        "enums": {}, "required": ["request_id", "received_at", "method", "path", "response_code"], "lengths": {},
         "uuids": [], "positive": [], "key": ["request_id"]},
     "bus_messages": {
         "enums": {}, "required": ["topic", "kafka_partition", "kafka_offset", "value", "received_at"],
         "lengths": {"topic": 100}, "uuids": [], "positive": [], "key": ["topic", "kafka_partition", "kafka_offset"]},
     "signing_calls": {
-        "enums": {}, "required": ["id", "payload_hash", "requested_at"], "lengths": {"payload_hash": 64, "tx_hash": 66},
-        "uuids": ["id", "settlement_id"], "positive": [], "key": ["id"]},
+        "enums": {},
+        "required": ["id", "payload_hash", "requested_at", "request_id", "trace_id", "actor", "actor_role"],
+        "lengths": {"payload_hash": 64, "tx_hash": 66}, "uuids": ["id", "settlement_id"], "positive": [], "key": ["id"]},
     "signing_shares": {
         "enums": {}, "required": ["round_id", "node_id", "answered_at"],
         "lengths": {"node_id": 50, "partial_signature": 256}, "uuids": ["round_id"], "positive": [],

@@ -2,9 +2,9 @@
 
 Each job reads a whole request log, decides every request in one distributed
 plan, and appends its outputs (business rows, outbox rows, audit rows,
-quarantined requests) to a store as one batch.  Ids of derived rows are hashed
-from the request, and each table is written with dynamic partition overwrite
-of the batch's own partition, so rerunning a batch adds nothing.  Every job
+quarantined requests) to a store as one batch, which readers see once it is
+complete.  Ids of derived rows are hashed from the request, and a batch
+overwrites only what it wrote itself, so rerunning it adds nothing.  Every job
 returns its per-request verdicts as written to the store.
 """
 
@@ -17,24 +17,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import rules
 from ledgerline.functions.ids import stable_uuid
 from ledgerline.operators import gateway as G
 from ledgerline.operators import ledger as L
 from ledgerline.operators import quality as QA
 from ledgerline.operators import quorum as Q
 from ledgerline.operators import reconcile as RC
-from ledgerline.operators import screening as SC
 from ledgerline.operators.lifecycle import invalid_initial_states
-from ledgerline.operators.outbox import event_topic, settlement_payload
+from ledgerline.plans import services as S
 from ledgerline.session import exact_decimals, run_dir
 from ledgerline.sources import read_table
-from ledgerline.sources import requests as R
-from ledgerline.sources.store import append_batch, insert_if_absent, read_batch, read_store, write_and_read
+from ledgerline.sources.store import append_batch, commit_batch, read_batch, read_store, write_and_read, write_batch
 
-LEDGER_ACTOR = "SYSTEM/ledger-service"
-SETTLEMENT_ACTOR = "SYSTEM/settlement-service"
-COMPLIANCE_ACTOR = "SYSTEM/compliance-engine"
 RECONCILER_ACTOR = "SYSTEM/reconciliation"
 
 
@@ -43,35 +37,17 @@ def batch_id_for(location: str, job: str) -> str:
     return hashlib.sha256(f"{job}|{location}".encode()).hexdigest()[:16]
 
 
-def with_ctx(df: DataFrame, default_actor: str) -> DataFrame:
-    """Replace the log's ids with the request context the stored rows carry: the
-    body's values when present, else the log's request and trace ids and the
-    service's own actor.  The log's id stays as ``log_request_id``."""
-    req = F.coalesce(F.col("body_request_id"), F.col("request_id"))
-    rest = [c for c in df.columns if c not in ("request_id", "trace_id", "actor", "actor_role")]
-    return df.select(F.col("request_id").alias("log_request_id"), *rest, req.alias("request_id"),
-                     F.coalesce(F.col("body_trace_id"), F.col("trace_id"), req).alias("trace_id"),
-                     F.coalesce(F.col("body_actor"), F.lit(default_actor)).alias("actor"),
-                     F.coalesce(F.col("body_actor_role"), F.lit("SYSTEM")).alias("actor_role"))
+def job_batch(job: str, location: str, batch_id: str | None) -> str:
+    """Name of a job's batch in the store.  Several jobs may share a store and the caller's batch ids."""
+    return f"{job}-{batch_id or batch_id_for(location, job)}"
 
 
-CTX = ["request_id", "trace_id", "actor", "actor_role"]
+def _replayed(spark: SparkSession, log: DataFrame, store: str, batch_id: str) -> DataFrame:
+    """Ids of the calls that the log answers from a stored response."""
+    answered = G.idempotent_responses(log, S.stored_responses(spark, store, batch_id))
+    return answered.filter(~F.col("executed")).select("request_id")
 
 
-def audit_rows(df: DataFrame, action, resource_type: str, resource_id, details, created_at,
-               key) -> DataFrame:
-    """Audit rows in the store's shape; ``df`` carries request_id, trace_id, actor, actor_role."""
-    return df.select(stable_uuid("audit", key).alias("id"), "request_id", "trace_id", "actor", "actor_role",
-                     action.alias("action"), F.lit(resource_type).alias("resource_type"),
-                     resource_id.alias("resource_id"), details.alias("details"), created_at.alias("created_at"))
-
-
-def _quarantine(rejected: DataFrame) -> DataFrame:
-    return rejected.select("request_id", "received_at", "reject_reason")
-
-
-# --------------------------------------------------------------------------- journals
-
 def post_journal_requests_job(spark: SparkSession, location: str, store: str,
                               batch_id: str | None = None) -> DataFrame:
     """Take logged journal requests through parsing, idempotency, reference checks
@@ -81,87 +57,18 @@ def post_journal_requests_job(spark: SparkSession, location: str, store: str,
 
     Verdicts: ``request_id, accepted, reject_reason, journal_id``.
     """
-    batch_id = batch_id or batch_id_for(location, "post_journal_requests")
+    batch_id = job_batch("post_journal_requests", location, batch_id)
     log = read_table(spark, location, "api_requests")
-    with exact_decimals(spark):
-        parsed = R.journal_requests(log)
-        replayed = (G.idempotent_responses(log, stored_responses(spark, store, batch_id))
-                    .filter(~F.col("executed")).select("request_id", F.lit(True).alias("_replayed")))
-        accounts = read_table(spark, location, "accounts").select(F.col("id").alias("_acc"))
-        codes = L.chart_codes(read_table(spark, location, "chart_of_accounts")).select(F.col("coa_code").alias("_code"))
-        checked = (parsed.join(replayed, "request_id", "left")
-                   .join(accounts.withColumnRenamed("_acc", "account_id").withColumn("_a1", F.lit(True)),
-                         "account_id", "left")
-                   .join(accounts.withColumnRenamed("_acc", "counterparty_id").withColumn("_a2", F.lit(True)),
-                         "counterparty_id", "left")
-                   .join(codes.withColumnRenamed("_code", "coa_code_debit").withColumn("_c1", F.lit(True)),
-                         "coa_code_debit", "left")
-                   .join(codes.withColumnRenamed("_code", "coa_code_credit").withColumn("_c2", F.lit(True)),
-                         "coa_code_credit", "left"))
-        reason = (F.when(F.col("_replayed"), F.lit("REPLAYED"))
-                  .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-                  .when(F.col("_a1").isNull() | F.col("_a2").isNull(), F.lit("UNKNOWN_ACCOUNT"))
-                  .when(F.col("_c1").isNull() | F.col("_c2").isNull(), F.lit("UNKNOWN_CODE")))
-        decided = write_and_read(checked.select("*", reason.alias("_reason")).drop("reject_reason")
-                                 .withColumnRenamed("_reason", "reject_reason"),
-                                 store, "journal_requests", batch_id)
-        accepted = with_ctx(decided.filter(F.col("reject_reason").isNull()).withColumn(
-            "journal_id", stable_uuid("journal", F.col("request_id"))), LEDGER_ACTOR)
-        legs = L.post_legs(accepted.select(
-            "log_request_id", "journal_id", "account_id", "counterparty_id", "coa_code_debit", "coa_code_credit",
-            "amount", "currency", "entry_type", "reference_id", "narrative", "received_at", *CTX))
-        legs = legs.select(stable_uuid("leg", F.col("log_request_id"), F.col("side")).alias("id"), "journal_id",
-                           "account_id", "coa_code", "currency", "debit", "credit", "entry_type", "reference_id",
-                           "narrative", F.col("received_at").alias("created_at"), "request_id", "trace_id",
-                           "actor", "actor_role")
-        # Balance admission against legs already stored under the same journal ids.
-        stored = read_store(spark, store, "journal_entries", schemas.TABLES["journal_entries"], batch_id)
-        admitted = L.admit_journals(legs.select("id", "journal_id", "debit", "credit"),
-                                    stored.select("id", "journal_id", "debit", "credit"))
-        new_legs = insert_if_absent(legs.join(admitted.filter("accepted").select("id"), "id", "left_semi"),
-                                    stored, ["id"])
-        audit = audit_rows(accepted, F.lit("journal.create"), "journal", F.col("journal_id"),
-                           F.to_json(F.struct("entry_type", F.col("amount").cast("string").alias("amount"),
-                                              "currency")),
-                           F.col("received_at"), F.col("journal_id"))
-        verdicts = decided.select("request_id", F.col("reject_reason").isNull().alias("accepted"),
-                                  "reject_reason",
-                                  F.when(F.col("reject_reason").isNull(),
-                                         stable_uuid("journal", F.col("request_id"))).alias("journal_id"))
-        responses = _first_responses(spark, log, store, batch_id)
-        append_batch(new_legs, store, "journal_entries", batch_id)
-        append_batch(audit, store, "audit_events", batch_id)
-        append_batch(_quarantine(decided.filter(F.col("reject_reason").isNotNull())), store,
-                     "quarantined_journal_requests", batch_id)
-        append_batch(responses, store, "idempotency_keys", batch_id)
+    verdicts, tables = S.post_journals(spark, log, location, store, batch_id, _replayed(spark, log, store, batch_id))
+    write_batch(spark, store, batch_id, tables, {"idempotency_keys": S.first_responses(spark, log, store, batch_id)})
     return verdicts
 
 
-def stored_responses(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
-    """Responses that other batches stored by idempotency key."""
-    return read_store(spark, store, "idempotency_keys",
-                      "key string, response_code int, response_body string, created_at timestamp", batch_id)
-
-
-def _first_responses(spark: SparkSession, log: DataFrame, store: str, batch_id: str) -> DataFrame:
-    """First storable response per idempotency key (``key, response_code, response_body, created_at``)."""
-    keyed = log.filter(F.col("idempotency_key").isNotNull() & (F.col("idempotency_key") != "")
-                       & ~F.col("response_code").isin(rules.UNCACHED_CODES))
-    first = (keyed.groupBy("idempotency_key")
-             .agg(F.min(F.struct("received_at", "request_id", "response_code", "response_body")).alias("_f"))
-             .select(F.col("idempotency_key").alias("key"), F.col("_f.response_code").alias("response_code"),
-                     F.col("_f.response_body").alias("response_body"),
-                     F.col("_f.received_at").alias("created_at")))
-    return insert_if_absent(first, stored_responses(spark, store, batch_id), ["key"])
-
-
 def post_journal_requests(spark: SparkSession, location: str) -> DataFrame:
     """Batch job over the logged journal requests, writing to a fresh store below the shared folder."""
     return post_journal_requests_job(spark, location, run_dir(spark, "post-journal-requests"))
 
 
-# --------------------------------------------------------------------------- settlements
-
 def create_settlement_requests_job(spark: SparkSession, location: str, store: str,
                                    batch_id: str | None = None) -> DataFrame:
     """Turn logged settlement requests into a parent transaction (skipped when its
@@ -170,70 +77,10 @@ def create_settlement_requests_job(spark: SparkSession, location: str, store: st
 
     Verdicts: ``request_id, accepted, reject_reason, settlement_type, currency, settlement_id``.
     """
-    batch_id = batch_id or batch_id_for(location, "create_settlement_requests")
+    batch_id = job_batch("create_settlement_requests", location, batch_id)
     log = read_table(spark, location, "api_requests")
-    with exact_decimals(spark):
-        parsed = R.settlement_requests(log)
-        replayed = (G.idempotent_responses(log, stored_responses(spark, store, batch_id))
-                    .filter(~F.col("executed")).select("request_id", F.lit(True).alias("_replayed")))
-        accounts = read_table(spark, location, "accounts").select(F.col("id").alias("_acc"))
-        checked = (parsed.join(replayed, "request_id", "left")
-                   .join(accounts.withColumnRenamed("_acc", "sender_account_id").withColumn("_s", F.lit(True)),
-                         "sender_account_id", "left")
-                   .join(accounts.withColumnRenamed("_acc", "receiver_account_id").withColumn("_r", F.lit(True)),
-                         "receiver_account_id", "left"))
-        reason = (F.when(F.col("_replayed"), F.lit("REPLAYED"))
-                  .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-                  .when(F.col("_s").isNull() | F.col("_r").isNull(), F.lit("UNKNOWN_ACCOUNT")))
-        decided = write_and_read(checked.withColumn("_reason", reason).drop("reject_reason")
-                                 .withColumnRenamed("_reason", "reject_reason")
-                                 .withColumn("settlement_id", F.when(F.col("reject_reason").isNull(),
-                                                                     stable_uuid("settlement", F.col("request_id")))),
-                                 store, "settlement_requests", batch_id)
-        ok = with_ctx(decided.filter(F.col("reject_reason").isNull()).select(
-            "*", F.coalesce("transaction_id", stable_uuid("transaction", F.col("request_id"))).alias("tx_id"),
-            F.coalesce("body_idempotency_key", F.concat(F.lit("stl-"), F.col("settlement_id"))).alias("tx_key")),
-            SETTLEMENT_ACTOR)
-        ctx = CTX
-        transactions = ok.select(F.col("tx_id").alias("id"), F.col("sender_account_id").alias("account_id"),
-                                 F.lit("settlement").alias("tx_type"), "amount", "currency",
-                                 F.col("receiver_account_id").alias("counterparty_id"),
-                                 F.col("tx_key").alias("idempotency_key"),
-                                 F.col("received_at").alias("created_at"), *ctx)
-        stored_tx = read_store(spark, store, "transactions",
-                               "id string, idempotency_key string", batch_id)
-        new_tx = insert_if_absent(transactions, stored_tx, ["idempotency_key"], ["created_at", "id"])
-        settlements = ok.select(F.col("settlement_id").alias("id"), F.col("tx_id").alias("transaction_id"),
-                                "settlement_type", "sender_account_id", "receiver_account_id", "amount",
-                                "currency", F.col("received_at").alias("created_at"), *ctx)
-        event_id = stable_uuid("settlement-event", F.col("settlement_id"), F.lit("PENDING"))
-        events = ok.select(event_id.alias("id"), "settlement_id", F.lit("PENDING").alias("status"),
-                           F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("tx_hash"),
-                           F.lit(None).cast("bigint").alias("block_number"),
-                           F.col("received_at").alias("created_at"), *ctx)
-        payload = settlement_payload(F.lit("PENDING"), F.col("settlement_id"), F.col("tx_id"),
-                                     F.col("amount_text"), F.col("currency"), F.lit(None).cast("string"),
-                                     F.lit(None).cast("string"), F.lit(None).cast("bigint"))
-        outbox = ok.select(stable_uuid("outbox", event_id).alias("id"), F.col("settlement_id").alias("aggregate_id"),
-                           F.lit("settlement").alias("aggregate_type"),
-                           F.lit("settlement.created").alias("event_type"),
-                           F.lit("settlement.created").alias("topic"), payload.alias("payload"),
-                           F.col("received_at").alias("created_at"),
-                           F.lit(None).cast("timestamp").alias("published_at"), *ctx)
-        audit = audit_rows(ok, F.lit("settlement.create"), "settlement", F.col("settlement_id"),
-                           F.to_json(F.struct(F.lit("PENDING").alias("status"),
-                                              F.col("amount_text").alias("amount"))),
-                           F.col("received_at"), F.col("settlement_id"))
-        verdicts = decided.select("request_id", F.col("reject_reason").isNull().alias("accepted"), "reject_reason",
-                                  "settlement_type", "currency", "settlement_id")
-        append_batch(new_tx, store, "transactions", batch_id)
-        append_batch(settlements, store, "settlements", batch_id)
-        append_batch(events, store, "settlement_events", batch_id)
-        append_batch(outbox, store, "outbox_events", batch_id)
-        append_batch(audit, store, "audit_events", batch_id)
-        append_batch(_quarantine(decided.filter(F.col("reject_reason").isNotNull())), store,
-                     "quarantined_settlement_requests", batch_id)
-        append_batch(_first_responses(spark, log, store, batch_id), store, "idempotency_keys", batch_id)
+    verdicts, tables = S.create_settlements(spark, log, location, store, batch_id, _replayed(spark, log, store, batch_id))
+    write_batch(spark, store, batch_id, tables, {"idempotency_keys": S.first_responses(spark, log, store, batch_id)})
     return verdicts
 
 
@@ -242,51 +89,17 @@ def create_settlement_requests(spark: SparkSession, location: str) -> DataFrame:
     return create_settlement_requests_job(spark, location, run_dir(spark, "create-settlement-requests"))
 
 
-# --------------------------------------------------------------------------- transitions
-
 def admit_settlement_events_job(spark: SparkSession, location: str, store: str,
                                 batch_id: str | None = None) -> DataFrame:
     """Replay logged transition requests against the state machine and quorum
-    gate, starting from the exported events and those that earlier batches
-    stored; append each accepted transition as a settlement event with its
-    outbox and audit rows.  Verdicts: ``request_id, settlement_id, status,
+    gate, starting from the exported events and the changes that batches with
+    earlier calls stored; append each accepted transition as a settlement event
+    with its outbox and audit rows.  Verdicts: ``request_id, settlement_id, status,
     accepted, reject_reason``."""
-    from ledgerline.plans.lifecycle import settlement_verdicts
-
-    batch_id = batch_id or batch_id_for(location, "admit_settlement_events")
-
-    def with_stored(table: str, key: str) -> DataFrame:
-        """The exported table, where the store knows nothing newer about a settlement."""
-        exported = read_table(spark, location, table)
-        stored = read_store(spark, store, table, schemas.TABLES[table], batch_id).select(*exported.columns)
-        return exported.join(stored.select(key), key, "left_anti").select(*exported.columns).unionByName(stored)
-
-    verdicts = write_and_read(settlement_verdicts(read_table(spark, location, "api_requests"),
-                                                  with_stored("settlements", "id"),
-                                                  with_stored("settlement_events", "settlement_id"),
-                                                  read_table(spark, location, "mpc_signatures")),
-                              store, "transition_attempts", batch_id)
-    ok = with_ctx(verdicts.filter("accepted"), SETTLEMENT_ACTOR)
-    ctx = CTX
-    event_id = stable_uuid("settlement-event", F.col("log_request_id"))
-    events = ok.select(event_id.alias("id"), "settlement_id", "status", "reason", "tx_hash", "block_number",
-                       F.col("received_at").alias("created_at"), *ctx)
-    topic = event_topic(F.col("status"))
-    outbox = ok.select(stable_uuid("outbox", event_id).alias("id"), F.col("settlement_id").alias("aggregate_id"),
-                       F.lit("settlement").alias("aggregate_type"), topic.alias("event_type"), topic.alias("topic"),
-                       settlement_payload(F.col("status"), F.col("settlement_id"), F.lit(None).cast("string"),
-                                          F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("reason"),
-                                          F.col("tx_hash"), F.col("block_number")).alias("payload"),
-                       F.col("received_at").alias("created_at"), F.lit(None).cast("timestamp").alias("published_at"),
-                       *ctx)
-    audit = audit_rows(ok, F.concat(F.lit("settlement.transition."), F.lower("status")), "settlement",
-                       F.col("settlement_id"),
-                       F.to_json(F.struct("status", "reason", "tx_hash", "block_number")),
-                       F.col("received_at"), F.col("log_request_id"))
-    append_batch(events, store, "settlement_events", batch_id)
-    append_batch(outbox, store, "outbox_events", batch_id)
-    append_batch(audit, store, "audit_events", batch_id)
-    return verdicts.select("request_id", "settlement_id", "status", "accepted", "reject_reason")
+    batch_id = job_batch("admit_settlement_events", location, batch_id)
+    verdicts, tables = S.move_settlements(spark, read_table(spark, location, "api_requests"), location, store, batch_id)
+    write_batch(spark, store, batch_id, tables)
+    return verdicts
 
 
 def admit_settlement_events(spark: SparkSession, location: str) -> DataFrame:
@@ -294,29 +107,12 @@ def admit_settlement_events(spark: SparkSession, location: str) -> DataFrame:
     return admit_settlement_events_job(spark, location, run_dir(spark, "admit-settlement-events"))
 
 
-# --------------------------------------------------------------------------- screening
-
 def screen_entities_job(spark: SparkSession, location: str, store: str, batch_id: str | None = None) -> DataFrame:
     """Decide every logged screening request; append one screening row and one
     ``compliance.screen`` audit row per decided request."""
-    batch_id = batch_id or batch_id_for(location, "screen_entities")
-    reqs = R.screening_requests(read_table(spark, location, "api_requests"))
-    decided = write_and_read(SC.screen_requests(reqs, read_table(spark, location, "watchlist_entries")),
-                             store, "screening_decisions", batch_id)
-    ok = (decided.filter(F.col("reject_reason").isNull())
-          .join(reqs.select("request_id", "received_at", "trace_id", "body_request_id", "body_trace_id",
-                            "body_actor", "body_actor_role"), "request_id")
-          )
-    ok = with_ctx(ok, COMPLIANCE_ACTOR).withColumn("screening_id", stable_uuid("screening", F.col("log_request_id")))
-    ctx = CTX
-    screenings = ok.select(F.col("screening_id").alias("id"), "entity_id", "screening_type",
-                           "is_cleared", "reason", "screening_reference",
-                           F.col("received_at").alias("screened_at"), *ctx)
-    audit = audit_rows(ok, F.lit("compliance.screen"), "compliance_screening", F.col("screening_id"),
-                       F.to_json(F.struct("entity_id", "screening_type", "is_cleared")),
-                       F.col("received_at"), F.col("screening_id"))
-    append_batch(screenings, store, "compliance_screenings", batch_id)
-    append_batch(audit, store, "audit_events", batch_id)
+    batch_id = job_batch("screen_entities", location, batch_id)
+    decided, tables = S.screen_calls(spark, read_table(spark, location, "api_requests"), location, store, batch_id)
+    write_batch(spark, store, batch_id, tables)
     return decided
 
 
@@ -325,14 +121,41 @@ def screen_entities(spark: SparkSession, location: str) -> DataFrame:
     return screen_entities_job(spark, location, run_dir(spark, "screen-entities"))
 
 
-# --------------------------------------------------------------------------- signing
+def process_gateway_log_job(spark: SparkSession, location: str, registry: DataFrame, store: str,
+                            batch_id: str | None = None, log: DataFrame | None = None) -> DataFrame:
+    """Take a gateway log through login, route permission, stored responses and the
+    named service, and store what each call changes.
+
+    ``registry`` holds the principals (``credential_id, actor, role``); ``log`` is
+    the batch's part of the log (default: the whole exported log).  Batches are
+    consecutive parts: each starts from the responses and settlement states that
+    batches with earlier calls stored, so cutting the log differently changes no
+    outcome, and a repeated batch replaces its own rows.  Calls stopped before their
+    service change nothing but, by their key, which response later calls get.
+
+    Returns ``request_id, outcome, replayed_from``: what the gateway answered itself
+    (:func:`ledgerline.operators.gateway.gate_calls`), else the service's reason to
+    reject the call, else ``DONE``."""
+    log = read_table(spark, location, "api_requests") if log is None else log
+    batch_id = job_batch("process_gateway_log", location, batch_id)
+    responses = S.only_earlier(S.stored_responses(spark, store, batch_id), "created_at", "request_id", log)
+    calls = write_and_read(G.gate_calls(log, registry, responses), store, "gateway_calls", batch_id)
+    served = calls.filter(F.col("outcome").isNull()).select(*log.columns)
+    decided = [service(spark, served, location, store, batch_id)
+               for service in (S.post_journals, S.create_settlements, S.move_settlements, S.screen_calls)]
+    write_batch(spark, store, batch_id, *(tables for _, tables in decided),
+                {"idempotency_keys": S.response_rows(calls.filter("stores"))})
+    rejected = QA.union_all([verdicts.select("request_id", "reject_reason") for verdicts, _ in decided])
+    return calls.join(rejected.filter(F.col("reject_reason").isNotNull()), "request_id", "left").select(
+        "request_id", F.coalesce("outcome", "reject_reason", F.lit("DONE")).alias("outcome"), "replayed_from")
+
 
 def sign_settlement_job(spark: SparkSession, location: str, store: str, rounds: DataFrame, shares: DataFrame,
                         batch_id: str | None = None) -> DataFrame:
     """Decide signing rounds and persist the shares of successful rounds that name
     a known settlement (first writer wins per settlement and signer).  Returns the
     round decisions with their combined digest."""
-    batch_id = batch_id or batch_id_for(location, "sign_settlement_requests")
+    batch_id = job_batch("sign_settlement_requests", location, batch_id)
     decided = Q.signing_rounds(rounds, shares)
     digests = Q.share_digests(rounds, shares).select("tx_id", "combined_signature", "tx_hash")
     existing = read_table(spark, location, "mpc_signatures").select("settlement_id", "signer_id").unionByName(
@@ -343,13 +166,10 @@ def sign_settlement_job(spark: SparkSession, location: str, store: str, rounds:
         stable_uuid("signature", F.col("settlement_id"), F.col("signer_id")).alias("id"), "settlement_id",
         "signer_id", "signature_share", "tx_id")
     out = decided.join(digests, "tx_id", "left")
-    append_batch(kept, store, "mpc_signatures", batch_id)
-    append_batch(out, store, "signing_rounds", batch_id)
+    write_batch(spark, store, batch_id, {"mpc_signatures": kept, "signing_rounds": out})
     return read_batch(spark, store, "signing_rounds", batch_id)
 
 
-# --------------------------------------------------------------------------- reconciliation
-
 def run_reconciliation_job(spark: SparkSession, location: str, store: str, reported=None,
                            journal: DataFrame | None = None, events: DataFrame | None = None,
                            run_id: str | None = None) -> DataFrame:
@@ -375,7 +195,8 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
         return spark.createDataFrame([(run_id, "FULL", status, total, mismatches, started, completed, *ctx)],
                                      schemas.RECONCILIATION_RUNS)
 
-    append_batch(run_row("RUNNING", 0, 0, None), store, "reconciliation_runs", f"{run_id}-0")
+    write_batch(spark, store, f"{run_id}-0", {"reconciliation_runs": run_row("RUNNING", 0, 0, None)})
+    result = f"{run_id}-1"
     # Deduplicated once for all checks and kept only during the run.  A lazy frame would be
     # deduplicated once per check, because each check pushes another filter into it.
     legs = L.reconciliation_legs(journal).persist()
@@ -389,25 +210,24 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
                                              RC.negative_asset_balances(known, chart),
                                              invalid_initial_states(events))
             rows = RC.mismatch_records(findings, run_id, started)
-            append_batch(rows, store, "reconciliation_mismatches", run_id)
-            stored = read_batch(spark, store, "reconciliation_mismatches", run_id)
+            stored = write_and_read(rows, store, "reconciliation_mismatches", result)
             summary = RC.reconciliation_summary(stored, RC.balance_keys(replayed, rep)).first()
         done = dt.datetime.now(dt.timezone.utc)
-        append_batch(run_row(summary["status"], summary["total_checked"], summary["mismatches"], done),
-                     store, "reconciliation_runs", f"{run_id}-1")
         details = (f'{{"status": "{summary["status"]}", "total_checked": {summary["total_checked"]}, '
                    f'"mismatches": {summary["mismatches"]}}}')
         audit = spark.createDataFrame(
             [(str(uuid.uuid5(uuid.NAMESPACE_URL, f"audit|{run_id}")), run_id, run_id, RECONCILER_ACTOR, "SYSTEM",
               "reconciliation.complete", "reconciliation_run", run_id, details, done)], schemas.AUDIT_EVENTS)
-        append_batch(audit, store, "audit_events", run_id)
+        write_batch(spark, store, result, {"audit_events": audit, "reconciliation_runs": run_row(
+            summary["status"], summary["total_checked"], summary["mismatches"], done)})
     except Exception:
-        append_batch(run_row("ERROR", 0, 0, dt.datetime.now(dt.timezone.utc)), store, "reconciliation_runs",
-                     f"{run_id}-1")
+        failed = run_row("ERROR", 0, 0, dt.datetime.now(dt.timezone.utc))
+        none = spark.createDataFrame([], schemas.RECONCILIATION_MISMATCHES)
+        write_batch(spark, store, result, {"reconciliation_mismatches": none, "reconciliation_runs": failed})
         raise
     finally:
         legs.unpersist()
-    return (read_batch(spark, store, "reconciliation_runs", f"{run_id}-1")
+    return (read_batch(spark, store, "reconciliation_runs", result)
             .select("run_type", "status", "total_checked", "mismatches"))
 
 
@@ -416,8 +236,6 @@ def run_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return run_reconciliation_job(spark, location, run_dir(spark, "reconciliation"))
 
 
-# --------------------------------------------------------------------------- quarantine
-
 def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
                             batch_id: str | None = None) -> DataFrame:
     """Load every table with its fixed schema and split off rows that break a
@@ -429,7 +247,7 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
     """
     from ledgerline.plans.quality import STORE_KEYS, STORE_REFERENCES
 
-    batch_id = batch_id or batch_id_for(location, "quarantine_bad_rows")
+    batch_id = job_batch("quarantine_bad_rows", location, batch_id)
     tables = {t: read_table(spark, location, t) for t in QA.DOMAIN_RULES}
     summaries = []
     for table, df in tables.items():
@@ -454,6 +272,7 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
         append_batch(judged.filter(F.size("problems") == 0).drop("problems"), store, f"clean/{table}", batch_id)
         append_batch(judged.filter(F.size("problems") > 0), store, f"quarantine/{table}", batch_id)
         summaries.append((table, judged))
+    commit_batch(spark, store, batch_id)
     parts = []
     for table, judged in summaries:
         clean = judged.filter(F.size("problems") == 0).select(F.lit(1).alias("c"), F.lit(0).alias("q"))

@@ -35,23 +35,15 @@ def invalid_legs(spark: SparkSession, location: str) -> DataFrame:
     return L.invalid_legs(read_table(spark, location, "journal_entries"))
 
 
-# Up to this many requested accounts are broadcast into the journal scan.
-MAX_REQUESTED_ACCOUNTS = 200_000
-
-
 def balance_reads(spark: SparkSession, location: str) -> DataFrame:
     """Answer every logged ``GET /v1/ledger/balance/{account}`` with the account's
     USD balances by chart code (over the whole journal).
 
-    A balance depends only on the account's own legs, so when the log asks for
-    a bounded set of accounts that set is broadcast and semi-joined into the
-    journal before deduplication: only the requested accounts' legs are
-    shuffled.  Above the bound every balance is computed and joined."""
+    A balance depends only on the account's own legs, so only the requested
+    accounts' legs are deduplicated and summed."""
     requests = R.balance_requests(read_table(spark, location, "api_requests"))
-    journal = read_table(spark, location, "journal_entries")
-    wanted = requests.select("account_id").distinct()
-    if wanted.limit(MAX_REQUESTED_ACCOUNTS + 1).count() <= MAX_REQUESTED_ACCOUNTS:
-        journal = journal.join(F.broadcast(wanted), "account_id", "left_semi")
+    journal = read_table(spark, location, "journal_entries").join(
+        requests.select("account_id").distinct(), "account_id", "left_semi")
     with exact_decimals(spark):
         balances = L.account_balances(journal, read_table(spark, location, "accounts"),
                                       read_table(spark, location, "chart_of_accounts"))

@@ -54,9 +54,3 @@ def negative_asset_balances_sql() -> str:
     """Reference SQL of :func:`negative_asset_balances`."""
     from ledgerline.plans.ledger import ACCOUNT_BALANCES_SQL
     return NEGATIVE_ASSET_BALANCES_SQL.format(account_balances=ACCOUNT_BALANCES_SQL)
-
-
-def summarize(findings: DataFrame, keys: DataFrame) -> DataFrame:
-    """Run summary (status, checks, findings) of a findings table and its balance keys."""
-    return RC.reconciliation_summary(findings, keys)
-

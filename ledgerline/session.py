@@ -11,6 +11,19 @@ PRECISION_LOSS = "spark.sql.decimalOperations.allowPrecisionLoss"
 
 
 @contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    """Hold a session setting for a while, then restore it."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
 def exact_decimals(spark: SparkSession):
     """Build plans in which decimal(38,18) arithmetic keeps all 18 decimals.
 
@@ -20,15 +33,7 @@ def exact_decimals(spark: SparkSession):
     to hold while the plan is built; it is restored afterwards.  Overflow beyond
     20 integer digits raises under ANSI mode instead of rounding.
     """
-    previous = spark.conf.get(PRECISION_LOSS, None)
-    spark.conf.set(PRECISION_LOSS, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(PRECISION_LOSS)
-        else:
-            spark.conf.set(PRECISION_LOSS, previous)
+    return session_setting(spark, PRECISION_LOSS, "false")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -8,8 +8,6 @@ pushdown reach the Parquet reader and no job pays for schema inference.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import TABLES
@@ -32,10 +30,7 @@ def read_stream(spark: SparkSession, location: str, name: str,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A file source needs a folder or a pattern; this pattern matches only the table itself,
+    # be it a folder or a single file, in any file system.
     path = table_path(location, name)
-    # A table exported as a single local file is read through its parent folder
-    # with a glob filter, because a file source needs a directory to watch.
-    if os.path.isfile(path):
-        return (reader.option("pathGlobFilter", f"{name}.parquet")
-                .parquet(location))
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline import schemas
 from ledgerline.functions.ids import stable_uuid
 from ledgerline.operators import events as EV
-from ledgerline.sources import read_table
 from ledgerline.sources.events import SETTLEMENT_TOPICS, read_events
-from ledgerline.sources.store import append_batch, read_store
+from ledgerline.sources.store import read_store, write_batch
 from ledgerline.streaming import run_until_drained
 
 
@@ -31,18 +30,17 @@ def consume_batch(batch: DataFrame, epoch_id: int, store: str, group: str) -> No
     tag = f"{group}-{epoch_id}"
     # Read once per micro-batch; the quarantine, audit and marker writes all use it.
     batch.persist()
-    append_batch(batch.filter("malformed").groupBy(*EV.POSITION).agg(F.min("received_at").alias("received_at")), store,
-                 "quarantined_messages", tag)
+    malformed = batch.filter("malformed").groupBy(*EV.POSITION).agg(F.min("received_at").alias("received_at"))
     done = read_store(batch.sparkSession, store, "processed_events", schemas.PROCESSED_EVENTS, tag)
     new = (EV.first_delivery(batch.filter(~F.col("malformed")))
            .join(done.filter(F.col("consumer_group") == group).select("event_id"), "event_id", "left_anti").persist())
     audit = EV.consumed_audit_rows(new.withColumnRenamed("received_at", "created_at"), keep=["created_at"]).select(
         stable_uuid("audit", F.lit(group), F.col("resource_id")).alias("id"), "request_id", "trace_id", "actor",
         "actor_role", "action", "resource_type", "resource_id", "details", "created_at")
-    append_batch(audit, store, "audit_events", tag)
-    append_batch(new.select(stable_uuid("processed", F.col("event_id"), F.lit(group)).alias("id"), "event_id",
-                            F.lit(group).alias("consumer_group"), F.col("received_at").alias("processed_at")),
-                 store, "processed_events", tag)
+    markers = new.select(stable_uuid("processed", F.col("event_id"), F.lit(group)).alias("id"), "event_id",
+                         F.lit(group).alias("consumer_group"), F.col("received_at").alias("processed_at"))
+    write_batch(batch.sparkSession, store, tag, {
+        "quarantined_messages": malformed, "audit_events": audit, "processed_events": markers})
     new.unpersist()
     batch.unpersist()
 
@@ -76,12 +74,3 @@ def consume_settlement_events(spark: SparkSession, location: str, group: str = "
     work = run_dir(spark, "consumer")
     run_until_drained(start_consumer(spark, location, f"{work}/store", f"{work}/checkpoint", group))
     return consumed_audit(spark, f"{work}/store")
-
-
-def dedup_events_within_horizon(spark: SparkSession, location: str, horizon: str = "1 day") -> DataFrame:
-    """Deliveries without those that repeat an event within ``horizon`` of its previous
-    delivery (by ``received_at``): only markers that recent need to be kept.  New
-    events always pass, however late, and so does a copy after a longer pause."""
-    decoded = EV.decode_events(read_table(spark, location, "bus_messages")).filter(~F.col("malformed"))
-    return (EV.first_within_horizon(decoded, horizon)
-            .select("event_id", *EV.POSITION, "event_type", "received_at"))

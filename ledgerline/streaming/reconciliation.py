@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline import schemas
 from ledgerline.plans.jobs import run_reconciliation_job
 from ledgerline.sources import read_stream
-from ledgerline.sources.store import append_batch, read_store
+from ledgerline.sources.store import read_store, write_batch
 from ledgerline.streaming import run_until_drained
 
 SOURCES = ["journal_entries", "settlement_events"]
@@ -34,9 +34,8 @@ def reconcile_now(spark: SparkSession, location: str, store: str, reported=None,
 def store_and_reconcile(batch: DataFrame, epoch_id: int, location: str, store: str, checkpoint: str,
                         reported=None) -> None:
     """What one micro-batch does; repeating it leaves the store as after the first time."""
-    for table in SOURCES:
-        append_batch(batch.filter(F.col(table).isNotNull()).select(f"{table}.*"), store, f"received/{table}",
-                     str(epoch_id))
+    write_batch(batch.sparkSession, store, str(epoch_id), {
+        f"received/{table}": batch.filter(F.col(table).isNotNull()).select(f"{table}.*") for table in SOURCES})
     run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint}|{epoch_id}"))
     reconcile_now(batch.sparkSession, location, store, reported, run_id)
 

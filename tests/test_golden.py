@@ -112,8 +112,8 @@ def test_quorum_time_is_the_second_signature(spark):
         {"id": "g2", "settlement_id": "s1", "signer_id": "SIGNER_2", "signed_at": at(1)},
         {"id": "g3", "settlement_id": "s1", "signer_id": "SIGNER_3", "signed_at": at(2)},
         {"id": "g4", "settlement_id": "s2", "signer_id": "SIGNER_1", "signed_at": at(1)}])
-    got = {r["settlement_id"]: r["quorum_at"] for r in Q.quorum_times(sigs).collect()}
-    assert got == {"s1": at(2).replace(tzinfo=None)}
+    got = {r["settlement_id"]: r["first_times"] for r in Q.earliest_signatures(sigs).collect()}
+    assert got == {"s1": [at(1).replace(tzinfo=None), at(2).replace(tzinfo=None)], "s2": [at(1).replace(tzinfo=None)]}
 
 
 def test_quorum_status_thresholds(spark):
@@ -375,18 +375,3 @@ def test_balances_do_not_depend_on_partitioning(spark, sf001):
                                       accounts.repartition(3), chart(spark))
     cols = base.columns
     assert spark_rows(base, cols) == spark_rows(shuffled, cols)
-
-
-def test_lookup_paths_agree_above_and_below_the_bound(spark, sf001, monkeypatch):
-    from ledgerline.plans import ledger as pl
-    from ledgerline.plans import lifecycle as pc
-    from tests.compare import spark_rows
-
-    queries = [pl.balance_reads, pc.settlement_reads, pc.check_transition_pairs]
-    narrow = {q.__name__: q(spark, sf001) for q in queries}
-    expected = {name: spark_rows(df, df.columns) for name, df in narrow.items()}
-    monkeypatch.setattr(pl, "MAX_REQUESTED_ACCOUNTS", 0)
-    monkeypatch.setattr(pc, "MAX_LOOKED_UP", 0)
-    for q in queries:
-        df = q(spark, sf001)
-        assert spark_rows(df, df.columns) == expected[q.__name__], q.__name__

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators import events as EV
 from ledgerline.plans import ledger as PL
 from ledgerline.plans import lifecycle as PC
+from ledgerline.schemas import DEAD_LETTERS
 from ledgerline.sources import read_table
+from ledgerline.sources.events import Message
 from ledgerline.streaming import run_until_drained
 from ledgerline.streaming.balances import current_balances, start_balances
 from ledgerline.streaming.consumer import consumed_audit, start_consumer
-from ledgerline.streaming.relay import relay_batch, start_relay
+from ledgerline.streaming.recent_events import start_recent_events
+from ledgerline.streaming.relay import relay_batch, replay_dead_letters, start_relay
 from ledgerline.streaming.settlement_states import start_settlement_states
 from tests.compare import spark_rows
+from tests.rows import at, event, table
 
 STATIC = ["accounts", "chart_of_accounts", "settlements", "settlement_events", "mpc_signatures"]
 
@@ -87,23 +93,63 @@ def test_consumer_takes_the_first_delivery_in_any_order(spark, sf001):
     assert audit.exceptAll(first.select(*audit.columns)).count() == 0 and audit.count() == first.count()
 
 
-def test_failed_sends_become_dead_letters(spark, sf001):
-    """A bus that refuses one topic, made up for the test."""
-    sent = []
+def bus(refuses):
+    """A bus made up for the test that refuses some messages, at once or when asked for the result."""
 
-    def send(messages):
-        topics = {r["topic"] for r in messages.select("topic").distinct().collect()}
-        if "settlement.created" in topics:
-            raise RuntimeError("topic refused")
-        sent.extend(topics)
+    def connect():
+        def send(message):
+            if refuses(message):
+                if message.event_id[-1] in "01234567":
+                    raise RuntimeError("topic refused")
+                return lambda: 1 / 0
+            return lambda: None
 
-    store = tempfile.mkdtemp(prefix="relay-")
+        return send
+
+    return connect
+
+
+def test_each_failed_send_becomes_one_dead_letter(spark, sf001):
     outbox = read_table(spark, sf001, "outbox_events")
-    relay_batch(outbox, 0, store, None, send)
-    dead = spark.read.parquet(f"{store}/dead_letter_queue")
-    refused = outbox.filter("published_at is null and topic = 'settlement.created'").count()
-    assert dead.filter(F.col("error_message") == "send failed: topic refused").count() == refused > 0
-    assert sent and "settlement.created" not in sent
+    pending = outbox.filter("published_at is null")
+    for refuses in (lambda m: m.topic == "settlement.created", lambda m, bad=pending.first()["id"]: m.event_id == bad):
+        store = tempfile.mkdtemp(prefix="relay-")
+        relay_batch(outbox, 0, store, bus(refuses))
+        dead = spark.read.parquet(f"{store}/dead_letter_queue").collect()
+        refused = {r["id"] for r in pending.collect() if refuses(Message(r["id"], r["topic"], None, "", 1))}
+        assert sorted(r["source_id"] for r in dead) == sorted(refused) != []
+        assert {r["error_message"] for r in dead} <= {"send failed: topic refused", "send failed: division by zero"}
+        sent = spark.read.parquet(f"{store}/messages")
+        assert sent.filter("error is null").count() == pending.count() - len(refused)
+
+
+def test_dead_letters_are_sent_until_resolved_or_used_up(spark, sf001, tmp_path):
+    """Letters succeed at the send that their id's last digit names; made up for the test."""
+    outbox, store, log = read_table(spark, sf001, "outbox_events"), str(tmp_path / "store"), tmp_path / "sends"
+    log.mkdir()
+    relay_batch(outbox, 0, store, bus(lambda m: True))
+    letters = spark.read.schema(DEAD_LETTERS).parquet(f"{store}/dead_letter_queue")
+
+    def connect():
+        def send(message):
+            (log / f"{message.event_id}-{message.attempt}").touch(exist_ok=False)
+            assert json.loads(message.value)["event_id"] == message.event_id and message.topic.startswith("settlement.")
+            if int(message.event_id[-1], 16) != message.attempt:
+                raise RuntimeError("not yet")
+            return lambda: None
+
+        return send
+
+    found = replay_dead_letters(letters, outbox, store, connect).collect()
+    assert len(found) == letters.count() > 10
+    for r in found:
+        due = int(r["source_id"][-1], 16)
+        assert (r["retry_count"], r["resolved_at"] is not None) == ((due, True) if 2 <= due <= 5 else (5, False))
+        assert r["last_retry_at"] is not None and r["error_message"].startswith("send failed")
+    sends = len(os.listdir(log))
+    assert sends == sum(r["retry_count"] - 1 for r in found)
+    again = replay_dead_letters(letters, outbox, store, connect)
+    assert sorted(again.collect()) == sorted(found) and len(os.listdir(log)) == sends
 
 
 def test_streaming_admission_equals_batch(spark, sf001):
@@ -119,6 +165,50 @@ def test_streaming_admission_equals_batch(spark, sf001):
     assert spark_rows(got.select(*cols), cols) == spark_rows(want, cols)
 
 
+def test_signatures_and_events_that_arrive_later_count(spark, tmp_path):
+    """Calls of two settlements, with signatures and an event in between; made up for the test."""
+    def arrive(name, *rows):
+        table(spark, name, list(rows)).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def call(request, settlement, status, minute):
+        arrive("api_requests", {"request_id": request, "received_at": at(minute), "method": "POST", "body": json.dumps({"status": status}),
+                                "path": f"/v1/settlement/{settlement}/transition"})
+
+    arrive("settlements", {"id": "s1", "created_at": at(0)}, {"id": "s2", "created_at": at(0)})
+    arrive("settlement_events", event("e1", "s1", "APPROVED", 1), event("e2", "s2", "PENDING", 1))
+    arrive("mpc_signatures", {"id": "g1", "settlement_id": "s1", "signed_at": at(2)})
+    call("r1", "s1", "SIGNED", 5)
+    call("r2", "s2", "APPROVED", 5)
+    out, seen = str(tmp_path / "out"), {}
+    for step in range(3):
+        run_until_drained(start_settlement_states(spark, str(tmp_path), out, str(tmp_path / "checkpoint")))
+        seen[step] = {r["request_id"]: r["reject_reason"] for r in spark.read.parquet(out).collect()}
+        if step == 0:
+            arrive("mpc_signatures", {"id": "g2", "settlement_id": "s1", "signed_at": at(3)})
+            arrive("settlement_events", event("e3", "s2", "FAILED", 6))
+            call("r3", "s1", "SIGNED", 7)
+            call("r4", "s2", "SIGNED", 7)
+            call("r5", "s1", "SIGNED", 8)
+    assert seen[0] == {"r1": "NO_QUORUM", "r2": None}
+    assert seen[2] == seen[1] == seen[0] | {"r3": None, "r4": "NO_QUORUM", "r5": "INVALID_TRANSITION"}
+
+
+def test_old_deduplication_state_is_dropped(spark, sf001, tmp_path):
+    """With a horizon of a second, the state of every event expires before the next run."""
+    work, staged, files, target = _split_copy(spark, sf001, "bus_messages", 2, ["received_at"])
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for upto in (1, 2):
+        _release(staged, files[:upto], target)
+        query = start_recent_events(spark, work, out, checkpoint, "1 second")
+        run_until_drained(query)
+        time.sleep(1.5)
+    removed = sum(p["stateOperators"][0]["numRowsRemoved"] for p in map(lambda p: json.loads(p.json), query.recentProgress))
+    first = EV.decode_events(spark.read.parquet(os.path.join(staged, files[0]))).filter("not malformed")
+    assert removed >= first.select("event_id").distinct().count() * 0.9 > 0
+    everything = EV.decode_events(read_table(spark, sf001, "bus_messages")).filter("not malformed").select("event_id").distinct()
+    assert everything.exceptAll(spark.read.parquet(out).select("event_id").distinct()).count() == 0
+
+
 def test_relay_sends_every_unpublished_row(spark, sf001):
     work = tempfile.mkdtemp(prefix="relay-")
     shutil.copy(os.path.join(sf001, "outbox_events.parquet"), os.path.join(work, "outbox_events.parquet"))
@@ -141,7 +231,7 @@ def test_relay_sends_every_unpublished_row(spark, sf001):
 def test_bounded_dedup_drops_copies_within_the_horizon(spark):
     import datetime as dt
 
-    from ledgerline.streaming.consumer import dedup_events_within_horizon
+    from ledgerline.streaming.recent_events import dedup_events_within_horizon
 
     work = tempfile.mkdtemp(prefix="horizon-")
     folder = os.path.join(work, "bus_messages.parquet")
