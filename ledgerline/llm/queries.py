@@ -95,10 +95,8 @@ def largest_embedding_products(spark: SparkSession, location: str) -> DataFrame:
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its exact text."""
     model = unigram_pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = unigram_pieces.encode_pieces(table(spark, location, "documents"), model, keep=["doc_id", "text"])
-    return unigram_pieces.decode_pieces(encoded, model).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+    encoded = unigram_pieces.encode_pieces(table(spark, location, "documents"), model, keep=["doc_id"])
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:

@@ -10,14 +10,14 @@ marker character in a text is therefore encoded by its bytes and survives.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from ledgerline.llm.batches import with_computed
 
@@ -27,9 +27,12 @@ CHUNK = re.compile(r"\n| *[^ \n]+| +")
 #: How much lower than the rarest piece a byte piece scores.
 BYTE_PENALTY = 10.0
 #: Cells (chunks by bytes) of one Viterbi table.
-TABLE_CELLS = 1 << 21
-#: Chunks that a task remembers; it starts anew beyond that.
-KNOWN_CHUNKS = 500_000
+TABLE_CELLS = 1 << 19
+#: Bytes of chunks and their ids that a task remembers; it starts anew beyond that.
+KNOWN_BYTES = 32 << 20
+#: A blank after another character begins a chunk; texts are encoded in parts of this many characters.
+BREAK = re.compile(r"(?<=[^ \n]) ")
+PART_LENGTH = 1 << 18
 
 
 @dataclass
@@ -43,10 +46,9 @@ class PieceModel:
     check: np.ndarray
     piece: np.ndarray
     score: np.ndarray
-    #: Chunks segmented before, by their place in ``known_sizes``; their ids follow each other in ``known_ids``.
-    known: dict[str, int] = field(default_factory=dict)
-    known_sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    known_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    #: Ids of chunks segmented before, as little-endian 32-bit integers, and about how many bytes they take.
+    known: dict[str, bytes] = field(default_factory=dict)
+    known_bytes: int = 0
 
     def segment(self, chunks: list[bytes]) -> list[np.ndarray]:
         """Best piece ids of each chunk."""
@@ -98,38 +100,44 @@ class PieceModel:
         table = np.array(columns[::-1], np.int32).reshape(-1, len(chunks)).T
         return [row[row >= 0] for row in table]
 
-    def encode(self, texts: list[str | None]) -> pa.Array:
-        """Piece ids of each whole text, as lists; a null text has none."""
-        found = [CHUNK.findall(f" {t}") if t else [] for t in texts]
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known, self.known_sizes, self.known_ids = {}, self.known_sizes[:0], self.known_ids[:0]
-        known = self.known
-        new = list({w for chunks in found for w in chunks if w not in known})
-        if new:
-            ids = self.segment([w.encode() for w in new])
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            self.known_sizes = np.concatenate([self.known_sizes, [len(x) for x in ids]])
-            self.known_ids = np.concatenate([self.known_ids, *ids])
-        of_text = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-        which = np.fromiter((known[w] for chunks in found for w in chunks), np.int64, of_text[-1])
-        taken, ends = gathered(self.known_ids, self.known_sizes, which)
-        return pa.ListArray.from_arrays(pa.array(ends[of_text].astype(np.int32)), pa.array(taken))
-
-    def decode(self, ids: pa.ListArray) -> list[str | None]:
-        """The texts of lists of piece ids, without the blank that encoding puts first."""
-        sizes = np.array([len(c) for c in self.contents])
-        flat, ends = gathered(np.frombuffer(b"".join(self.contents), np.uint8), sizes, ids.flatten().to_numpy())
-        stops = ends[np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]
-        data = flat.tobytes()
-        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") if real else None
-                for a, b, real in zip([0, *stops], stops, ids.is_valid().to_pylist(), strict=False)]
-
-
-def gathered(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The items of ``flat`` that belong to each of ``which`` runs, and where each run then begins, with the end."""
-    own = sizes[which]
-    ends = np.concatenate([[0], np.cumsum(own)])
-    return flat[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], own) + np.arange(ends[-1])], ends
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Piece ids of each whole text as little-endian 32-bit integers; a null text has none."""
+        found = [bytearray() for _ in texts]
+        waiting, length = [], 0
+        for text, ids in zip(texts, found, strict=True):
+            for part in parts(f" {text}") if text else ():
+                waiting.append((ids, CHUNK.findall(part)))
+                length += len(part)
+                if length >= PART_LENGTH:
+                    self._append_ids(waiting)
+                    waiting, length = [], 0
+        self._append_ids(waiting)
+        return [bytes(x) for x in found]
+
+    def _append_ids(self, found: list[tuple[bytearray, list[str]]]) -> None:
+        """Append the ids of each list of chunks; chunks not met before are segmented together."""
+        if self.known_bytes > KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
+        new = list({c for _, chunks in found for c in chunks if c not in self.known})
+        for chunk, own in zip(new, self.segment([c.encode() for c in new]), strict=True):
+            self.known[chunk] = own.astype("<i4").tobytes()
+            self.known_bytes += 200 + len(chunk) + 4 * len(own)
+        for ids, chunks in found:
+            ids += b"".join(map(self.known.__getitem__, chunks))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of piece ids, without the blank that encoding puts first."""
+        return b"".join(map(self.contents.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
+def parts(text: str) -> Iterator[str]:
+    """``text`` in parts of about ``PART_LENGTH`` characters that begin where a chunk does."""
+    start = 0
+    while start < len(text):
+        next_chunk = BREAK.search(text, start + PART_LENGTH)
+        stop = next_chunk.start() if next_chunk else len(text)
+        yield text[start:stop]
+        start = stop
 
 
 def double_array(keys: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,19 +203,32 @@ def load_pieces(model_file: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns (default: all) and ``piece_ids`` of every whole text; none for a null or empty text."""
-    field = StructField("piece_ids", ArrayType(IntegerType()))
-    return with_computed(docs, text, docs.columns if keep is None else keep, [field],
-                         lambda piece: [model.encode(piece.column(text).to_pylist())])
+    """``keep`` columns (default: all) with the ``piece_ids`` of every whole text and ``round_trip``.
+
+    A null or empty text has no pieces.  ``round_trip`` tells whether the ids decode to
+    exactly that text (a null one counts as empty); it is checked where the text was
+    encoded, so a worker holds one model.  Columns of these names are replaced; repeated rows are
+    encoded alike, and an empty table gives an empty result."""
+
+    def compute(piece: pa.RecordBatch) -> list[pa.Array]:
+        texts = piece.column(text).to_pylist()
+        ids = [np.frombuffer(x, "<i4") for x in model.encode(texts)]
+        same = [model.decode(x) == (t or "") for x, t in zip(ids, texts, strict=True)]
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(same, pa.bool_())]
+
+    fields = [StructField("piece_ids", ArrayType(IntegerType())), StructField("round_trip", BooleanType())]
+    return with_computed(docs, text, docs.columns if keep is None else keep, fields, compute)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids") -> DataFrame:
     """``rows`` with the ``decoded`` text of their piece ids; null ids give null."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array(model.decode(batch.column(ids)), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+            texts = [model.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column(ids)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
     return rows.mapInArrow(apply, StructType([*rows.schema, StructField("decoded", StringType())]))
