@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +26,35 @@ from ledgerline.llm.batches import text_pieces
 #: Split pattern and text-like special token of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space (by Unicode) that the pattern might not get through.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Sequences that are balanced together.
 GROUP_SEQUENCES = 256
+#: Pieces shorter than this are first joined to bundles of less than twice this length.
+BUNDLE_TOKENS = 64
 
 
 @functools.cache
-def tokenizer(ranks: str) -> tiktoken.Encoding:
+def tokenizer(ranks: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """Byte-level tokenizer of a file with a base64 token and its id on each line."""
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(ranks, pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return tiktoken.Encoding(ranks, pat_str=pattern, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def token_ids(text: str, ranks: str) -> list[int]:
+    """Token ids of a whole text.
+
+    ``PATTERN`` makes one token group of a run of white space but for its last
+    character, which belongs to what follows.  It has to go back from the run's end for that
+    and gives up on very long ones, so these are taken out and grouped the same way here."""
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        stop = run.end() if run.end() == len(text) else run.end() - 1
+        ids += tokenizer(ranks).encode(text[start:run.start()], allowed_special="all")
+        ids += tokenizer(ranks, r"\s+").encode(text[run.start():stop])
+        start = stop
+    return ids + tokenizer(ranks).encode(text[start:] if start else text, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", capacity: int = 2048,
@@ -48,12 +68,11 @@ def token_pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
     token lies in one piece.  ``ranks`` must be readable on every worker."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(tokenizer(ranks).encode, allowed_special="all")
         for batch in batches:
             for piece in text_pieces(batch, "text"):
                 rows = []
                 for own, content in zip(piece.column("doc_id"), piece.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encode(content or ""), end_id], "<u4")
+                    ids = np.array([*token_ids(content or "", ranks), end_id], "<u4")
                     full = len(ids) // capacity * capacity
                     cuts = [*range(0, full, capacity), *range(full, len(ids), longest_rest), len(ids)]
                     rows += [(own, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in zip(cuts, cuts[1:], strict=False)]
@@ -102,9 +121,17 @@ def packed(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     full = lengths >= capacity
     rest = np.flatnonzero(~full)
     count = max(1, -(-int(lengths[rest].sum()) // capacity))
+    # What is balanced: each longer piece, and bundles of short ones.
+    bundle = max(1, min(BUNDLE_TOKENS, capacity // 4))
+    short = lengths[rest] < bundle
+    item = np.cumsum(~short) - 1
+    before = np.cumsum(lengths[rest[short]]) - lengths[rest[short]]
+    item[short] = (~short).sum() + np.unique(before // bundle, return_inverse=True)[1]
+    items = np.bincount(item, lengths[rest]).astype(np.int64) if len(rest) else item
     while len(rest):
-        sequence[rest] = balanced(lengths[rest], count)
-        if np.bincount(sequence[rest], lengths[rest]).max() <= capacity:
+        where = balanced(items, count)
+        if np.bincount(where, items).max() <= capacity:
+            sequence[rest] = where[item]
             break
         count += 1
     sequence[full] = count + np.arange(full.sum())
