@@ -18,11 +18,42 @@ from pyspark.sql import DataFrame, Window, functions as F
 #: Rows in a source partition or target block, as long as neither number exceeds ``MOST_PARTS``.
 PART_ROWS = 20_000
 MOST_PARTS = 1024
+#: From this many rows on, numpy draws no hypergeometric numbers.
+NUMPY_ROWS = 10**9
 
 
-def communication_matrix(sources: np.ndarray, blocks: np.ndarray, seed: int) -> np.ndarray:
-    """Rows that each source sends to each block, drawn with both margins fixed."""
+def drawn(rng: np.random.Generator, wanted: int, others: int, sample: int) -> int:
+    """How many of ``sample`` rows, taken from ``wanted`` and ``others``, are wanted ones, for any number of rows.
+
+    The hypergeometric probabilities follow from their ratios, outwards from the
+    likeliest number; beyond 40 standard deviations nothing is left that a double could hold."""
+    total = wanted + others
+    likeliest = (sample + 1) * (wanted + 1) // (total + 2)
+    spread = 40 * int(1 + (sample * (wanted / total) * (others / total)) ** 0.5)
+    found = np.arange(max(0, sample - others, likeliest - spread), min(sample, wanted, likeliest + spread) + 1)
+    k = found[:-1].astype(float)
+    steps = np.log((wanted - k) * (sample - k)) - np.log((k + 1) * (others - sample + k + 1))
+    weights = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(weights - weights.max()))
+    return int(found[np.searchsorted(chances, rng.random() * chances[-1], "right")])
+
+
+def communication_matrix(sources: np.ndarray, blocks: np.ndarray, seed: int | np.random.Generator) -> np.ndarray:
+    """Rows that each source sends to each block, drawn with both margins fixed.
+
+    The blocks are halved, and each source's rows dealt to the halves, until
+    numpy can draw the rest at once, which it does below a billion rows."""
     rng = np.random.default_rng(seed)
+    if len(blocks) == 1:
+        return sources[:, None].copy()
+    if blocks.sum() >= NUMPY_ROWS:
+        half = len(blocks) // 2
+        left, right = int(blocks[:half].sum()), int(blocks[half:].sum())
+        first = np.zeros(len(sources), np.int64)
+        for i, rows in enumerate(sources.tolist()):
+            first[i] = drawn(rng, left, right, rows)
+            left, right = left - int(first[i]), right - rows + int(first[i])
+        return np.hstack([communication_matrix(first, blocks[:half], rng), communication_matrix(sources - first, blocks[half:], rng)])
     room = blocks.copy()
     sent = np.zeros((len(sources), len(blocks)), np.int64)
     for i, rows in enumerate(sources):
