@@ -172,7 +172,7 @@ def sign_settlement_job(spark: SparkSession, location: str, store: str, rounds:
 
 def run_reconciliation_job(spark: SparkSession, location: str, store: str, reported=None,
                            journal: DataFrame | None = None, events: DataFrame | None = None,
-                           run_id: str | None = None) -> DataFrame:
+                           run_id: str | None = None, totals: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One full reconciliation run over the whole history.
 
     Writes a RUNNING run row first, then one mismatch row per finding, the
@@ -180,7 +180,8 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
     row; if the run fails, an ERROR run row.  Run rows are versions appended
     to the store (the latest per run id is its state).  ``reported`` is a
     function of ``(journal, chart)`` giving a reported balance snapshot;
-    without one the journal's own replay is used.
+    without one the journal's own replay is used.  ``totals`` replace the journal's legs where they
+    have been summed before: ``debit`` and ``credit`` per journal, and per balance key.
     Returns ``run_type, status, total_checked, mismatches``.
     """
     run_id = run_id or str(uuid.uuid4())
@@ -199,13 +200,16 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
     result = f"{run_id}-1"
     # Deduplicated once for all checks and kept only during the run.  A lazy frame would be
     # deduplicated once per check, because each check pushes another filter into it.
-    legs = L.reconciliation_legs(journal).persist()
+    if totals is None:
+        by_journal = by_key = L.reconciliation_legs(journal).persist()
+    else:
+        by_journal, by_key = (t.withColumn("id", F.lit("total")).persist() for t in totals)
     try:
         with exact_decimals(spark):
-            replayed = L.replay_balances(legs, chart, legs_are_distinct=True)
-            rep = reported(legs, chart) if reported is not None else replayed
+            replayed = L.replay_balances(by_key, chart, legs_are_distinct=True)
+            rep = reported(by_key, chart) if reported is not None else replayed
             known = replayed.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-            findings = RC.reconcile_findings(L.unbalanced_journals(legs, legs_are_distinct=True),
+            findings = RC.reconcile_findings(L.unbalanced_journals(by_journal, legs_are_distinct=True),
                                              RC.balance_mismatches(replayed, rep),
                                              RC.negative_asset_balances(known, chart),
                                              invalid_initial_states(events))
@@ -226,7 +230,8 @@ def run_reconciliation_job(spark: SparkSession, location: str, store: str, repor
         write_batch(spark, store, result, {"reconciliation_mismatches": none, "reconciliation_runs": failed})
         raise
     finally:
-        legs.unpersist()
+        by_journal.unpersist()
+        by_key.unpersist()
     return (read_batch(spark, store, "reconciliation_runs", result)
             .select("run_type", "status", "total_checked", "mismatches"))
 

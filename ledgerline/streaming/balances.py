@@ -4,8 +4,8 @@ Legs are deduplicated by id across batches with streaming ``dropDuplicates``
 (state keeps every id seen; use the RocksDB state store provider at scale),
 joined to the static accounts and chart (stream-static joins), and summed per
 balance key in update mode.  Each epoch writes only the keys it changed, as a
-new version of those keys; the current balances are the latest version per
-key.  A restart resumes from the checkpoint without double counting.
+new version of those keys; old versions are merged as the stream runs, and the
+current balances are the latest version per key.  A restart resumes from the checkpoint without double counting.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ledgerline.functions.money import signed_balance
 from ledgerline.operators.ledger import BALANCE_KEY, chart_codes
 from ledgerline.session import exact_decimals
 from ledgerline.sources import read_stream, read_table
-from ledgerline.sources.store import append_batch
+from ledgerline.sources.generations import read_changes, write_changes
 from ledgerline.streaming import run_until_drained
 
 
@@ -33,7 +33,9 @@ def start_balances(spark: SparkSession, location: str, store: str, checkpoint: s
                 .agg(F.sum("debit").alias("debits"), F.sum("credit").alias("credits")))
 
         def write(batch: DataFrame, epoch_id: int) -> None:
-            append_batch(batch.withColumn("version", F.lit(epoch_id)), store, "balance_versions", str(epoch_id))
+            changed = batch.select(*BALANCE_KEY, "account_name", "normal_balance", "debits", "credits",
+                                   F.lit(epoch_id).cast("long").alias("version"))
+            write_changes(batch.sparkSession, store, epoch_id, {"balance_versions": changed}, lambda _, rows: latest_versions(rows))
 
         writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(write))
@@ -41,15 +43,23 @@ def start_balances(spark: SparkSession, location: str, store: str, checkpoint: s
         return writer.start()
 
 
+VERSION = ("account_id string, currency string, coa_code string, account_name string, normal_balance string, "
+           "debits decimal(38,18), credits decimal(38,18), version long")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each balance key."""
+    values = [c for c in versions.columns if c not in [*BALANCE_KEY, "version"]]
+    latest = versions.groupBy(*BALANCE_KEY).agg(F.max(F.struct("version", *values)).alias("_v"))
+    return latest.select(*BALANCE_KEY, *[F.col(f"_v.{c}").alias(c) for c in [*values, "version"]])
+
+
 def current_balances(spark: SparkSession, store: str) -> DataFrame:
     """Latest version of every balance key: ``account_id, account_name, currency, coa_code, balance``."""
     with exact_decimals(spark):
-        versions = spark.read.parquet(f"{store}/balance_versions")
-        latest = (versions.groupBy(*BALANCE_KEY)
-                  .agg(F.max(F.struct("version", "account_name", "normal_balance", "debits", "credits")).alias("_v")))
-        return latest.select("account_id", F.col("_v.account_name").alias("account_name"), "currency", "coa_code",
-                             signed_balance(F.col("_v.debits"), F.col("_v.credits"), F.col("_v.normal_balance"))
-                             .alias("balance"))
+        latest = latest_versions(read_changes(spark, store, "balance_versions", VERSION))
+        return latest.select("account_id", "account_name", "currency", "coa_code",
+                             signed_balance(F.col("debits"), F.col("credits"), F.col("normal_balance")).alias("balance"))
 
 
 def stream_balances(spark: SparkSession, location: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Continuous reconciliation: rerun the full reconciliation over everything
-received so far, at every trigger.
+"""Continuous reconciliation: the full reconciliation over everything received so far,
+at every trigger.
 
 Journal legs and settlement events are read as streams; a query that keeps running
-unites them with a clock, so its triggers also fire when no data arrives.  Each micro-batch appends what
-arrived to the received history, one typed table for each source, then runs
-:func:`run_reconciliation_job` over the whole history and stores the run, its
-mismatches and its audit row.  History and run are named by the micro-batch, so
-a retried one replaces its own rows.
+unites them with a clock, so its triggers also fire when no data arrives.  The checks
+need only totals per journal and per balance key and each settlement's first
+event, so a micro-batch adds what arrived to these totals, and the run reads them
+and not the history.  Copies of a leg are dropped by the ids seen so far, in the query's state.  Totals
+and run are named by the micro-batch, so a retried one replaces its own rows.
 """
 
 from __future__ import annotations
@@ -16,28 +16,45 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline import schemas
+from ledgerline.operators import ledger as L
 from ledgerline.plans.jobs import run_reconciliation_job
+from ledgerline.schemas import MONEY
 from ledgerline.sources import read_stream
-from ledgerline.sources.store import read_store, write_batch
+from ledgerline.sources.generations import read_changes, write_changes
+from ledgerline.sources.store import read_store
 from ledgerline.streaming import run_until_drained
 
 SOURCES = ["journal_entries", "settlement_events"]
 
 
-def reconcile_now(spark: SparkSession, location: str, store: str, reported=None, run_id: str | None = None) -> DataFrame:
-    """One run over the received history."""
-    journal, events = (read_store(spark, store, f"received/{t}", schemas.TABLES[t]) for t in SOURCES)
-    return run_reconciliation_job(spark, location, f"{store}/runs", reported=reported, journal=journal,
-                                  events=events, run_id=run_id)
+TOTALS = {
+    "journal_totals": "journal_id string, debit decimal(38,18), credit decimal(38,18)",
+    "balance_totals": "account_id string, currency string, coa_code string, debit decimal(38,18), credit decimal(38,18)",
+    "first_events": "settlement_id string, created_at timestamp, id string, status string",
+}
+
+
+def merged(table: str, rows: DataFrame) -> DataFrame:
+    """One row per journal, balance key or settlement."""
+    if table == "first_events":
+        first = rows.groupBy("settlement_id").agg(F.min(F.struct("created_at", "id", "status")).alias("_first"))
+        return first.select("settlement_id", "_first.*")
+    keys = ["journal_id"] if table == "journal_totals" else L.BALANCE_KEY
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast(MONEY).alias(c) for c in ("debit", "credit")])
 
 
 def store_and_reconcile(batch: DataFrame, epoch_id: int, location: str, store: str, checkpoint: str,
                         reported=None) -> None:
     """What one micro-batch does; repeating it leaves the store as after the first time."""
-    write_batch(batch.sparkSession, store, str(epoch_id), {
-        f"received/{table}": batch.filter(F.col(table).isNotNull()).select(f"{table}.*") for table in SOURCES})
+    spark = batch.sparkSession
+    journal, events = (batch.filter(F.col(t).isNotNull()).select(f"{t}.*") for t in SOURCES)
+    legs = L.reconciliation_legs(journal)
+    arrived = {"journal_totals": legs, "balance_totals": legs, "first_events": events}
+    write_changes(spark, f"{store}/totals", epoch_id, {t: merged(t, rows) for t, rows in arrived.items()}, merged)
+    journals, balances, first = (merged(t, read_changes(spark, f"{store}/totals", t, schema)) for t, schema in TOTALS.items())
     run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint}|{epoch_id}"))
-    reconcile_now(batch.sparkSession, location, store, reported, run_id)
+    run_reconciliation_job(spark, location, f"{store}/runs", reported=reported, events=first, run_id=run_id,
+                           totals=(journals, balances))
 
 
 def start_continuous(spark: SparkSession, location: str, store: str, checkpoint: str, reported=None,
@@ -47,6 +64,7 @@ def start_continuous(spark: SparkSession, location: str, store: str, checkpoint:
     With ``available_now`` it ends once all that has arrived is reconciled; else it runs
     every ``interval``, also when nothing arrives.  A checkpoint belongs to one of the two."""
     journal, events = (read_stream(spark, location, t, max_files_per_trigger) for t in SOURCES)
+    journal = journal.dropDuplicates(["id"])
     arrivals = journal.select(F.struct(*journal.columns).alias(SOURCES[0])).unionByName(
         events.select(F.struct(*events.columns).alias(SOURCES[1])), allowMissingColumns=True)
     if not available_now:

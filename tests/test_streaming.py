@@ -14,7 +14,7 @@ from ledgerline.operators import events as EV
 from ledgerline.plans import ledger as PL
 from ledgerline.plans import lifecycle as PC
 from ledgerline.schemas import DEAD_LETTERS
-from ledgerline.sources import read_table
+from ledgerline.sources import generations, read_table
 from ledgerline.sources.events import Message
 from ledgerline.streaming import run_until_drained
 from ledgerline.streaming.balances import current_balances, start_balances
@@ -55,7 +55,9 @@ def _release(staged, files, target):
         os.utime(dest, (stamp, stamp))
 
 
-def test_stream_balances_survive_restart(spark, sf001):
+def test_stream_balances_survive_restart(spark, sf001, monkeypatch):
+    # A new generation of merged balances begins with every second micro-batch.
+    monkeypatch.setattr(generations, "EPOCHS", 2)
     work, staged, files, target = _split_copy(spark, sf001, "journal_entries", 4, ["created_at"])
     store, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
     _release(staged, files[:2], target)
@@ -64,6 +66,7 @@ def test_stream_balances_survive_restart(spark, sf001):
     _release(staged, files[:1], target)
     run_until_drained(start_balances(spark, work, store, ckpt, max_files_per_trigger=1))
     got = current_balances(spark, store)
+    assert len(os.listdir(f"{store}/generation-1/balance_versions")) <= 3
     want = PL.account_balances(spark, sf001)
     cols = want.columns
     assert spark_rows(got.select(*cols), cols) == spark_rows(want, cols)
@@ -257,11 +260,12 @@ def test_bounded_dedup_drops_copies_within_the_horizon(spark):
     assert offsets == [("e1", 1), ("e1", 4), ("e2", 3)]
 
 
-def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001):
+def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001, monkeypatch):
+    monkeypatch.setattr(generations, "EPOCHS", 2)
     from ledgerline.plans.jobs import run_reconciliation_job
     from ledgerline.streaming.reconciliation import latest_run, start_continuous
 
-    work, staged, files, target = _split_copy(spark, sf001, "journal_entries", 2, ["created_at"])
+    work, staged, files, target = _split_copy(spark, sf001, "journal_entries", 3, ["created_at"])
     store, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
     _release(staged, files, target)
     run_until_drained(start_continuous(spark, work, store, ckpt, max_files_per_trigger=1))
@@ -279,7 +283,8 @@ def test_continuous_reconciliation_stores_one_run_per_trigger(spark, sf001):
 def test_a_repeated_micro_batch_and_an_idle_trigger_each_store_one_run(spark, sf001):
     from ledgerline import schemas
     from ledgerline.sources import read_table
-    from ledgerline.streaming.reconciliation import store_and_reconcile
+    from ledgerline.sources.generations import read_changes
+    from ledgerline.streaming.reconciliation import TOTALS, store_and_reconcile
 
     store = tempfile.mkdtemp(prefix="store-")
     legs = read_table(spark, sf001, "journal_entries")
@@ -290,7 +295,8 @@ def test_a_repeated_micro_batch_and_an_idle_trigger_each_store_one_run(spark, sf
     runs = spark.read.parquet(os.path.join(store, "runs", "reconciliation_runs")).filter("status != 'RUNNING'")
     assert runs.count() == runs.select("id").distinct().count() == 2
     assert runs.select("total_checked", "mismatches").distinct().count() == 1
-    assert spark.read.parquet(os.path.join(store, "received", "journal_entries")).count() == legs.count()
+    totals = read_changes(spark, f"{store}/totals", "journal_totals", TOTALS["journal_totals"])
+    assert totals.count() == legs.select("journal_id").distinct().count()
 
 
 def test_reconciliation_keeps_its_schedule_without_new_data(spark):
