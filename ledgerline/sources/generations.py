@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.sources.store import read_store, write_batch
+from ledgerline.sources.store import commit_batch, committed_batches, read_store, write_batch
 
 EPOCHS = 20
 
@@ -31,10 +31,10 @@ def write_changes(spark: SparkSession, store: str, epoch: int, changes: dict[str
         write_batch(spark, _folder(store, generation), "start", before)
     write_batch(spark, _folder(store, generation), str(epoch), changes)
     if place == 0:
-        write_batch(spark, store, str(generation), {"generations": spark.range(1).select(F.lit(generation).alias("generation"))})
+        commit_batch(spark, store, str(generation))
 
 
 def read_changes(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     """The latest generation of a table: several rows of a key are still to be merged."""
-    latest = read_store(spark, store, "generations", "generation int").agg(F.max("generation")).first()[0]
+    latest = committed_batches(spark, store).agg(F.max(F.col("batch_id").cast("int"))).first()[0]
     return read_store(spark, _folder(store, latest or 0), table, schema)
