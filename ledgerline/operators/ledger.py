@@ -170,7 +170,7 @@ def account_statement(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
              .join(chart_codes(chart).select("coa_code", "normal_balance"), "coa_code"))
     signed = known.select("id", "journal_id", *BALANCE_KEY, "debit", "credit", "created_at",
                           signed_balance(F.col("debit"), F.col("credit"), F.col("normal_balance")).alias("amount"))
-    numbered = sequence_within(signed, BALANCE_KEY, ["created_at", "id"], [], running=["amount"])
+    numbered = sequence_within(signed, BALANCE_KEY, ["created_at", "id"], [], running=["amount"], counted=journal)
     return numbered.select("account_id", "currency", "coa_code", "seq", F.col("id").alias("leg_id"), "journal_id",
                            "created_at", "debit", "credit", "amount",
                            F.col("running_amount").cast(MONEY).alias("balance"))

@@ -66,7 +66,7 @@ def invalid_transitions(events: DataFrame, edges: list[tuple[str, str]] = rules.
     from ledgerline.operators.sequence import sequence_within
 
     distinct = events.select("id", "settlement_id", "status", "created_at").distinct()
-    prev = sequence_within(distinct, "settlement_id", ["created_at", "id"], ["status"])
+    prev = sequence_within(distinct, "settlement_id", ["created_at", "id"], ["status"], counted=events)
     pairs = prev.filter(F.col("seq") > 1).withColumnRenamed("prev_status", "from_status")
     return (pairs.filter(~edge_test(F.col("from_status"), F.col("status"), edges))
             .select(F.col("id").alias("event_id"), "settlement_id", "from_status",

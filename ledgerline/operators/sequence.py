@@ -26,7 +26,7 @@ HOT_KEY_ROWS = 10_000_000
 
 def sequence_within(df: DataFrame, key: str | list[str], order: list[str], carry: list[str],
                     running: list[str] | None = None, partitions: int | None = None,
-                    hot_key_rows: int | None = None) -> DataFrame:
+                    hot_key_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Adds ``seq`` (1-based position within ``key`` by ``order``; the order
     columns must make rows unique within a key), ``prev_<c>`` for each ``carry``
     column (its value on the previous row of the key, null on the first) and
@@ -35,11 +35,12 @@ def sequence_within(df: DataFrame, key: str | list[str], order: list[str], carry
 
     A partially aggregated count per key decides the plan: when no key holds
     more than ``hot_key_rows`` rows, one window per key is used; otherwise the
-    range-split plan described above."""
+    range-split plan described above.  ``counted`` may name a plain table that holds
+    at least ``df``'s rows of each key, so that the count reads only its key columns."""
     keys = [key] if isinstance(key, str) else list(key)
     running = running or []
     limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    if df.groupBy(*keys).count().filter(F.col("count") > limit).limit(1).count() == 0:
+    if (df if counted is None else counted).groupBy(*keys).count().filter(F.col("count") > limit).limit(1).count() == 0:
         w = Window.partitionBy(*keys).orderBy(*order)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select(*df.columns, F.row_number().over(w).cast("int").alias("seq"),

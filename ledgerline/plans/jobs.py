@@ -246,7 +246,8 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
     """Load every table with its fixed schema and split off rows that break a
     column rule, repeat a unique key (every holder of a repeated key is held
     back, except exact copies, of which one is kept) or dangle a reference;
-    write clean and quarantined rows per table.
+    write each table's rows once, in one folder for the clean and one for the
+    quarantined, with their ``problems``.
 
     Returns ``table_name, clean_rows, quarantined_rows``.
     """
@@ -272,20 +273,14 @@ def quarantine_bad_rows_job(spark: SparkSession, location: str, store: str,
             reasons.append(F.array(F.when(F.col(col).isNotNull() & F.col(f"_ref_{col}").isNull(),
                                           F.lit(f"reference:{col}"))))
         problems = F.filter(F.flatten(F.array(*reasons)), lambda x: x.isNotNull())
-        judged = tagged.select(*rows.columns, problems.alias("problems"))
-        judged = write_and_read(judged, store, f"judged/{table}", batch_id)
-        append_batch(judged.filter(F.size("problems") == 0).drop("problems"), store, f"clean/{table}", batch_id)
-        append_batch(judged.filter(F.size("problems") > 0), store, f"quarantine/{table}", batch_id)
-        summaries.append((table, judged))
+        verdict = F.when(F.size("problems") == 0, "clean").otherwise("quarantined")
+        judged = tagged.select(*rows.columns, problems.alias("problems")).withColumn("verdict", verdict)
+        append_batch(judged, store, f"checked/{table}", batch_id, by=("verdict",))
+        summaries.append((table, read_batch(spark, store, f"checked/{table}", batch_id, judged.schema)))
     commit_batch(spark, store, batch_id)
-    parts = []
-    for table, judged in summaries:
-        clean = judged.filter(F.size("problems") == 0).select(F.lit(1).alias("c"), F.lit(0).alias("q"))
-        bad = judged.filter(F.size("problems") > 0).select(F.lit(0).alias("c"), F.lit(1).alias("q"))
-        parts.append(clean.unionByName(bad).agg(F.lit(table).alias("table_name"),
-                                                F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("clean_rows"),
-                                                F.coalesce(F.sum("q"), F.lit(0)).cast("bigint")
-                                                .alias("quarantined_rows")))
+    parts = [judged.agg(F.lit(table).alias("table_name"), F.count_if(F.col("verdict") == "clean").alias("clean_rows"),
+                        F.count_if(F.col("verdict") == "quarantined").alias("quarantined_rows"))
+             for table, judged in summaries]
     return QA.union_all(parts)
 
 

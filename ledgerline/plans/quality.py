@@ -50,10 +50,13 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Rows whose reference finds no row in the referenced table (one anti-join for all references)."""
-    return QA.dangling_references([
+    """Rows whose reference finds no row in the referenced table.
+
+    One anti-join serves all references to tables that grow.  Chart codes are checked
+    apart: the chart is small enough to be broadcast, and a shuffle would send all legs to a few codes."""
+    return QA.union_all([QA.dangling_references([
         (t, read_table(spark, location, t), col, target, read_table(spark, location, target), target_col)
-        for t, col, target, target_col in REFERENCES])
+        for t, col, target, target_col in REFERENCES if (target == "chart_of_accounts") == small]) for small in (False, True)])
 
 
 def domain_violations(spark: SparkSession, location: str) -> DataFrame:

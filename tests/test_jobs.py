@@ -15,6 +15,7 @@ from ledgerline.plans.jobs import batch_id_for
 from ledgerline.plans.signing import share_digests, signing_inputs
 from ledgerline.sources import read_table
 from ledgerline.sources import requests as R
+from tests.rows import table
 
 
 def _count(spark, store, table):
@@ -98,6 +99,17 @@ def test_quarantine_holds_back_a_bad_row_of_every_table(spark, tmp_path):
     assert summary == {t: (0, 1) for t in QA.DOMAIN_RULES} | {"actor_roles": (0, 3), "role_permissions": (1, 1)}
 
 
+def test_settlement_amounts_are_rounded_like_stored_money(spark):
+    """Instructions made up for the test; only the amounts differ."""
+    body = '{"sender_account_id": "a", "receiver_account_id": "b", "amount": "%s"}'
+    amounts = {"1.0000000000000000001": "1.000000000000000000", "0.0000000000000000006": "0.000000000000000001", "2e3": "2000.000000000000000000",
+               "0.0000000000000000001": None, "0": None, "-1": None, "1,5": None, "NaN": None, "1" * 30: None}
+    log = table(spark, "api_requests", [{"request_id": a, "method": "POST", "path": "/v1/settlement", "body": body % a} for a in amounts])
+    rows = {r["request_id"]: r for r in R.settlement_requests(log).collect()}
+    assert {a: r["amount"] and f"{r['amount']:f}" for a, r in rows.items()} == amounts
+    assert all((r["reject_reason"] == "BAD_AMOUNT") == (amounts[a] is None) for a, r in rows.items())
+
+
 def test_batch_ids_are_stable():
     assert batch_id_for("/x", "job") == batch_id_for("/x", "job") != batch_id_for("/y", "job")
 
