@@ -3,11 +3,14 @@
 A small network predicts each word from two words on either side.  The sum of
 the log-probabilities it gives to the actual words, the pseudo-likelihood, tells
 how usual a text is for the corpus.  The vocabulary is every word of the corpus,
-held as a table of counts.  The network tells the most frequent words apart and
-puts the others into classes; a word's probability is that of its class here
-times its share of the class's occurrences in the corpus.  Every task trains
-on masked words of its own documents, and the tasks' networks are averaged after
-each round.  Over all rounds, each word of the corpus is masked once.
+held as a table of counts.  As neighbours, the most frequent words have weights of
+their own, as many words as the square root of the corpus's length, so the network
+grows with the corpus; the others share the weights of their class.  It predicts
+the few most frequent words themselves and the class of any other word, whose
+probability is that of its class here times its share of the class's
+occurrences in the corpus.  Every task trains on masked words of its own documents, and
+the tasks' networks are averaged after each round.  Over all rounds, each word
+of the corpus is masked once.
 """
 
 from __future__ import annotations
@@ -22,10 +25,9 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField
 from ledgerline.llm.batches import text_pieces, with_computed
 from ledgerline.llm.shingles import word_hashes
 
-FREQUENT = 95
-CLASSES = 32
-OUTSIDE = FREQUENT + CLASSES  # stands for places before and after a text
-VOCABULARY = OUTSIDE + 1
+#: Words that the network predicts one by one, and classes of all others.
+FREQUENT, CLASSES = 96, 32
+OUTPUTS = FREQUENT + CLASSES
 #: So many of the most frequent words have their counts sent to every task; the counts of all others are joined.
 COMMON = 1 << 16
 REACH = 2
@@ -33,8 +35,9 @@ EMBEDDING, HIDDEN = 8, 24
 #: Training rounds; each masks another word of every so many.
 ROUNDS = 3
 STEP, BATCH = 0.01, 2048
-SHAPES = {"embedding": (VOCABULARY, EMBEDDING), "inner": (2 * REACH * EMBEDDING + 1, HIDDEN),
-          "outer": (HIDDEN + 1, VOCABULARY)}
+#: The two layers' weights.  They are kept below those of the words, in rows of the same width.
+INNER, OUTER = (2 * REACH * EMBEDDING + 1, HIDDEN), (HIDDEN + 1, OUTPUTS)
+INNER_ROWS, OUTER_ROWS = INNER[0] * INNER[1] // EMBEDDING, OUTER[0] * OUTER[1] // EMBEDDING
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -51,44 +54,46 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 class Vocabulary:
-    """Classes of all words, and the logarithms of the common words' counts and of the classes' sizes."""
+    """Codes of all words: the place of a word with weights of its own, else its class by hash behind them.
+
+    Also the logarithms of the common words' counts and of the classes' sizes."""
 
     def __init__(self, counts: DataFrame) -> None:
-        top = counts.orderBy(F.desc("n"), "word").limit(max(COMMON, FREQUENT)).toArrow()
-        words, n = top.column("word").to_numpy(), top.column("n").to_numpy()
-        self.frequent = np.sort(words[:FREQUENT])
-        order = np.argsort(words[:COMMON])
-        self.common, self.logs = words[:COMMON][order], np.log(n[:COMMON][order])
         sizes = np.zeros(CLASSES)
         for row in counts.groupBy(F.expr(f"word & {CLASSES - 1}").alias("part")).agg(F.sum("n").alias("n")).collect():
             sizes[row["part"]] = row["n"]
-        np.subtract.at(sizes, words[:FREQUENT] & (CLASSES - 1), n[:FREQUENT])
+        self.own = max(FREQUENT, int(sizes.sum() ** 0.5))
+        top = counts.orderBy(F.desc("n"), "word").limit(max(COMMON, self.own)).toArrow()
+        words, n = top.column("word").to_numpy(), top.column("n").to_numpy()
+        part = words & (CLASSES - 1)
+        np.subtract.at(sizes, part[:FREQUENT], n[:FREQUENT])
         self.sizes = np.log(np.maximum(sizes, 1))
-
-    @staticmethod
-    def find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word in the rising ``known`` ones, and whether it is there."""
-        if not len(known):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        return at, known[at] == words
+        #: What the network predicts for each code.
+        self.outputs = np.concatenate([np.arange(FREQUENT), FREQUENT + part[FREQUENT:self.own],
+                                       np.zeros(max(0, self.own - max(len(words), FREQUENT)), np.int64),
+                                       np.arange(FREQUENT, OUTPUTS)]).astype(np.uint8)
+        place = np.arange(len(words))
+        order = np.argsort(words)
+        self.common, self.logs = words[order], np.log(n)[order]
+        self.codes = np.where(place < self.own, place, self.own + part)[order].astype(np.int32)
 
     def encode(self, column: pa.Array) -> list[pa.Array]:
-        """For each text: one byte for each word (the place of a frequent word, or a class by hash), the summed
-        logarithms of the words' shares of their classes, and the words whose counts that sum still lacks."""
+        """For each text: the codes of its words, the summed logarithms of the words' shares of their classes, and
+        the words whose counts that sum still lacks."""
         words, first = word_hashes(column)
         words = words.view(np.int64)
         part = words & (CLASSES - 1)
-        at, frequent = self.find(words, self.frequent)
-        classes = np.where(frequent, at, FREQUENT + part).astype(np.uint8)
-        at, common = self.find(words, self.common)
-        logs = np.where(common, self.logs[at] if len(self.logs) else 0.0, 0.0) - self.sizes[part]
-        total = np.concatenate([[0.0], np.cumsum(np.where(frequent, 0.0, logs))])
-        lacking = ~(frequent | common)
+        codes, logs, lacking = (self.own + part).astype(np.int32), -self.sizes[part], np.ones(len(words), bool)
+        if len(self.common):
+            at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
+            lacking = self.common[at] != words
+            codes = np.where(lacking, codes, self.codes[at])
+            logs += np.where(lacking, 0.0, self.logs[at])
+        total = np.concatenate([[0.0], np.cumsum(np.where(codes < FREQUENT, 0.0, logs))])
         ends = np.concatenate([[0], np.cumsum(lacking)])[first]
         others = words[lacking]
         spans = list(zip(first[:-1], first[1:], strict=True))
-        return [pa.array([classes[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(total[first[1:]] - total[first[:-1]]),
+        return [pa.array([codes[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(total[first[1:]] - total[first[:-1]]),
                 pa.array([others[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())]
 
 
@@ -107,11 +112,12 @@ def joined_logs(texts: DataFrame, counts: DataFrame) -> DataFrame:
             .groupBy("row").agg(F.sum(F.log("n")).alias("joined")))
 
 
-def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbours of every word (left to right), the words, and the number of words of each text."""
-    edge = bytes([OUTSIDE]) * REACH
-    joined = np.frombuffer(edge + edge.join(texts) + edge, np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
+def windows(texts: list[bytes], outside: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the neighbours of every word (left to right; ``outside`` before and after a text) and of the
+    word, and the number of words of each text."""
+    edge = np.full(REACH, outside, np.int32).tobytes()
+    joined = np.frombuffer(edge + edge.join(texts) + edge, np.int32)
+    sizes = np.array([len(t) // 4 for t in texts], np.int64)
     at = np.arange(sizes.sum()) + REACH * np.repeat(np.arange(1, len(texts) + 1), sizes)
     near = np.stack([joined[at + d] for d in (*range(-REACH, 0), *range(1, REACH + 1))], axis=1)
     return near, joined[at], sizes
@@ -124,14 +130,17 @@ def masked(sizes: np.ndarray, turn: int, rounds: int) -> np.ndarray:
 
 
 class Network:
-    """Embedding of the neighbours, one hidden layer, and a log-probability for each word of the vocabulary."""
+    """Weights of the neighbours, one hidden layer, and a log-probability for each output.
+
+    ``outputs`` holds the output of each code; one more code stands for places outside a text."""
 
-    def __init__(self, weights: np.ndarray | None = None, targets: int = 0) -> None:
+    def __init__(self, outputs: np.ndarray, rows: np.ndarray | None = None, targets: int = 0) -> None:
+        self.outputs, self.outside = outputs, len(outputs)
         self.targets = targets  # number of words it was trained to predict
-        sizes = [a * b for a, b in SHAPES.values()]
-        self.flat = (np.random.default_rng(5).normal(0, 0.1, sum(sizes)) if weights is None else weights).astype(np.float32)
-        self.embedding, self.inner, self.outer = (
-            x.reshape(s) for x, s in zip(np.split(self.flat, np.cumsum(sizes)[:-1]), SHAPES.values(), strict=True))
+        size = (self.outside + 1 + INNER_ROWS + OUTER_ROWS, EMBEDDING)
+        self.rows = (np.random.default_rng(5).normal(0, 0.1, size) if rows is None else rows).astype(np.float32)
+        self.embedding, inner, outer = np.split(self.rows, [self.outside + 1, self.outside + 1 + INNER_ROWS])
+        self.inner, self.outer = inner.reshape(INNER), outer.reshape(OUTER)
 
     def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seen = self.embedding[near].reshape(len(near), -1)
@@ -145,54 +154,66 @@ class Network:
         for i in range(0, len(words), BATCH):
             told = self.forward(near[i:i + BATCH])[2]
             told -= told.max(axis=1, keepdims=True)
-            own = told[np.arange(len(told)), words[i:i + BATCH]]
-            result[i:i + BATCH] = own - np.log(np.exp(told, out=told) @ np.ones(VOCABULARY, np.float32))
+            own = told[np.arange(len(told)), self.outputs[words[i:i + BATCH]]]
+            result[i:i + BATCH] = own - np.log(np.exp(told, out=told) @ np.ones(OUTPUTS, np.float32))
         return result
 
-    def gradient(self, near: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def gradient(self, near: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the rows of weights that these words depend on, and the slope of each."""
         seen, hidden, error = self.forward(near)
         error -= error.max(axis=1, keepdims=True)
         np.exp(error, out=error)
-        error *= 1 / (len(words) * (error @ np.ones((VOCABULARY, 1), np.float32)))
-        error[np.arange(len(words)), words] -= np.float32(1 / len(words))
+        error *= 1 / (len(words) * (error @ np.ones((OUTPUTS, 1), np.float32)))
+        error[np.arange(len(words)), self.outputs[words]] -= np.float32(1 / len(words))
         back = error @ self.outer[:-1].T * (1 - hidden**2)
-        place = near.reshape(-1, 1) * np.int64(EMBEDDING) + np.arange(EMBEDDING)
-        embedding = np.bincount(place.ravel(), (back @ self.inner[:-1].T).ravel(), VOCABULARY * EMBEDDING).astype(np.float32)
-        return np.concatenate([embedding.ravel(), np.vstack([seen.T @ back, back.sum(axis=0)]).ravel(),
-                               np.vstack([hidden.T @ error, error.sum(axis=0)]).ravel()])
+        known, which = np.unique(near, return_inverse=True)
+        cell = which.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
+        embedding = np.bincount(cell.ravel(), (back @ self.inner[:-1].T).ravel(), len(known) * EMBEDDING)
+        slopes = [embedding, np.vstack([seen.T @ back, back.sum(axis=0)]), np.vstack([hidden.T @ error, error.sum(axis=0)])]
+        return (np.concatenate([known, np.arange(self.outside + 1, len(self.rows))]),
+                np.concatenate([x.reshape(-1, EMBEDDING) for x in slopes]).astype(np.float32))
 
 
-def train(classes: DataFrame, rounds: int = ROUNDS) -> Network:
-    """Fit the network on a ``classes`` column; every word of the corpus is masked in one of the rounds.
+def train(texts: DataFrame, outputs: np.ndarray, rounds: int = ROUNDS) -> Network:
+    """Fit the network on a ``codes`` column; every word of the corpus is masked in one of the rounds.
 
-    Each task returns one network and its number of masked words; Spark adds them up weight by weight."""
-    network = Network()
+    Each task returns the rows of weights that its words changed, and Spark averages each row over the tasks
+    by the number of words behind it."""
+    network = Network(outputs)
+    weights = [f"w{i}" for i in range(EMBEDDING)]
     for turn in range(rounds):
-        start = network.flat
+        start = network.rows
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own, seen = Network(start.copy()), 0
-            mean, square, step = np.zeros_like(start), np.zeros_like(start), 0
+            own = Network(outputs, start)
+            mean, square = np.zeros_like(start), np.zeros_like(start)
+            steps, seen = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
             for batch in batches:
-                for piece in text_pieces(batch, "classes"):
-                    near, words, sizes = windows(piece.column("classes").to_pylist())
+                for piece in text_pieces(batch, "codes"):
+                    near, words, sizes = windows(piece.column("codes").to_pylist(), own.outside)
                     chosen = masked(sizes, turn, rounds)
                     for i in range(0, len(chosen), BATCH):
                         part = chosen[i:i + BATCH]
-                        slope = own.gradient(near[part], words[part])
-                        step, seen = step + 1, seen + len(part)
-                        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-                        own.flat -= (STEP / (1 + turn) * (mean / (1 - 0.9**step))
-                                     / (np.sqrt(square / (1 - 0.99**step)) + 1e-6))
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(own.flat.astype(float) * seen),
-                                                  pa.array(np.full(len(start), seen))], names=["place", "total", "seen"])
-
-        summed = (classes.select("classes").mapInArrow(learn, "place long, total double, seen long").groupBy("place")
-                  .agg((F.sum("total") / F.sum("seen")).alias("weight"), F.sum("seen").alias("seen"))
+                        at, slope = own.gradient(near[part], words[part])
+                        steps[at] += 1
+                        seen[at] += len(part)
+                        mean[at] = 0.9 * mean[at] + 0.1 * slope
+                        square[at] = 0.99 * square[at] + 0.01 * slope**2
+                        done = steps[at, None]
+                        own.rows[at] -= (STEP / (1 + turn) * (mean[at] / (1 - 0.9**done))
+                                         / (np.sqrt(square[at] / (1 - 0.99**done)) + 1e-6))
+            changed = np.flatnonzero(seen)
+            total = own.rows[changed].astype(float) * seen[changed, None]
+            yield pa.RecordBatch.from_arrays([pa.array(changed), pa.array(seen[changed]), *map(pa.array, total.T.copy())],
+                                             names=["place", "seen", *weights])
+
+        summed = (texts.select("codes").mapInArrow(learn, f"place long, seen long, {', '.join(f'{w} double' for w in weights)}")
+                  .groupBy("place").agg(F.sum("seen").alias("seen"), *((F.sum(w) / F.sum("seen")).alias(w) for w in weights))
                   .orderBy("place").toArrow())
         if summed.num_rows:  # short texts may have no word for a later round
-            network = Network(summed.column("weight").to_numpy(), network.targets + summed.column("seen")[0].as_py())
+            rows = start.copy()
+            rows[summed.column("place").to_numpy()] = np.stack([summed.column(w).to_numpy() for w in weights], axis=1)
+            network = Network(outputs, rows, network.targets + summed.column("seen")[-1].as_py())
     return network
 
 
@@ -204,15 +225,15 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     counts = word_counts(rows).checkpoint()
     vocabulary = Vocabulary(counts)
-    fields = [StructField("classes", BinaryType()), StructField("shares", DoubleType()), StructField("others", BinaryType())]
+    fields = [StructField("codes", BinaryType()), StructField("shares", DoubleType()), StructField("others", BinaryType())]
     texts = with_computed(rows.withColumn("row", F.monotonically_increasing_id()), "text", ["row", "doc_id"], fields,
                           lambda piece: vocabulary.encode(piece.column("text"))).checkpoint()
-    network = train(texts)
+    network = train(texts, vocabulary.outputs)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in text_pieces(batch, "classes"):
-                near, words, sizes = windows(piece.column("classes").to_pylist())
+            for piece in text_pieces(batch, "codes"):
+                near, words, sizes = windows(piece.column("codes").to_pylist(), network.outside)
                 total = np.concatenate([[0], np.cumsum(network.log_probabilities(near, words))])
                 ends = np.cumsum(sizes)
                 score = np.where(sizes > 0, total[ends] - total[ends - sizes] + piece.column("shares").to_numpy(), 0.0)
@@ -221,7 +242,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     schema = texts.select("row", "doc_id").schema.add(StructField("n_words", LongType())).add(
         StructField("known", DoubleType()))
-    scored = texts.select("row", "doc_id", "classes", "shares").mapInArrow(apply, schema)
+    scored = texts.select("row", "doc_id", "codes", "shares").mapInArrow(apply, schema)
     return (scored.join(joined_logs(texts, counts), "row", "left")
             .select("doc_id", "n_words", (F.col("known") + F.coalesce("joined", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
