@@ -314,3 +314,22 @@ def test_reconciliation_keeps_its_schedule_without_new_data(spark):
         time.sleep(0.5)
     query.stop()
     assert len(os.listdir(finished)) > 1
+
+
+def test_consumer_drops_redeliveries_of_earlier_micro_batches(spark, tmp_path):
+    """The messages are made up for the test; each run is a micro-batch or more of its own."""
+    def message(offset, minute, value):
+        return {"topic": "settlement.created", "kafka_partition": 0, "kafka_offset": offset, "received_at": at(minute), "value": value}
+
+    one, two = '{"event_id": "e1", "event_type": "a"}', '{"event_id": "e2", "event_type": "b"}'
+    store, broken, unnamed = str(tmp_path / "store"), message(3, 1, '{"event_id"'), message(4, 1, '{"event_type": "c"}')
+    for part in ([message(1, 5, one), message(2, 1, one.replace('"a"', '"first"')), broken, unnamed],
+                 [message(5, 0, one), broken, unnamed, message(6, 9, two)], [message(7, 10, two), broken]):
+        table(spark, "bus_messages", part).coalesce(1).write.mode("append").parquet(str(tmp_path / "bus_messages.parquet"))
+        for group in ("audit", "copy"):
+            run_until_drained(start_consumer(spark, str(tmp_path), f"{store}-{group}", f"{store}-{group}-progress", group))
+    for group in ("audit", "copy"):
+        audit = sorted((r["resource_id"], r["action"]) for r in consumed_audit(spark, f"{store}-{group}").collect())
+        assert audit == [("e1", "event.consumed.first"), ("e2", "event.consumed.b"), ("settlement.created:0:4", "event.consumed.c")]
+        assert spark.read.parquet(f"{store}-{group}/processed_events").count() == 3
+        assert [r["kafka_offset"] for r in spark.read.parquet(f"{store}-{group}/quarantined_messages").collect()] == [3]
