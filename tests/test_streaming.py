@@ -16,7 +16,7 @@ from ledgerline.plans import lifecycle as PC
 from ledgerline.schemas import DEAD_LETTERS
 from ledgerline.sources import generations, read_table
 from ledgerline.sources.events import Message
-from ledgerline.streaming import run_until_drained
+from ledgerline.streaming import recent_events, run_until_drained
 from ledgerline.streaming.balances import current_balances, start_balances
 from ledgerline.streaming.consumer import consumed_audit, start_consumer
 from ledgerline.streaming.recent_events import start_recent_events
@@ -212,6 +212,28 @@ def test_old_deduplication_state_is_dropped(spark, sf001, tmp_path):
     assert everything.exceptAll(spark.read.parquet(out).select("event_id").distinct()).count() == 0
 
 
+def test_events_share_deduplication_state(spark, tmp_path, monkeypatch):
+    """Three made-up deliveries of each of 200 events, in two runs: state is kept for four groups, not for each event."""
+    monkeypatch.setattr(recent_events, "GROUPS", 4)
+    monkeypatch.setattr(recent_events, "SORTED_ROWS", 64)
+
+    def deliver(copy, minute):
+        rows = [{"topic": "settlement.created", "kafka_partition": 0, "kafka_offset": 1000 * copy + i, "received_at": at(minute),
+                 "value": json.dumps({"event_id": f"e{i}", "event_type": "settlement.created"})} for i in range(200)]
+        table(spark, "bus_messages", rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "bus_messages.parquet"))
+
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    deliver(0, 0)
+    run_until_drained(start_recent_events(spark, str(tmp_path), out, checkpoint, "1 hour"))
+    deliver(1, 50)
+    deliver(2, 120)
+    query = start_recent_events(spark, str(tmp_path), out, checkpoint, "1 hour")
+    run_until_drained(query)
+    assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 4
+    passed = sorted((r["event_id"], r["kafka_offset"]) for r in spark.read.parquet(out).collect())
+    assert passed == sorted((f"e{i}", 1000 * copy + i) for i in range(200) for copy in (0, 2))
+
+
 def test_relay_sends_every_unpublished_row(spark, sf001):
     work = tempfile.mkdtemp(prefix="relay-")
     shutil.copy(os.path.join(sf001, "outbox_events.parquet"), os.path.join(work, "outbox_events.parquet"))
