@@ -66,6 +66,16 @@ def dangling_references(references: list[tuple[str, DataFrame, str, str, DataFra
             .select("table_name", "row_id", "column_name", "value").distinct())
 
 
+def missing_references(df: DataFrame, place: str, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``place, missing``: which references (``column_name, value``) of the rows at a ``place`` find no row.
+
+    ``references``: ``(column, target, target_column)``.  Only the references are shuffled, not the rows."""
+    lost = [df.select(place, F.lit(col).alias("column_name"), F.col(col).alias("value")).filter(F.col("value").isNotNull())
+            .join(target.select(F.col(target_col).alias("value")), "value", "left_anti")
+            for col, target, target_col in references]
+    return union_all(lost).groupBy(place).agg(F.collect_set(F.struct("column_name", "value")).alias("missing"))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union of frames with the same columns, matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from ledgerline.plans import jobs as J
 from ledgerline.plans import lifecycle as PC
 from ledgerline.plans.jobs import batch_id_for
 from ledgerline.plans.signing import share_digests, signing_inputs
+from ledgerline.session import session_setting
 from ledgerline.sources import read_table
 from ledgerline.sources import requests as R
 from tests.rows import table
@@ -99,6 +101,38 @@ def test_quarantine_holds_back_a_bad_row_of_every_table(spark, tmp_path):
     assert summary == {t: (0, 1) for t in QA.DOMAIN_RULES} | {"actor_roles": (0, 3), "role_permissions": (1, 1)}
 
 
+def test_quarantine_shuffles_whole_rows_once(spark, tmp_path, monkeypatch, capsys):
+    """Also with references too many to be sent to every task.  The rows are made up."""
+    for name in QA.DOMAIN_RULES:
+        table(spark, name, [{}]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plans, append = {}, J.append_batch
+
+    def noted(df, store, name, *rest, **options):
+        df.explain("formatted")
+        plans[name] = capsys.readouterr().out
+        append(df, store, name, *rest, **options)
+
+    monkeypatch.setattr(J, "append_batch", noted)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        J.quarantine_bad_rows_job(spark, str(tmp_path), str(tmp_path / "store"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans["checked/journal_entries"])
+    assert len(shuffled) > 1 and sum("narrative" in columns for columns in shuffled) == 1
+
+
+def test_quarantine_of_rows_without_a_key(spark, tmp_path):
+    """Made-up legs: two without an id are no duplicates of each other, and each of their references is checked."""
+    for name in QA.DOMAIN_RULES:
+        table(spark, name, [{"id": "a1"}] if name == "accounts" else []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    legs = [{"account_id": "a1"}, {"account_id": "a2"}, {"account_id": "a2"}, {"id": "i", "account_id": "a1"},
+            {"id": "i", "account_id": "a2"}]
+    table(spark, "journal_entries", legs).write.mode("overwrite").parquet(str(tmp_path / "journal_entries.parquet"))
+    J.quarantine_bad_rows_job(spark, str(tmp_path), str(tmp_path / "store"), "b")
+    rows = spark.read.parquet(str(tmp_path / "store" / "checked" / "journal_entries")).collect()
+    found = sorted((r["id"] or "", r["account_id"], [p for p in r["problems"] if p.startswith(("duplicate", "reference"))]) for r in rows)
+    assert found == [("", "a1", []), ("", "a2", ["reference:account_id"]), ("i", "a1", ["duplicate:id"]),
+                     ("i", "a2", ["duplicate:id", "reference:account_id"])]
+
+
 def test_settlement_amounts_are_rounded_like_stored_money(spark):
     """Instructions made up for the test; only the amounts differ."""
     body = '{"sender_account_id": "a", "receiver_account_id": "b", "amount": "%s"}'
